@@ -25,8 +25,12 @@ def cdc_row(op: Column, payload: str = "payload") -> Column:
     return F.when(op == "d", F.col(f"{payload}.before")).otherwise(F.col(f"{payload}.after"))
 
 
-def cdc_flatten(bronze: DataFrame, spec: CdcSpec, clock: dt.datetime) -> DataFrame:
-    """One typed silver row per change event, replays included."""
+def cdc_flatten(bronze: DataFrame, spec: CdcSpec, clock: dt.datetime,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed silver row per change event, replays included.
+
+    ``keep`` names bronze columns to carry along (e.g. ``landed_at``).
+    """
     op = F.col("payload.op")
     row = cdc_row(op)
     envelope = {
@@ -53,6 +57,7 @@ def cdc_flatten(bronze: DataFrame, spec: CdcSpec, clock: dt.datetime) -> DataFra
         cols.append(expr.alias(out))
     cols += [F.col(c) for c in LINEAGE]
     cols.append(_clock(clock).alias("processed_timestamp"))
+    cols += [F.col(c) for c in keep]
     return bronze.select(*cols)
 
 
@@ -64,15 +69,18 @@ _FLAT = {
 }
 
 
-def typed_flat(bronze: DataFrame, spec: FlatSpec, clock: dt.datetime) -> DataFrame:
+def typed_flat(bronze: DataFrame, spec: FlatSpec, clock: dt.datetime,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """CSV text columns cast to their silver types; bad values become NULL."""
     cols = [_FLAT[kind](name).alias(name) for name, kind in spec.columns]
     cols += [F.col(c) for c in LINEAGE]
     cols.append(_clock(clock).alias("processed_timestamp"))
+    cols += [F.col(c) for c in keep]
     return bronze.select(*cols)
 
 
-def parse_log(bronze: DataFrame, spec: LogSpec, clock: dt.datetime) -> DataFrame:
+def parse_log(bronze: DataFrame, spec: LogSpec, clock: dt.datetime,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per log line, junk and repeated lines included."""
     line = F.col("value")
     cols = [logs.event_time(line).alias("event_time"), logs.log_level(line).alias("log_level")]
@@ -80,4 +88,5 @@ def parse_log(bronze: DataFrame, spec: LogSpec, clock: dt.datetime) -> DataFrame
     cols.append(line.alias("value"))
     cols += [F.col(c) for c in LINEAGE]
     cols.append(_clock(clock).alias("processed_timestamp"))
+    cols += [F.col(c) for c in keep]
     return bronze.select(*cols)

@@ -18,15 +18,18 @@ from strata.operators import quality, shape
 from strata.plans.context import QUARANTINE_TABLE, Run
 
 
-def typed_rows(run: Run, table: str) -> DataFrame:
-    """Bronze rows of ``table`` in their silver shape, before any rule."""
+def typed_rows(run: Run, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze rows of ``table`` in their silver shape, before any rule.
+
+    ``keep`` carries extra bronze columns along, e.g. ``landed_at``.
+    """
     bronze = run.bronze(table)
     if table in retail.CDC_SPECS:
-        return shape.cdc_flatten(bronze, retail.CDC_SPECS[table], run.clock)
+        return shape.cdc_flatten(bronze, retail.CDC_SPECS[table], run.clock, keep)
     if table in retail.FLAT_SPECS:
-        return shape.typed_flat(bronze, retail.FLAT_SPECS[table], run.clock)
+        return shape.typed_flat(bronze, retail.FLAT_SPECS[table], run.clock, keep)
     if table in retail.LOG_SPECS:
-        return shape.parse_log(bronze, retail.LOG_SPECS[table], run.clock)
+        return shape.parse_log(bronze, retail.LOG_SPECS[table], run.clock, keep)
     raise KeyError(f"no silver table {table!r}")
 
 
@@ -43,9 +46,9 @@ def table_rules(run: Run, table: str, typed: DataFrame) -> list[R.Rule]:
     return R.rules_for_table(run.rules(), table, typed.columns)
 
 
-def tagged_rows(run: Run, table: str) -> DataFrame:
+def tagged_rows(run: Run, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows with their verdict column."""
-    typed = typed_rows(run, table)
+    typed = typed_rows(run, table, keep)
     key, deleted = gate(table)
     return quality.tag(typed, table_rules(run, table, typed), key, deleted)
 
