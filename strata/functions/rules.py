@@ -7,7 +7,10 @@ inside whole-stage code generation with no Python in the hot path.
 
 A rule whose verdict is NULL (say ``total_amount > 0`` on a NULL total)
 counts as failed, so no row is ever lost between the valid and the
-invalid side.
+invalid side. A rule that cannot be judged at all (a column the table
+lacks, a missing operand, an unknown type) is NULL on every row: it
+rejects rows instead of stopping the job, and shows up in the per-rule
+failure report.
 """
 
 from __future__ import annotations
@@ -59,29 +62,36 @@ def enabled_flag(rules: DataFrame) -> Column:
 
 
 def rules_for_table(rules: DataFrame, table: str, columns: list[str] | None = None) -> list[Rule]:
-    """Enabled rules of one table, identical rows once, in a stable order.
-
-    Raises ``ValueError`` for an unknown rule type or a rule naming a column
-    the table does not have.
-    """
+    """Enabled rules of one table, identical rows once, in a stable order."""
     rows = (rules.where((F.col("table_name") == table) & enabled_flag(rules))
             .select("table_name", "column_name", "rule_type", "rule_value")
             .distinct().collect())
-    found = sorted({Rule(r.table_name, r.column_name, r.rule_type, r.rule_value) for r in rows},
-                   key=lambda r: (r.column_name, r.rule_type, r.rule_value or ""))
-    for rule in found:
-        if rule.rule_type not in RULE_TYPES:
-            raise ValueError(f"unknown rule type {rule.rule_type!r} for {table}.{rule.column_name}")
-        if columns is not None:
-            if rule.column_name not in columns:
-                raise ValueError(f"rule column {rule.column_name!r} not in {table}")
-            if rule.rule_type == "less_than_equal_column" and rule.rule_value not in columns:
-                raise ValueError(f"compared column {rule.rule_value!r} not in {table}")
-    return found
+    return sorted({Rule(r.table_name, r.column_name, r.rule_type, r.rule_value) for r in rows},
+                  key=lambda r: (r.column_name or "", r.rule_type or "", r.rule_value or ""))
+
+
+def judgeable(rule: Rule, columns: list[str]) -> bool:
+    """Whether the rule names a known type, existing columns and an operand."""
+    if rule.rule_type not in RULE_TYPES or rule.column_name not in columns:
+        return False
+    if rule.rule_type == "not_null":
+        return True
+    if rule.rule_value is None:
+        return False
+    if rule.rule_type == "less_than_equal_column":
+        return rule.rule_value in columns
+    if rule.rule_type in _COMPARE:
+        try:
+            float(rule.rule_value)
+        except ValueError:
+            return False
+    return True
 
 
 def condition(rule: Rule, df: DataFrame) -> Column:
     """The rule as a predicate; NULL where the value cannot be judged."""
+    if not judgeable(rule, df.columns):
+        return F.lit(None).cast("boolean")
     col = F.col(rule.column_name)
     kind = rule.rule_type
     if kind == "not_null":

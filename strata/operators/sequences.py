@@ -118,7 +118,7 @@ def count_inversions(events: DataFrame, keys: list[str], seq: str, arrived: str)
     schema = ", ".join(f"{k} {events.schema[k].dataType.simpleString()}" for k in keys) + \
         ", events bigint, inversions bigint"
 
-    def per_key(key_values, pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_key(key_values: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         out = _inversions(pdf)
         for name, value in zip(keys, key_values):
             out.insert(len(out.columns) - 2, name, value)

@@ -7,14 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from strata.plans.context import Run
+from strata.sources.lake import TableMissing
 
 
 def builder(name: str) -> Callable[[Run], DataFrame]:
     layer, table = name.split(".", 1)
     if layer == "silver":
+        from strata import retail
         from strata.plans import silver
-        return lambda run: silver.build_silver(run, table)
+        if table in retail.SILVER_TABLES:
+            return lambda run: silver.build_silver(run, table)
     if layer == "gold":
         from strata.plans import gold
-        return gold.BUILDERS[table]
-    raise KeyError(f"no job builds {name}")
+        if table in gold.BUILDERS:
+            return gold.BUILDERS[table]
+    raise TableMissing(f"table or view not found: {name}")

@@ -152,4 +152,4 @@ class Lake:
         loc = self.location(name)
         if not _exists(self.spark, f"{loc}/_PARTITIONED"):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(loc)
+        return self.spark.read.schema(schema).parquet(loc).select(*schema.fieldNames())

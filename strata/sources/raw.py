@@ -36,15 +36,15 @@ def header_schema(spark: SparkSession, folder: str) -> StructType:
 def csv_stream(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """CSV files with a header, every column as text.
 
-    A ragged line keeps its raw text in ``_rescued_data`` (Spark's corrupt
-    record column under PERMISSIVE mode); other lines leave it NULL.
+    Columns are taken by position, so a header padded with spaces still
+    maps. A ragged line keeps its raw text in ``_rescued_data`` (Spark's
+    corrupt record column under PERMISSIVE mode); other lines leave it NULL.
     """
     schema = schema or header_schema(spark, folder)
     stream = (spark.readStream.schema(schema)
               .option("header", True)
               .option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", RESCUED)
-              .option("enforceSchema", False)
               .csv(folder))
     return _with_file(stream)
 
