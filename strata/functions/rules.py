@@ -61,13 +61,18 @@ def enabled_flag(rules: DataFrame) -> Column:
     return F.coalesce(F.col("enabled"), F.lit(False))
 
 
-def rules_for_table(rules: DataFrame, table: str, columns: list[str] | None = None) -> list[Rule]:
-    """Enabled rules of one table, identical rows once, in a stable order."""
-    rows = (rules.where((F.col("table_name") == table) & enabled_flag(rules))
+def rules_for_table(rules: DataFrame, table: str | None, columns: list[str] | None = None) -> list[Rule]:
+    """Enabled rules of one table (of all tables for ``None``), identical
+    rows once, in a stable order."""
+    wanted = enabled_flag(rules)
+    if table is not None:
+        wanted = wanted & (F.col("table_name") == table)
+    rows = (rules.where(wanted)
             .select("table_name", "column_name", "rule_type", "rule_value")
             .distinct().collect())
     return sorted({Rule(r.table_name, r.column_name, r.rule_type, r.rule_value) for r in rows},
-                  key=lambda r: (r.column_name or "", r.rule_type or "", r.rule_value or ""))
+                  key=lambda r: (r.table_name or "", r.column_name or "", r.rule_type or "",
+                                 r.rule_value or ""))
 
 
 def judgeable(rule: Rule, columns: list[str]) -> bool:

@@ -10,6 +10,7 @@ table once, so a job can be run on its own or as part of the daily run.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -30,6 +31,8 @@ class Run:
     feeds: str
     lake: Lake
     builders: dict[str, Callable[["Run"], DataFrame]] = field(default_factory=dict)
+    _rules: dict[str, list] = field(default_factory=dict)
+    _lock: threading.Lock = field(default_factory=threading.Lock)
 
     @classmethod
     def start(cls, spark: SparkSession, feed_dir: str, label: str = "run") -> "Run":
@@ -49,9 +52,22 @@ class Run:
         return feeds.bronze_from_feed(self.spark, self.feeds, source, self.clock)
 
     def rules(self) -> DataFrame:
-        if not self.lake.exists(RULES_TABLE):
-            self.lake.overwrite(quality.load_rules(self.feed("quality_rules"), self.clock), RULES_TABLE)
-        return self.lake.table(RULES_TABLE)
+        """The rules table if a load wrote one, else the typed rule feed."""
+        if self.lake.exists(RULES_TABLE):
+            return self.lake.table(RULES_TABLE)
+        return quality.load_rules(self.feed("quality_rules"), self.clock)
+
+    def rule_sets(self) -> dict[str, list]:
+        """Enabled rules of every table, collected once per run (metadata)."""
+        from strata.functions import rules as R
+        with self._lock:
+            if not self._rules:
+                grouped: dict[str, list] = {}
+                for rule in R.rules_for_table(self.rules(), None):
+                    grouped.setdefault(rule.table_name, []).append(rule)
+                self._rules.update(grouped)
+                self._rules.setdefault("", [])
+            return self._rules
 
     def quarantine(self) -> DataFrame:
         return self.lake.partitioned(QUARANTINE_TABLE, quality.QUARANTINE_SCHEMA)

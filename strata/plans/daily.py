@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from strata import retail
 from strata.plans import governance
+from strata.plans.build import build_tables
 from strata.plans.context import Run
 from strata.sources import discovery
 from strata import session
@@ -55,6 +56,12 @@ def _with_retries(step: Callable[[], object], retries: int, delay_s: float) -> o
     return None
 
 
+def _raise_first(errors: dict[str, str]) -> None:
+    if errors:
+        name, text = sorted(errors.items())[0]
+        raise RuntimeError(f"{name}: {text}")
+
+
 def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
     """Run every layer in order; returns the audit rows this run recorded."""
     lock = _claim(run)
@@ -64,8 +71,8 @@ def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
             lambda: discovery.registry(run),
             lambda: bronze_load.load_all_feeds(run),
         ]
-        steps += [lambda t=t: run.table(f"silver.{t}") for t in retail.SILVER_TABLES]
-        steps += [lambda t=t: run.table(f"gold.{t}") for t in retail.GOLD_TABLES]
+        tables = [f"silver.{t}" for t in retail.SILVER_TABLES] + [f"gold.{t}" for t in retail.GOLD_TABLES]
+        steps.append(lambda: _raise_first(build_tables(run, tables)))
         for step in steps:
             _with_retries(step, retries, delay_s)
         started = run.clock

@@ -108,13 +108,8 @@ def quarantine_counts(run: Run) -> DataFrame:
 
 def build_all(run: Run, names: list[str]) -> None:
     """Run the jobs behind ``names``; a failing job is left for the audit to report."""
-    for name in names:
-        if name.startswith("bronze."):
-            continue
-        try:
-            run.table(name)
-        except (TableMissing, KeyError):
-            pass
+    from strata.plans.build import build_tables
+    build_tables(run, names)
 
 
 def layer_table_counts(spark, feed_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import retail
-from strata.functions import rules as R
 from strata.operators import quality
 from strata.plans import silver
 from strata.plans.context import RULES_TABLE, Run
@@ -100,7 +99,7 @@ def dq_rule_failures(spark, feed_dir: str) -> DataFrame:
     for table in retail.RULED_TABLES:
         typed = silver.typed_rows(run, table)
         key, deleted = silver.gate(table)
-        table_rules = R.rules_for_table(run.rules(), table, typed.columns)
+        table_rules = run.rule_sets().get(table, [])
         seen, unique = set(), []
         for rule in table_rules:
             if rule.identity not in seen:
@@ -111,8 +110,8 @@ def dq_rule_failures(spark, feed_dir: str) -> DataFrame:
 
 
 def run_ruled_silver(run: Run) -> None:
-    for table in retail.RULED_TABLES:
-        run.table(f"silver.{table}")
+    from strata.plans.build import build_tables
+    build_tables(run, [f"silver.{t}" for t in retail.RULED_TABLES])
 
 
 def quarantine_by_table(spark, feed_dir: str) -> DataFrame:

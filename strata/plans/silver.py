@@ -43,7 +43,7 @@ def gate(table: str) -> tuple[str | None, str | None]:
 def table_rules(run: Run, table: str, typed: DataFrame) -> list[R.Rule]:
     if table in retail.LOG_SPECS:
         return []
-    return R.rules_for_table(run.rules(), table, typed.columns)
+    return run.rule_sets().get(table, [])
 
 
 def tagged_rows(run: Run, table: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -130,6 +130,13 @@ class Lake:
         return self.table(name, schema)
 
     # -- partitioned tables with replaceable slices -------------------------
+    def ensure_partitioned(self, name: str) -> None:
+        """Mark ``name`` as a partitioned table (created empty if absent)."""
+        fs, marker = filesystem(self.spark, f"{self.location(name)}/_PARTITIONED")
+        if not fs.exists(marker):
+            fs.mkdirs(marker.getParent())
+            fs.createNewFile(marker)
+
     def replace_slice(self, df: DataFrame, name: str, slice_values: dict[str, str],
                       schema: StructType) -> None:
         """Overwrite one static partition of ``name`` with ``df``.
@@ -138,10 +145,7 @@ class Lake:
         files and carried by the folder names.
         """
         loc = self.location(name)
-        marker = f"{loc}/_PARTITIONED"
-        if not _exists(self.spark, marker):
-            self.spark.createDataFrame([("",)], "marker string").coalesce(1) \
-                .write.mode("overwrite").text(marker)
+        self.ensure_partitioned(name)
         sub = "/".join(f"{k}={v}" for k, v in slice_values.items())
         data_fields = [f for f in schema.fields if f.name not in slice_values]
         df.select([df[f.name].cast(f.dataType).alias(f.name) for f in data_fields]) \

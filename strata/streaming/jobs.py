@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import retail
-from strata.functions import rules as R
 from strata.operators import merge, quality, shape
 from strata.plans.context import Run
 from strata.sources import feeds
@@ -47,7 +46,7 @@ def checked_orders(run: Run, bronze: DataFrame) -> DataFrame:
     """Order events typed and gated exactly as the silver job does; valid only."""
     spec = retail.CDC_SPECS["orders"]
     typed = shape.cdc_flatten(bronze, spec, run.clock)
-    rules = R.rules_for_table(run.rules(), "orders", typed.columns)
+    rules = run.rule_sets().get("orders", [])
     tagged = quality.tag(typed, rules, spec.key, "is_deleted")
     return tagged.where(F.col(quality.VALID)).select(
         "order_id", "customer_id", "order_status", "total_amount", "order_date_raw",
