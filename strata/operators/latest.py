@@ -39,15 +39,25 @@ def flag_current(df: DataFrame, key: str, order: str = "cdc_lsn",
     return df.withColumn(name, F.coalesce(F.col(order) == top, F.lit(False)))
 
 
-def live(fact: DataFrame, key: str) -> DataFrame:
+def _needed(df: DataFrame, key: str, columns: list[str] | None, extra: list[str]) -> DataFrame:
+    """Project to the columns a caller uses, so the scan reads only those
+    (a packed row would otherwise pin every column)."""
+    if columns is None:
+        return df
+    keep = list(dict.fromkeys([key, *extra, *columns]))
+    return df.select(*keep)
+
+
+def live(fact: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Live rows of a fact: its current, undeleted version, replays once."""
-    return latest(fact.where(F.col("is_current") & ~F.col("is_deleted")), key, ["cdc_lsn"])
+    rows = _needed(fact, key, columns, ["cdc_lsn", "is_current", "is_deleted"])
+    return latest(rows.where(F.col("is_current") & ~F.col("is_deleted")), key, ["cdc_lsn"])
 
 
-def live_from_silver(silver: DataFrame, key: str) -> DataFrame:
+def live_from_silver(silver: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Live rows straight from a silver change log: per key the event with
     the highest ``cdc_lsn``, kept only when it is not a delete."""
-    top = latest(silver, key, ["cdc_lsn"])
+    top = latest(_needed(silver, key, columns, ["cdc_lsn", "is_deleted"]), key, ["cdc_lsn"])
     return top.where(~F.col("is_deleted"))
 
 

@@ -21,8 +21,10 @@ from strata.plans.context import Run
 KEY_OF = {name: spec.key for name, spec in retail.CDC_SPECS.items()}
 
 
-def live(run: Run, table: str) -> DataFrame:
-    return L.live_from_silver(run.table(f"silver.{table}"), KEY_OF[table])
+def live(run: Run, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Live rows of a silver change log, reading only ``columns`` (and what
+    choosing the live row needs)."""
+    return L.live_from_silver(run.table(f"silver.{table}"), KEY_OF[table], columns)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -33,7 +35,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def orphans(run: Run) -> DataFrame:
     """Live children whose parent key exists in no silver row (or product)."""
-    orders, items, payments = live(run, "orders"), live(run, "order_items"), live(run, "payments")
+    orders = live(run, "orders", ["customer_id"])
+    items = live(run, "order_items", ["order_id", "product_id"])
+    payments = live(run, "payments", ["order_id"])
     customer_keys = run.table("silver.customers").select(F.col("customer_id").alias("parent_key")).distinct()
     order_keys = run.table("silver.orders").select(F.col("order_id").alias("parent_key")).distinct()
     product_keys = run.table("gold.dim_product").select(
@@ -138,7 +142,7 @@ def gateway_mismatch(run: Run) -> DataFrame:
                .select("payment_id",
                        F.when(F.col("ok"), "SUCCESS").when(F.col("failed"), "FAILED").alias("gateway_outcome"))
                .where(F.col("gateway_outcome").isNotNull()))
-    db = live(run, "payments").select("payment_id", "order_id", _norm_status("payment_status").alias("db_status"))
+    db = live(run, "payments", ["order_id", "payment_status"]).select("payment_id", "order_id", _norm_status("payment_status").alias("db_status"))
     j = db.join(outcome, "payment_id")
     bad = (((F.col("gateway_outcome") == "FAILED") & F.col("db_status").isin("SUCCESS", "REFUNDED"))
            | ((F.col("gateway_outcome") == "SUCCESS") & (F.col("db_status") == "FAILED")))
@@ -150,9 +154,9 @@ def payment_gateway_mismatch(spark, feed_dir: str) -> DataFrame:
 
 
 def payment_balance(run: Run) -> DataFrame:
-    paid = (live(run, "payments").where(_norm_status("payment_status") == "SUCCESS")
+    paid = (live(run, "payments", ["order_id", "payment_status", "amount"]).where(_norm_status("payment_status") == "SUCCESS")
             .groupBy("order_id").agg(F.sum("amount").alias("paid")))
-    orders = live(run, "orders").select("order_id", "order_status", "total_amount")
+    orders = live(run, "orders", ["order_status", "total_amount"]).select("order_id", "order_status", "total_amount")
     j = orders.join(paid, "order_id", "left")
     paid_col = F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(20,2)")
     balance = (F.col("total_amount") - paid_col).cast("decimal(20,2)")
@@ -165,7 +169,7 @@ def order_payment_balance(spark, feed_dir: str) -> DataFrame:
 
 
 def order_value_quantiles(run: Run, accuracy: int = 10_000) -> DataFrame:
-    orders = live(run, "orders").where(F.col("total_amount").isNotNull())
+    orders = live(run, "orders", ["total_amount", "order_date_raw"]).where(F.col("total_amount").isNotNull())
     week = casts.week_start(casts.micros_ts("order_date_raw"))
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (orders.groupBy(week.alias("week_start"))
@@ -217,7 +221,7 @@ def returns_per_product(run: Run) -> DataFrame:
                     F.count_if(refunded).alias("refunded"),
                     F.coalesce(F.sum(F.when(refunded & (F.col("refund_amount") > 0), F.col("refund_amount"))),
                                F.lit(0.0)).alias("refund_total")))
-    sold = live(run, "order_items").groupBy("product_id").agg(F.count("*").alias("sold_items"))
+    sold = live(run, "order_items", ["product_id"]).groupBy("product_id").agg(F.count("*").alias("sold_items"))
     j = returns.join(sold, "product_id", "left")
     sold_items = F.coalesce(F.col("sold_items"), F.lit(0).cast("bigint"))
     return j.select("product_id", "returns", "refunded", F.col("refund_total").cast("double"),
@@ -232,7 +236,8 @@ def returns_by_product(spark, feed_dir: str) -> DataFrame:
 # -- customers and products ---------------------------------------------------------
 
 def order_gaps(run: Run) -> DataFrame:
-    orders = live(run, "orders").where(F.col("customer_id").isNotNull() & F.col("order_date_raw").isNotNull())
+    orders = live(run, "orders", ["customer_id", "order_date_raw"]).where(
+        F.col("customer_id").isNotNull() & F.col("order_date_raw").isNotNull())
     gaps = sequences.consecutive_gaps(orders.withColumn("_at", casts.micros_ts("order_date_raw")),
                                       "customer_id", "_at")
     day = F.lit(float(sequences.DAY_MICROS))
@@ -247,7 +252,7 @@ def customer_order_gaps(spark, feed_dir: str) -> DataFrame:
 
 
 def stock_at_order(run: Run) -> DataFrame:
-    items = (live(run, "order_items")
+    items = (live(run, "order_items", ["product_id", "created_at"])
              .where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
              .select("order_item_id", "product_id", "created_at"))
     from strata.plans.gold import with_landing
@@ -268,7 +273,7 @@ def inventory_at_order_time(spark, feed_dir: str) -> DataFrame:
 
 
 def pair_counts(run: Run, min_orders: int = 3) -> DataFrame:
-    baskets = (live(run, "order_items").where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+    baskets = (live(run, "order_items", ["order_id", "product_id"]).where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
                .select("order_id", "product_id").distinct())
     a, b = baskets.alias("a"), baskets.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
@@ -282,7 +287,8 @@ def product_pair_counts(spark, feed_dir: str) -> DataFrame:
 
 
 def top_products(run: Run, k: int = 10) -> DataFrame:
-    items = live(run, "order_items").where(F.col("product_id").isNotNull())
+    items = live(run, "order_items", ["product_id", "created_at", "item_total"]) \
+        .where(F.col("product_id").isNotNull())
     weekly = (items.groupBy(casts.week_start("created_at").alias("week_start"), "product_id")
               .agg(F.coalesce(F.sum("item_total"), F.lit(0)).cast("decimal(30,2)").alias("net_value")))
     rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("net_value"), "product_id"))
@@ -346,14 +352,13 @@ def heavy_products(run: Run, share: float = 0.01) -> DataFrame:
 
     Per-product counts are exact (partially aggregated, one row per
     product), which meets any approximate bound; the total is a window over
-    that per-product table.
+    the view count, read first as one number.
     """
     views = run.table("silver.clickstream_logs").where(
         (F.col("event_name") == "PAGE_VIEW") & F.col("product_id").isNotNull())
     per_product = views.groupBy("product_id").agg(F.count("*").alias("views"))
-    total = F.sum("views").over(Window.partitionBy(F.lit(1)))
-    return (per_product.withColumn("_n", total)
-            .where(F.col("views") >= F.lit(share) * F.col("_n")).select("product_id", "views"))
+    total = views.count()
+    return per_product.where(F.col("views") >= F.lit(share * total)).select("product_id", "views")
 
 
 def heavy_products_approx(spark, feed_dir: str) -> DataFrame:

@@ -55,26 +55,28 @@ def dim_vendor(run: Run) -> DataFrame:
 
 def scd2_versions(events: DataFrame, key: str, tracked: list[str], seq: str,
                   ts: str, deleted: str) -> DataFrame:
-    """Type-2 versions of keyed change events.
+    """Type-2 versions of keyed change events, in one shuffle by key.
 
-    Events are ordered by ``seq`` per key; replays (same ``seq``) count once.
-    A non-delete event opens a version when it is the first, follows a
-    delete, or changes a tracked value (NULLs compare equal); a delete
-    closes the open version. ``valid_to`` is the next opening or closing
-    event's ``ts``.
+    Events are ordered by ``seq`` per key; replays (same ``seq``, same
+    content) count once. A non-delete event opens a version when it is the
+    first, follows a delete, or changes a tracked value (NULLs compare
+    equal); a delete closes the open version. ``valid_to`` is the next
+    opening or closing event's ``ts``.
     """
-    unique = L.latest(events, [key, seq], [ts])
-    by_key = Window.partitionBy(key).orderBy(seq)
-    prev = unique.select(
+    by_key = Window.partitionBy(key).orderBy(seq, ts)
+    prev = events.where(F.col(key).isNotNull() & F.col(seq).isNotNull()).select(
         "*",
+        F.lag(F.col(seq)).over(by_key).alias("_prev_seq"),
         F.lag(F.col(deleted)).over(by_key).alias("_prev_deleted"),
         *[F.lag(F.col(c)).over(by_key).alias("_prev_" + c) for c in tracked],
-        F.lag(F.col(seq)).over(by_key).alias("_prev_seq"),
     )
+    # A replay sits right after its original; the row before any first
+    # delivery is the previous event (or one of its identical replays).
+    unique = prev.where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col(seq)))
     opens = ~F.col(deleted) & (
         F.col("_prev_seq").isNull() | F.col("_prev_deleted") | L.null_safe_differs(tracked, "_prev_")
     )
-    boundaries = prev.withColumn("_opens", opens).where(F.col("_opens") | F.col(deleted))
+    boundaries = unique.withColumn("_opens", opens).where(F.col("_opens") | F.col(deleted))
     versions = boundaries.select(
         "*",
         F.lead(F.col(ts)).over(by_key).alias("_next_ts"),
@@ -134,21 +136,21 @@ def fact_payments(run: Run) -> DataFrame:
 
 # -- summaries ----------------------------------------------------------------
 
-def live_orders(run: Run) -> DataFrame:
-    return L.live(run.table("gold.fact_orders"), "order_id")
+def live_orders(run: Run, columns: list[str] | None = None) -> DataFrame:
+    return L.live(run.table("gold.fact_orders"), "order_id", columns)
 
 
-def live_items(run: Run) -> DataFrame:
-    return L.live(run.table("gold.fact_order_items"), "order_item_id")
+def live_items(run: Run, columns: list[str] | None = None) -> DataFrame:
+    return L.live(run.table("gold.fact_order_items"), "order_item_id", columns)
 
 
-def live_payments(run: Run) -> DataFrame:
-    return L.live(run.table("gold.fact_payments"), "payment_id")
+def live_payments(run: Run, columns: list[str] | None = None) -> DataFrame:
+    return L.live(run.table("gold.fact_payments"), "payment_id", columns)
 
 
 def daily_sales_summary(run: Run) -> DataFrame:
     revenue = F.sum("total_amount").cast("decimal(20,2)")
-    out = (live_orders(run)
+    out = (live_orders(run, ["order_date", "customer_id", "total_amount"])
            .groupBy(casts.utc_day("order_date").alias("order_day"))
            .agg(F.count("*").alias("orders"),
                 F.count_distinct("customer_id").alias("customers"),
@@ -160,7 +162,7 @@ def daily_sales_summary(run: Run) -> DataFrame:
 
 def payment_failure_summary(run: Run) -> DataFrame:
     failed = F.col("payment_status") == "FAILED"
-    out = (live_payments(run)
+    out = (live_payments(run, ["payment_date", "payment_method", "payment_status", "amount"])
            .groupBy(casts.utc_day("payment_date").alias("payment_day"), "payment_method")
            .agg(F.count("*").alias("payments"),
                 F.count_if(failed).alias("failed_payments"),
@@ -171,7 +173,8 @@ def payment_failure_summary(run: Run) -> DataFrame:
 
 
 def product_performance_summary(run: Run) -> DataFrame:
-    items = live_items(run).where(F.col("product_id").isNotNull())
+    items = live_items(run, ["product_id", "order_id", "quantity", "unit_price", "discount_amount"]) \
+        .where(F.col("product_id").isNotNull())
     line_gross = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
     # Two levels: (product, order) first, so the hot product's distinct
     # orders are spread by order id before they are counted per product.
@@ -193,7 +196,8 @@ def product_performance_summary(run: Run) -> DataFrame:
 
 
 def customer_360_summary(run: Run) -> DataFrame:
-    orders = (live_orders(run).where(F.col("customer_id").isNotNull())
+    orders = (live_orders(run, ["customer_id", "total_amount", "order_date"])
+              .where(F.col("customer_id").isNotNull())
               .groupBy("customer_id")
               .agg(F.count("*").alias("order_count"),
                    F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_spend"),
