@@ -113,6 +113,11 @@ def load_rules(raw: DataFrame, clock: dt.datetime) -> DataFrame:
                       F.lit(clock).cast("timestamp").alias("created_at"))
 
 
+def read_rules_csv(spark, path: str) -> DataFrame:
+    """The rule CSV as text columns (header names may carry spaces)."""
+    return strip_header(spark.read.option("header", True).csv(path))
+
+
 def replace_table_rules(rules: DataFrame, table: str, new_rules: DataFrame) -> DataFrame:
     """Every rule of other tables unchanged, plus ``new_rules`` for ``table``."""
     kept = rules.where(~F.col("table_name").eqNullSafe(F.lit(table)))

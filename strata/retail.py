@@ -175,6 +175,35 @@ LOG_SPECS = {
     )),
 }
 
+# Row types of the change feeds as the source database defines them; the
+# envelope around them is the same for every feed.
+CDC_ROW_TYPES = {
+    "customers": ("customer_id bigint, first_name string, last_name string, email string, phone string, "
+                  "city string, state string, country string, created_at bigint, updated_at bigint"),
+    "orders": ("order_id bigint, customer_id bigint, order_status string, order_date bigint, "
+               "total_amount double, city string, state string, updated_at bigint"),
+    "order_items": ("order_item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
+                    "unit_price double, discount_amount double, item_total double, created_at bigint"),
+    "payments": ("payment_id bigint, order_id bigint, payment_method string, payment_status string, "
+                 "payment_amount double, transaction_id string, payment_date bigint, updated_at bigint"),
+}
+CDC_SOURCE_BLOCK = ("version string, connector string, name string, ts_ms bigint, snapshot string, "
+                    "db string, ts_us bigint, schema string, table string, txId bigint, lsn bigint")
+
+
+def cdc_envelope(source: str) -> str:
+    """DDL of one landed change message: the ``payload`` envelope."""
+    row = CDC_ROW_TYPES[source]
+    return (f"payload struct<before: struct<{_colon(row)}>, after: struct<{_colon(row)}>, "
+            f"source: struct<{_colon(CDC_SOURCE_BLOCK)}>, "
+            "transaction: struct<id: string, total_order: bigint, data_collection_order: bigint>, "
+            "op: string, ts_ms: bigint, ts_us: bigint>")
+
+
+def _colon(ddl: str) -> str:
+    return ", ".join(f"`{name}`: {kind}" for name, kind in (f.strip().split(" ", 1) for f in ddl.split(",")))
+
+
 RULED_TABLES = CSV_SOURCES + CDC_SOURCES
 SILVER_TABLES = RULED_TABLES + LOG_SOURCES
 

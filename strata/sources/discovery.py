@@ -18,6 +18,12 @@ from strata import retail
 from strata.plans.context import Run
 
 REGISTRY_TABLE = "governance.source_metadata"
+
+
+class NoRawFiles(RuntimeError):
+    """Raised when no raw file has landed, so the run must not start."""
+
+
 FORMATS = {"csv": "csv", "json": "json", "log": "text"}
 EXCLUDED = ("config",)
 
@@ -32,7 +38,7 @@ def source_of(path: Column) -> Column:
     return F.regexp_extract(path, r"(?:^|/)raw/([^/]+)/", 1)
 
 
-def landed_files(run: Run, with_rows: bool = False) -> DataFrame:
+def landed_files(run: Run) -> DataFrame:
     """``(source_file_name, landed_at)`` of every landed row, all feeds."""
     frames = [run.feed(t).select("source_file_name", "landed_at") for t in LANDED_TABLES]
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -41,12 +47,14 @@ def landed_files(run: Run, with_rows: bool = False) -> DataFrame:
 def discover(files: DataFrame, cdc_names=retail.CDC_SOURCES, excluded=EXCLUDED) -> DataFrame:
     """One registry row per source folder holding at least one usable file.
 
-    The format comes from the lower-cased extension of the source's
-    alphabetically first file; other extensions, excluded folders and
-    names starting with ``_`` are left out.
+    ``files`` has ``source_file_name`` and, optionally, ``source_name``
+    (else taken from the path). The format comes from the lower-cased
+    extension of the source's alphabetically first file; other extensions,
+    excluded folders and names starting with ``_`` are left out.
     """
-    per_source = (files.select(source_of(F.col("source_file_name")).alias("source_name"),
-                               "source_file_name")
+    if "source_name" not in files.columns:
+        files = files.withColumn("source_name", source_of(F.col("source_file_name")))
+    per_source = (files.select("source_name", "source_file_name")
                   .where((F.col("source_name") != "") & ~F.col("source_name").startswith("_")
                          & ~F.col("source_name").isin(*excluded))
                   .groupBy("source_name").agg(F.min("source_file_name").alias("first_file")))
@@ -95,6 +103,44 @@ def source_selection(spark, feed_dir: str, source_type: str | None = "cdc") -> D
     return select_sources(registry(run), source_type)
 
 
+# -- raw landing folders ----------------------------------------------------------
+
+def folder_files(spark, raw_root: str) -> DataFrame:
+    """Every file under ``raw_root`` with its source folder, size and time.
+
+    The listing is a ``binaryFile`` scan selecting only metadata columns,
+    so no file content is read. Spark leaves out hidden (``_``, ``.``) and
+    empty files.
+    """
+    from strata.sources.lake import filesystem
+    fs, root = filesystem(spark, raw_root)
+    qualified = fs.makeQualified(root).toString().rstrip("/")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_root)
+               .select("path", "length", "modificationTime"))
+    rel = F.expr(f"substring(path, {len(qualified) + 2})")
+    return listing.select(F.col("path").alias("source_file_name"),
+                          F.substring_index(rel, "/", 1).alias("source_name"),
+                          F.col("length").alias("bytes"),
+                          F.col("modificationTime").alias("landed_at"),
+                          (F.instr(rel, "/") > 0).alias("_in_folder")).where("_in_folder").drop("_in_folder")
+
+
+def discover_folder(spark, raw_root: str) -> DataFrame:
+    """Registry rows for the source folders under ``raw_root``."""
+    return discover(folder_files(spark, raw_root))
+
+
+def folder_inventory(spark, raw_root: str) -> DataFrame:
+    """Files and bytes per source folder; fails when no file has landed."""
+    files = folder_files(spark, raw_root).where(~F.col("source_name").startswith("_"))
+    inv = files.groupBy("source_name").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"),
+                                           F.min("landed_at").alias("first_landed"),
+                                           F.max("landed_at").alias("last_landed"))
+    if inv.limit(1).count() == 0:
+        raise NoRawFiles(f"no raw files found under {raw_root}")
+    return inv
+
+
 # -- raw file gate --------------------------------------------------------------
 
 def _named_rows(run: Run) -> DataFrame:
@@ -107,10 +153,6 @@ def _named_rows(run: Run) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-class NoRawFiles(RuntimeError):
-    """Raised when no raw file has landed, so the run must not start."""
-
-
 def raw_inventory(run: Run) -> DataFrame:
     """Files, rows and landing span per source; fails when nothing landed."""
     inv = (_named_rows(run).groupBy("source_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import retail
 from strata.plans.context import Run
-from strata.sources import feeds
+from strata.sources import feeds, raw
 from strata.sources.lake import Lake
 
 
@@ -89,3 +89,41 @@ def bronze_log_ingest(spark, feed_dir: str) -> DataFrame:
 def load_all_feeds(run: Run) -> None:
     for source in retail.BRONZE_SOURCES:
         load_feed(run, source)
+
+
+def raw_stream(spark, lake: Lake, folder: str, source: str, file_format: str) -> DataFrame | None:
+    """The incremental reader for one raw source folder, by its format.
+
+    Change feeds use their explicit envelope; other JSON feeds infer a
+    schema once and keep it next to the checkpoints, so every later run
+    reads with the same schema. Unknown formats give ``None``.
+    """
+    if file_format == "csv":
+        return raw.csv_stream(spark, folder)
+    if file_format == "text":
+        return raw.text_stream(spark, folder)
+    if file_format == "json":
+        if source in retail.CDC_ROW_TYPES:
+            from pyspark.sql.types import StructType
+            return raw.json_stream(spark, folder, StructType.fromDDL(retail.cdc_envelope(source)))
+        stored = f"{lake.root}/_schemas/{source}"
+        schema = raw.load_schema(spark, stored)
+        if schema is None:
+            schema = raw.infer_json_schema(spark, folder)
+            raw.store_schema(spark, schema, stored)
+        return raw.json_stream(spark, folder, schema)
+    return None
+
+
+def load_registry(spark, lake: Lake, registry: DataFrame, raw_root: str) -> list[str]:
+    """Load every enabled registry source from ``raw_root``; returns the
+    sources loaded (unknown formats are skipped)."""
+    loaded = []
+    for row in registry.where(F.col("enabled")).orderBy("source_name").collect():
+        stream = raw_stream(spark, lake, f"{raw_root.rstrip('/')}/{row.source_name}",
+                            row.source_name, row.file_format)
+        if stream is None:
+            continue
+        append_stream(stream, lake, row.source_name)
+        loaded.append(row.source_name)
+    return loaded

@@ -136,3 +136,40 @@ def test_topic_routing_drops_tombstones_and_keeps_bad_json(spark, tmp_path):
     rows = sorted((r.source, r.op, r.lsn, r.rescued) for r in spark.read.parquet(out).collect())
     assert rows == [("orders", "c", 5, None), ("payments", None, None, "{not json")]
     assert os.path.isdir(os.path.join(out, "source=orders"))
+
+
+def test_raw_tree_discovery_inventory_and_registry_load(spark, lake, tmp_path):
+    from strata.sources import discovery
+    root = tmp_path / "raw"
+    # Made-up landed files for the test, one per source kind.
+    message = {"payload": {"before": None, "after": {"order_id": 1, "customer_id": 2, "order_status": "PLACED",
+                                                     "order_date": 1778385590270792, "total_amount": 10.5},
+                           "source": {"lsn": 7, "ts_ms": 1778385590000}, "op": "c", "ts_ms": 1778385590300}}
+    write(str(root / "orders" / "orders_1.json"), json.dumps(message))
+    write(str(root / "product_catalog" / "p.csv"), "product_id,product_name\n1,Lamp\n2,Desk,extra\n")
+    write(str(root / "clickstream_logs" / "ingest-00" / "c.log"), "2026-05-10 04:00:00 INFO user_id=1\n")
+    write(str(root / "config" / "rules.csv"), "table_name\nx\n")
+    write(str(root / "_staging" / "x.csv"), "a\n1\n")
+    write(str(root / "weird" / "file.xml"), "<a/>")
+    os.makedirs(root / "empty", exist_ok=True)
+    reg = {r.source_name: r for r in discovery.discover_folder(spark, str(root)).collect()}
+    assert sorted(reg) == ["clickstream_logs", "orders", "product_catalog"]
+    assert (reg["orders"].source_type, reg["orders"].file_format) == ("cdc", "json")
+    assert reg["clickstream_logs"].file_format == "text"
+    inv = {r.source_name: r.files for r in discovery.folder_inventory(spark, str(root)).collect()}
+    assert inv["orders"] == 1 and "_staging" not in inv
+    registry = discovery.discover_folder(spark, str(root))
+    loaded = bronze_load.load_registry(spark, lake, registry, str(root))
+    assert loaded == ["clickstream_logs", "orders", "product_catalog"]
+    orders = lake.table("bronze.orders").collect()
+    assert orders[0].payload.after.order_id == 1 and orders[0].payload.before is None
+    assert lake.table("bronze.product_catalog").where("_rescued_data IS NOT NULL").count() == 1
+    bronze_load.load_registry(spark, lake, registry, str(root))
+    assert lake.table("bronze.orders").count() == 1
+
+
+def test_folder_inventory_fails_without_files(spark, tmp_path):
+    from strata.sources import discovery
+    os.makedirs(tmp_path / "raw" / "orders", exist_ok=True)
+    with pytest.raises(Exception):
+        discovery.folder_inventory(spark, str(tmp_path / "raw"))
