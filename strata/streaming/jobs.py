@@ -15,12 +15,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata import retail
 from strata.operators import merge, quality, shape
 from strata.plans.context import Run
 from strata.sources import feeds
 from strata.sources.lake import Lake
+from strata.streaming import sessions as sessions_state
 
 WATERMARK = "3 days"
 
@@ -144,28 +146,26 @@ def gateway_failure_rate_stream(spark, feed_dir: str) -> DataFrame:
     return gateway_failure_rate(Run.start(spark, feed_dir, "gateway-rate"))
 
 
-def sessions(run: Run) -> DataFrame:
+def sessions(run: Run, max_files: int | None = None) -> DataFrame:
     """User sessions split by more than 30 minutes of inactivity.
 
-    Spark's session windows merge late events into the sessions they
-    bridge; each micro-batch emits the complete session table, which
-    replaces the previous version.
+    State per user is bounded by the three-day watermark; late lines merge
+    the sessions they bridge (see ``streaming.sessions``).
     """
     name = "streams.clickstream_sessions"
-    clicks = parsed_log_stream(run, "clickstream_logs").where(
+    clicks = parsed_log_stream(run, "clickstream_logs", max_files).where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    found = (clicks.withWatermark("event_time", WATERMARK)
-             .groupBy("user_id", F.session_window("event_time", "30 minutes"))
-             .agg(F.count("*").alias("events"),
-                  F.max(F.col("event_name") == "ORDER_PLACED").alias("ordered"))
-             .select("user_id", F.col("session_window.start").alias("session_start"),
-                     F.col("session_window.end").alias("session_end"), "events", "ordered"))
+    updates = sessions_state.session_updates(clicks, "user_id", "event_time",
+                                             F.col("event_name") == "ORDER_PLACED", WATERMARK)
+    loc = run.lake.location(name)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        run.lake.overwrite(batch, name)
+        batch.write.mode("overwrite").parquet(f"{loc}/batch={batch_id}")
 
-    run_to_end(found, run.lake, name, sink, mode="complete")
-    return run.lake.table(name)
+    run_to_end(updates, run.lake, name, sink, mode="append")
+    logged = StructType(sessions_state.EMITTED.fields + [StructField("batch", LongType())])
+    log = run.spark.read.schema(logged).parquet(loc)
+    return sessions_state.resolve(log)
 
 
 def clickstream_sessions_stream(spark, feed_dir: str) -> DataFrame:

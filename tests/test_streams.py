@@ -173,3 +173,54 @@ def test_folder_inventory_fails_without_files(spark, tmp_path):
     os.makedirs(tmp_path / "raw" / "orders", exist_ok=True)
     with pytest.raises(Exception):
         discovery.folder_inventory(spark, str(tmp_path / "raw"))
+
+
+def brute_sessions(events, gap=dt.timedelta(minutes=30)):
+    by_user = {}
+    for user, at, name in events:
+        by_user.setdefault(user, []).append((at, name))
+    out = []
+    for user, rows in by_user.items():
+        rows.sort()
+        start, last, n, ordered = rows[0][0], rows[0][0], 1, rows[0][1] == "ORDER_PLACED"
+        for at, name in rows[1:]:
+            if at - last <= gap:
+                last, n, ordered = at, n + 1, ordered or name == "ORDER_PLACED"
+            else:
+                out.append((user, start, last + gap, n, ordered))
+                start, last, n, ordered = at, at, 1, name == "ORDER_PLACED"
+        out.append((user, start, last + gap, n, ordered))
+    return sorted(out)
+
+
+def test_sessions_merge_late_events_and_evict_state(spark, tmp_path):
+    from strata.streaming import sessions as S
+    t0 = dt.datetime(2026, 3, 1)
+    def m(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+    batches = [
+        [(1, m(0), "PAGE_VIEW"), (1, m(10), "ADD_TO_CART"), (2, m(0), "PAGE_VIEW")],
+        [(1, m(50), "ORDER_PLACED"), (3, m(24 * 60), "PAGE_VIEW")],
+        [(1, m(30), "PAGE_VIEW"), (2, m(30), "PAGE_VIEW")],     # late: bridges user 1's sessions
+        [(1, m(10 * 24 * 60), "PAGE_VIEW")],                     # moves the watermark past all of the above
+        [(1, m(10 * 24 * 60 + 20), "PAGE_VIEW"), (2, m(10 * 24 * 60 + 31), "PAGE_VIEW")],
+    ]
+    folder = tmp_path / "clicks"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "user_id bigint, event_time timestamp, event_name string") \
+            .coalesce(1).write.parquet(str(folder / f"part{i}"))
+    stream = (spark.readStream.schema("user_id bigint, event_time timestamp, event_name string")
+              .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(str(folder)))
+    updates = S.session_updates(stream, "user_id", "event_time", F.col("event_name") == "ORDER_PLACED", "3 days")
+    log = str(tmp_path / "log")
+
+    def sink(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    query = (updates.writeStream.outputMode("append").foreachBatch(sink)
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    emitted = spark.read.parquet(log)
+    assert emitted.where("retracted").count() >= 1
+    got = sorted(tuple(r) for r in S.resolve(emitted).collect())
+    assert got == brute_sessions([r for b in batches for r in b])
