@@ -130,11 +130,3 @@ def seed_missing_rules(rules: DataFrame, defaults: DataFrame) -> DataFrame:
     known = rules.select("table_name").distinct()
     missing = defaults.join(known, "table_name", "left_anti")
     return rules.unionByName(missing.select(*rules.columns))
-
-
-def rule_rows(rows: list[tuple], columns: tuple[str, ...] = RULE_TEXT_COLUMNS + ("enabled",)) -> list[dict]:
-    return [dict(zip(columns, r)) for r in rows]
-
-
-def is_enabled(rules: DataFrame) -> Column:
-    return R.enabled_flag(rules)

@@ -10,7 +10,6 @@ leaves no stale rejects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata import retail
 from strata.functions import rules as R
