@@ -21,7 +21,7 @@ from strata import retail
 from strata.operators import merge, quality, shape
 from strata.plans.context import Run
 from strata.sources import feeds
-from strata.sources.lake import Lake
+from strata.sources.lake import Lake, filesystem
 from strata.streaming import sessions as sessions_state
 
 WATERMARK = "3 days"
@@ -192,40 +192,51 @@ def first_copies(batch: DataFrame) -> DataFrame:
             .select(*keys, "_f.op", "_f.source_file_name", "_f.landed_at"))
 
 
-def dedup(run: Run) -> DataFrame:
-    """First delivery of every change event across the four change streams.
-
-    Each micro-batch keeps its earliest copy per event and drops events
-    already emitted. Emitted events are remembered only while a replay can
-    still arrive (three days after their landing), so the state stays
-    bounded by the watermark.
-    """
-    out_name, seen_name = "streams.cdc_first_delivery", "streams.cdc_dedup_state"
+def dedup(run: Run, max_files: int | None = None) -> DataFrame:
+    """First delivery of every change event of the four landed change feeds."""
     stream = None
     for source in retail.CDC_SOURCES:
-        s = cdc_message_stream(run, source)
+        s = cdc_message_stream(run, source, max_files)
         stream = s if stream is None else stream.unionByName(s)
+    return dedup_stream(run, stream)
+
+
+def dedup_stream(run: Run, stream: DataFrame, name: str = "streams.cdc_first_delivery") -> DataFrame:
+    """First delivery of every change event across the four change streams.
+
+    Each micro-batch keeps its earliest copy per event and drops events an
+    earlier batch already emitted. A replay lands at most three days after
+    its first copy, so a batch only consults emitted events that landed
+    from three days before its own earliest copy: the emitted keys are
+    appended per landing day and read with partition pruning, so the state
+    a batch touches is bounded by the watermark, and older days are never
+    read again.
+    """
+    out_name = name
+    out = run.lake.location(out_name)
     keys = ["source", "event_key", "lsn"]
-    horizon = F.expr(f"INTERVAL {WATERMARK}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_copies(batch)
-        if run.lake.exists(seen_name):
-            seen = run.lake.table(seen_name)
-            fresh = firsts.join(seen.select(*keys), keys, "left_anti")
-        else:
-            seen, fresh = None, firsts
-        loc = f"{run.lake.location(out_name)}/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(loc)
-        emitted = run.spark.read.parquet(loc)
-        remembered = emitted if seen is None else seen.unionByName(emitted)
-        newest = remembered.agg(F.max("landed_at")).first()[0]
-        if newest is not None:
-            remembered = remembered.where(F.col("landed_at") >= F.lit(newest) - horizon)
-        run.lake.overwrite(remembered.select(*keys, "landed_at"), seen_name)
+        firsts = first_copies(batch).persist()
+        earliest = firsts.agg(F.min("landed_at")).first()[0]
+        if earliest is None:
+            firsts.unpersist()
+            return
+        horizon = (earliest - dt.timedelta(days=3)).date()
+        fresh = firsts
+        fs, root = filesystem(run.spark, out)
+        if fs.exists(root):
+            seen = (run.spark.read.parquet(out)
+                    .where((F.col("landed_day") >= F.lit(horizon)) & (F.col("batch") != batch_id))
+                    .select(*keys))
+            fresh = firsts.join(seen, keys, "left_anti")
+        (fresh.withColumn("landed_day", F.to_date("landed_at")).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").partitionBy("landed_day", "batch")
+         .option("partitionOverwriteMode", "dynamic").parquet(out))
+        firsts.unpersist()
 
     run_to_end(stream, run.lake, out_name, sink, mode="append")
-    return run.spark.read.parquet(run.lake.location(out_name)).select(
+    return run.spark.read.parquet(out).select(
         "source", "event_key", "lsn", "op", "source_file_name", "landed_at")
 
 

@@ -224,3 +224,26 @@ def test_sessions_merge_late_events_and_evict_state(spark, tmp_path):
     assert emitted.where("retracted").count() >= 1
     got = sorted(tuple(r) for r in S.resolve(emitted).collect())
     assert got == brute_sessions([r for b in batches for r in b])
+
+
+def test_dedup_across_and_within_micro_batches(spark, tmp_path, small_dir):
+    run = Run.start(spark, small_dir, "dedup-batches")
+    t0 = dt.datetime(2026, 3, 1)
+
+    def at(hours):
+        return t0 + dt.timedelta(hours=hours)
+
+    schema = "source string, event_key bigint, lsn bigint, op string, source_file_name string, landed_at timestamp"
+    batches = [
+        [("orders", 1, 10, "c", "f1", at(0)), ("orders", 1, 10, "c", "f0", at(0)), ("orders", 2, 11, "c", "f2", at(1))],
+        [("orders", 1, 10, "c", "f3", at(30)), ("orders", 1, 12, "u", "f4", at(31))],
+        [("orders", 2, 11, "c", "f5", at(70)), ("payments", 1, 10, "c", "f6", at(71))],
+    ]
+    folder = tmp_path / "messages"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"part{i}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(str(folder)))
+    out = jobs.dedup_stream(run, stream, "streams.dedup_test")
+    got = sorted((r.source, r.event_key, r.lsn, r.source_file_name) for r in out.collect())
+    assert got == [("orders", 1, 10, "f0"), ("orders", 1, 12, "f4"), ("orders", 2, 11, "f2"), ("payments", 1, 10, "f6")]
