@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from strata import retail
+from strata.functions import casts
 from strata.operators import merge, quality, shape
 from strata.plans.context import Run
 from strata.sources import feeds
@@ -208,9 +209,9 @@ def dedup_stream(run: Run, stream: DataFrame, name: str = "streams.cdc_first_del
     earlier batch already emitted. A replay lands at most three days after
     its first copy, so a batch only consults emitted events that landed
     from three days before its own earliest copy: the emitted keys are
-    appended per landing day and read with partition pruning, so the state
-    a batch touches is bounded by the watermark, and older days are never
-    read again.
+    appended per landing week and read with partition pruning, so the
+    state a batch touches is bounded by the watermark, and older weeks are
+    never read again.
     """
     out_name = name
     out = run.lake.location(out_name)
@@ -222,16 +223,18 @@ def dedup_stream(run: Run, stream: DataFrame, name: str = "streams.cdc_first_del
         if earliest is None:
             firsts.unpersist()
             return
-        horizon = (earliest - dt.timedelta(days=3)).date()
+        horizon = earliest - dt.timedelta(days=3)
         fresh = firsts
         fs, root = filesystem(run.spark, out)
         if fs.exists(root):
             seen = (run.spark.read.parquet(out)
-                    .where((F.col("landed_day") >= F.lit(horizon)) & (F.col("batch") != batch_id))
+                    .where((F.col("landed_week") >= casts.week_start(F.lit(horizon)))
+                           & (F.col("batch") != batch_id))
                     .select(*keys))
             fresh = firsts.join(seen, keys, "left_anti")
-        (fresh.withColumn("landed_day", F.to_date("landed_at")).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("landed_day", "batch")
+        (fresh.withColumn("landed_week", casts.week_start("landed_at")).withColumn("batch", F.lit(batch_id))
+         .repartition("landed_week")
+         .write.mode("overwrite").partitionBy("landed_week", "batch")
          .option("partitionOverwriteMode", "dynamic").parquet(out))
         firsts.unpersist()
 
