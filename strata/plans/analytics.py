@@ -383,3 +383,75 @@ def identity_clusters(run: Run) -> DataFrame:
 
 def customer_identity_clusters(spark, feed_dir: str) -> DataFrame:
     return identity_clusters(Run.start(spark, feed_dir, "identity-clusters"))
+
+
+# -- order lifecycle and catalog coverage ----------------------------------------
+
+# Steps an order may take: forward through fulfilment, cancellation before
+# shipping, return after delivery.
+ORDER_STEPS = {
+    ("PLACED", "CONFIRMED"), ("CONFIRMED", "SHIPPED"), ("SHIPPED", "DELIVERED"),
+    ("PLACED", "CANCELLED"), ("CONFIRMED", "CANCELLED"), ("DELIVERED", "RETURNED"),
+}
+
+
+def status_transitions(orders: DataFrame) -> DataFrame:
+    """Status changes between consecutive events of each order.
+
+    Events are ordered by ``cdc_lsn`` per order (replays once); statuses are
+    compared trimmed and upper-cased; deletes end an order's sequence. A
+    change is dated by the later event's ``updated_at``; ``expected`` says
+    whether the step is one of the order lifecycle's steps.
+    """
+    events = (orders.where(F.col("order_id").isNotNull() & F.col("cdc_lsn").isNotNull())
+              .select("order_id", "cdc_lsn", F.upper(F.trim("order_status")).alias("status"),
+                      "updated_at_raw", "is_deleted")
+              .dropDuplicates(["order_id", "cdc_lsn"]))
+    by_order = Window.partitionBy("order_id").orderBy("cdc_lsn")
+    steps = (events.withColumn("from_status", F.lag("status").over(by_order))
+             .withColumn("_after_delete", F.lag("is_deleted").over(by_order))
+             .where(~F.col("is_deleted") & ~F.coalesce(F.col("_after_delete"), F.lit(False))
+                    & F.col("from_status").isNotNull() & F.col("status").isNotNull()
+                    & (F.col("from_status") != F.col("status"))))
+    return (steps.groupBy(casts.utc_day(casts.micros_ts("updated_at_raw")).alias("transition_day"),
+                          "from_status", F.col("status").alias("to_status"))
+            .agg(F.count("*").alias("transitions"))
+            .select("transition_day", "from_status", "to_status", "transitions",
+                    _expected_step().alias("expected")))
+
+
+def _expected_step() -> Column:
+    allowed = F.lit(False)
+    for a, b in sorted(ORDER_STEPS):
+        allowed = allowed | ((F.col("from_status") == a) & (F.col("to_status") == b))
+    return allowed
+
+
+def order_status_transitions(spark, feed_dir: str) -> DataFrame:
+    """Order status changes per day, flagging steps outside the lifecycle."""
+    run = Run.start(spark, feed_dir, "status-transitions")
+    return status_transitions(run.table("silver.orders"))
+
+
+def catalog_coverage(products: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Per vendor id of the current catalog: products, active products and
+    their share, and whether the vendor dimension knows the vendor. Vendor
+    ids are matched trimmed and upper-cased; products without one form a
+    NULL group."""
+    norm = F.upper(F.trim(F.col("vendor_id")))
+    per_vendor = (products.select(norm.alias("vendor_key"), "is_active")
+                  .groupBy("vendor_key")
+                  .agg(F.count("*").alias("products"),
+                       F.count_if(F.col("is_active")).alias("active_products")))
+    known = vendors.select(norm.alias("vendor_key"), "vendor_name").dropDuplicates(["vendor_key"])
+    joined = per_vendor.join(known, "vendor_key", "left")
+    return joined.select(F.col("vendor_key").alias("vendor_id"), "vendor_name",
+                         F.col("vendor_name").isNotNull().alias("known_vendor"),
+                         "products", "active_products",
+                         (F.col("active_products") / F.col("products")).alias("active_share"))
+
+
+def vendor_catalog_coverage(spark, feed_dir: str) -> DataFrame:
+    """Catalog coverage per vendor from the product and vendor dimensions."""
+    run = Run.start(spark, feed_dir, "vendor-coverage")
+    return catalog_coverage(run.table("gold.dim_product"), run.table("gold.dim_vendor"))
