@@ -55,8 +55,13 @@ def split(df: DataFrame, table_rules: list[R.Rule], key: str | None = None,
 
 def quarantine_rows(invalid: DataFrame, table: str, clock: dt.datetime,
                     stage: str = STAGE) -> DataFrame:
-    """Rejected rows in the shared quarantine shape, the row kept as JSON."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in invalid.columns]))
+    """Rejected rows in the shared quarantine shape.
+
+    ``record_data`` is the rejected row as a JSON object, followed by the
+    source and table it was rejected from; NULL fields are left out.
+    """
+    payload = F.to_json(F.struct(*[F.col(c) for c in invalid.columns],
+                                 F.lit(table).alias("source_name"), F.lit(table).alias("table_name")))
     return invalid.select(
         F.lit(table).alias("source_name"),
         F.lit(table).alias("table_name"),

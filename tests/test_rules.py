@@ -120,3 +120,15 @@ def test_replace_and_seed_rules(spark):
     seeded = quality.seed_missing_rules(current, defaults)
     assert sorted(r.table_name for r in seeded.collect()) == ["p", "q", "q", "r"]
     assert quality.seed_missing_rules(seeded, defaults).count() == seeded.count()
+
+
+def test_quarantine_rows_keep_the_record_as_json(spark):
+    import datetime as dt
+    import json
+    invalid = spark.createDataFrame([(7, None, "raw/orders/f.json")],
+                                    "order_id bigint, total_amount decimal(10,2), source_file_name string")
+    row = quality.quarantine_rows(invalid, "orders", dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)).first()
+    assert json.loads(row.record_data) == {"order_id": 7, "source_file_name": "raw/orders/f.json",
+                                           "source_name": "orders", "table_name": "orders"}
+    assert (row.error_reason, row.pipeline_stage, row.table_name) == \
+        ("One or more DQ rules failed", "bronze_to_silver", "orders")
