@@ -28,7 +28,7 @@ def level(name: str) -> int:
     return 2 if table in SECOND_LEVEL_GOLD else 1
 
 
-def build_tables(run: Run, names: list[str], workers: int = 4) -> dict[str, str]:
+def build_tables(run: Run, names: list[str], workers: int = 8) -> dict[str, str]:
     """Build every listed silver and gold table that is missing.
 
     Returns the error text of each table whose job failed; the others are

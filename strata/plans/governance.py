@@ -19,7 +19,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from strata import retail, session
 from strata.operators import quality
-from strata.plans.context import Run
+from strata.plans.context import QUARANTINE_TABLE as QUARANTINE, Run
 from strata.sources.lake import TableMissing
 
 AUDIT_TABLE = "governance.pipeline_audit_log"
@@ -83,11 +83,30 @@ def resolve(run: Run, name: str) -> DataFrame:
     return run.table(name)
 
 
+def recorded_count(run: Run, name: str) -> int | None:
+    """The row count a table's current version recorded when written
+    (valid rows for tables partitioned by verdict)."""
+    if name.startswith("bronze.") or not run.lake.exists(name):
+        return None
+    stats = run.lake.stats(name)
+    if not stats:
+        return None
+    return stats.get("valid", stats.get("rows"))
+
+
 def table_counts(run: Run, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """``(table_name, record_count)`` for every readable table, plus the
-    error text of each table that could not be read."""
-    frames, errors = [], {}
+    error text of each table that could not be read.
+
+    Committed versions carry the count recorded while they were written;
+    other tables (bronze straight from its feed) are counted in one union.
+    """
+    frames, known, errors = [], [], {}
     for name in names:
+        recorded = recorded_count(run, name)
+        if recorded is not None:
+            known.append((name, recorded))
+            continue
         try:
             df = resolve(run, name)
         except (TableMissing, KeyError) as exc:
@@ -96,12 +115,22 @@ def table_counts(run: Run, names: list[str]) -> tuple[DataFrame, dict[str, str]]
         frames.append(df.agg(F.count("*").alias("record_count"))
                       .select(F.lit(name).alias("table_name"), "record_count"))
     spark = run.spark
-    empty = spark.createDataFrame([], "table_name string, record_count bigint")
-    return reduce(lambda a, b: a.unionByName(b), frames, empty), errors
+    base = spark.createDataFrame(known, "table_name string, record_count bigint")
+    return reduce(lambda a, b: a.unionByName(b), frames, base), errors
 
 
 def quarantine_counts(run: Run) -> DataFrame:
     """Rejected rows per table in the ``bronze_to_silver`` stage."""
+    recorded, unknown = [], False
+    for table in retail.RULED_TABLES:
+        stats = run.lake.slice_stats(QUARANTINE, {"table_name": table, "pipeline_stage": quality.STAGE})
+        if stats is None:
+            unknown = True
+            break
+        if stats["rows"]:
+            recorded.append((table, stats["rows"]))
+    if not unknown:
+        return run.spark.createDataFrame(recorded, "table_name string, failed bigint")
     return (run.quarantine().where(F.col("pipeline_stage") == quality.STAGE)
             .groupBy("table_name").agg(F.count("*").alias("failed")))
 

@@ -10,6 +10,7 @@ leaves no stale rejects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata import retail
 from strata.functions import rules as R
@@ -56,7 +57,9 @@ def build_silver(run: Run, table: str) -> DataFrame:
     """Write ``silver.<table>`` and replace its quarantine slice; return the valid rows."""
     name = f"silver.{table}"
     tagged = tagged_rows(run, table)
-    run.lake.overwrite(tagged, name, partition_by=[quality.VALID])
+    run.lake.overwrite(tagged, name, partition_by=[quality.VALID],
+                       stats={"valid": F.count_if(F.col(quality.VALID)),
+                              "invalid": F.count_if(~F.col(quality.VALID))})
     written = run.lake.table(name)
     if table not in retail.LOG_SPECS:
         rejected = written.where(~quality.written_valid()).drop(quality.VALID)

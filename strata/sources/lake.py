@@ -12,16 +12,21 @@ A table name is ``layer.table``. Three write shapes cover every job:
   partitioned table, e.g. one ``(table_name, pipeline_stage)`` slice of the
   quarantine. Writing an empty slice clears stale rows.
 
-Old versions are left in place for readers still using them.
+Old versions are left in place for readers still using them. A version
+also records statistics gathered while it was written (``observe``), at
+least its row count, so counting a committed version needs no scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata import session
@@ -47,6 +52,23 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def _read_text(spark: SparkSession, fs, path) -> str:
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = filesystem(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
@@ -80,17 +102,37 @@ class Lake:
         return sorted(found)
 
     def overwrite(self, df: DataFrame, name: str, *,
-                  partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
+                  partition_by: list[str] | None = None,
+                  stats: dict[str, Column] | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back.
+
+        ``stats`` are extra aggregates computed while writing (no second
+        pass); the row count is always recorded.
+        """
         versions = _children(self.spark, self.location(name))
         taken = [int(m.group(1)) for m in map(_VERSION.match, versions) if m]
         target = f"{self.location(name)}/v={max(taken, default=0) + 1:08d}"
-        writer = df.write.mode("errorifexists")
+        observation = Observation(f"write-{uuid.uuid4().hex}")
+        measures = {"rows": F.count(F.lit(1)), **(stats or {})}
+        observed = df.observe(observation, *[c.alias(k) for k, c in measures.items()])
+        writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        values = {k: (int(v) if v is not None else None) for k, v in observation.get.items()}
+        _write_text(self.spark, f"{target}/_STATS", json.dumps(values))
         return self.table(name)
 
+    def stats(self, name: str) -> dict[str, int] | None:
+        """Statistics recorded when the current version was written."""
+        loc = self.current_location(name)
+        if loc is None or not _VERSION.match(loc.rsplit("/", 1)[-1]):
+            return None
+        fs, path = filesystem(self.spark, f"{loc}/_STATS")
+        if not fs.exists(path):
+            return None
+        return json.loads(_read_text(self.spark, fs, path))
+
     def current_location(self, name: str) -> str | None:
         versions = self._versions(name)
         if versions:
@@ -148,8 +190,17 @@ class Lake:
         self.ensure_partitioned(name)
         sub = "/".join(f"{k}={v}" for k, v in slice_values.items())
         data_fields = [f for f in schema.fields if f.name not in slice_values]
-        df.select([df[f.name].cast(f.dataType).alias(f.name) for f in data_fields]) \
-            .write.mode("overwrite").parquet(f"{loc}/{sub}")
+        observation = Observation(f"slice-{uuid.uuid4().hex}")
+        rows = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in data_fields]) \
+            .observe(observation, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").parquet(f"{loc}/{sub}")
+        _write_text(self.spark, f"{loc}/{sub}/_STATS", json.dumps({"rows": int(observation.get["rows"])}))
+
+    def slice_stats(self, name: str, slice_values: dict[str, str]) -> dict[str, int] | None:
+        """Statistics recorded when a slice was last replaced."""
+        sub = "/".join(f"{k}={v}" for k, v in slice_values.items())
+        fs, path = filesystem(self.spark, f"{self.location(name)}/{sub}/_STATS")
+        return json.loads(_read_text(self.spark, fs, path)) if fs.exists(path) else None
 
     def partitioned(self, name: str, schema: StructType) -> DataFrame:
         """Read a partitioned table; an absent table reads as empty."""
