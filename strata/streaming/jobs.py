@@ -57,7 +57,12 @@ def checked_orders(run: Run, bronze: DataFrame) -> DataFrame:
 
 
 def orders_upsert(run: Run, max_files: int | None = None) -> DataFrame:
-    """Stream order events into ``current.orders``, one merge per micro-batch."""
+    """Stream order events into ``current.orders``.
+
+    Each micro-batch logs its newest change per order; the run ends by
+    folding the log into the table, and readers resolve both, so a batch
+    costs its own size rather than the table's.
+    """
     name = "current.orders"
     stream = feeds.with_lineage(
         feeds.stream_feed(run.spark, run.feeds, retail.FEED_OF_SOURCE["orders"], max_files),
@@ -65,10 +70,11 @@ def orders_upsert(run: Run, max_files: int | None = None) -> DataFrame:
     valid = checked_orders(run, stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_latest(run.lake, name, batch, "order_id", "last_lsn")
+        merge.append_changes(run.lake, name, batch, "order_id", "last_lsn", batch_id)
 
     run_to_end(valid, run.lake, name, sink, mode="append")
-    return merge.current_rows(run.lake.table(name))
+    merge.compact(run.lake, name, "order_id", "last_lsn")
+    return merge.current_rows(merge.resolved(run.lake, name, "order_id", "last_lsn"))
 
 
 def orders_stream_upsert(spark, feed_dir: str) -> DataFrame:

@@ -154,3 +154,21 @@ def test_merge_is_idempotent_and_order_free(spark, lake):
     merge.merge_latest(lake, "current.t2", a, "k", "last_lsn")
     second = sorted(tuple(r) for r in merge.current_rows(lake.table("current.t2")).collect())
     assert first == second == [(2, 2, "y2")]
+
+
+def test_merge_on_read_equals_copy_on_write(spark, lake):
+    schema = "k int, last_lsn int, v string, is_deleted boolean"
+    batches = [
+        [(1, 1, "x", False), (2, 1, "y", False), (3, 1, "z", False)],
+        [(1, 3, None, True), (2, 2, "y2", False), (1, 2, "x2", False)],
+        [(1, 4, "x4", False), (3, 0, "stale", False)],
+    ]
+    for i, rows in enumerate(batches):
+        merge.append_changes(lake, "current.log_t", spark.createDataFrame(rows, schema), "k", "last_lsn", i)
+        if i == 1:
+            merge.compact(lake, "current.log_t", "k", "last_lsn")
+    merge.append_changes(lake, "current.log_t", spark.createDataFrame(batches[2], schema), "k", "last_lsn", 2)
+    got = sorted(tuple(r) for r in merge.current_rows(merge.resolved(lake, "current.log_t", "k", "last_lsn")).collect())
+    merge.compact(lake, "current.log_t", "k", "last_lsn")
+    after = sorted(tuple(r) for r in merge.current_rows(lake.table("current.log_t")).collect())
+    assert got == after == [(1, 4, "x4"), (2, 2, "y2"), (3, 1, "z")]
