@@ -16,6 +16,7 @@ from strata import retail
 from strata.functions import casts
 from strata.operators import latest as L
 from strata.operators import graph, sequences, shape
+from strata.plans.build import build_tables
 from strata.plans.context import Run
 
 KEY_OF = {name: spec.key for name, spec in retail.CDC_SPECS.items()}
@@ -35,6 +36,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def orphans(run: Run) -> DataFrame:
     """Live children whose parent key exists in no silver row (or product)."""
+    build_tables(run, ["silver.orders", "silver.order_items", "silver.payments", "silver.customers",
+                       "gold.dim_product"])
     orders = live(run, "orders", ["customer_id"])
     items = live(run, "order_items", ["order_id", "product_id"])
     payments = live(run, "payments", ["order_id"])
@@ -135,6 +138,7 @@ def _norm_status(c: str) -> Column:
 
 
 def gateway_mismatch(run: Run) -> DataFrame:
+    build_tables(run, ["silver.payment_gateway_logs", "silver.payments"])
     lines = run.table("silver.payment_gateway_logs").where(F.col("payment_id").isNotNull())
     outcome = (lines.groupBy("payment_id")
                .agg(F.max(F.col("event_name") == "PAYMENT_SUCCESS").alias("ok"),
@@ -154,6 +158,7 @@ def payment_gateway_mismatch(spark, feed_dir: str) -> DataFrame:
 
 
 def payment_balance(run: Run) -> DataFrame:
+    build_tables(run, ["silver.orders", "silver.payments"])
     paid = (live(run, "payments", ["order_id", "payment_status", "amount"]).where(_norm_status("payment_status") == "SUCCESS")
             .groupBy("order_id").agg(F.sum("amount").alias("paid")))
     orders = live(run, "orders", ["order_status", "total_amount"]).select("order_id", "order_status", "total_amount")
@@ -212,6 +217,7 @@ def shipment_latest_status(spark, feed_dir: str) -> DataFrame:
 
 
 def returns_per_product(run: Run) -> DataFrame:
+    build_tables(run, ["silver.order_items"])
     ranks = {"REQUESTED": 1, "APPROVED": 2, "REFUNDED": 3, "REJECTED": 3}
     feed = run.bronze("return_requests").withColumn("_rank", _stage_rank("return_status", ranks))
     top = L.latest(feed, "return_id", ["landed_at", "_rank"]).where(F.col("product_id").isNotNull())
@@ -252,6 +258,7 @@ def customer_order_gaps(spark, feed_dir: str) -> DataFrame:
 
 
 def stock_at_order(run: Run) -> DataFrame:
+    build_tables(run, ["silver.order_items", "silver.inventory_snapshot"])
     items = (live(run, "order_items", ["product_id", "created_at"])
              .where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
              .select("order_item_id", "product_id", "created_at"))
@@ -454,4 +461,5 @@ def catalog_coverage(products: DataFrame, vendors: DataFrame) -> DataFrame:
 def vendor_catalog_coverage(spark, feed_dir: str) -> DataFrame:
     """Catalog coverage per vendor from the product and vendor dimensions."""
     run = Run.start(spark, feed_dir, "vendor-coverage")
+    build_tables(run, ["gold.dim_product", "gold.dim_vendor"])
     return catalog_coverage(run.table("gold.dim_product"), run.table("gold.dim_vendor"))

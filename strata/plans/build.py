@@ -28,15 +28,31 @@ def level(name: str) -> int:
     return 2 if table in SECOND_LEVEL_GOLD else 1
 
 
+def with_inputs(names: list[str]) -> set[str]:
+    """``names`` and, transitively, the tables their jobs read."""
+    from strata.plans.gold import INPUTS
+    out, todo = set(), list(names)
+    while todo:
+        name = todo.pop()
+        if name in out:
+            continue
+        out.add(name)
+        layer, table = name.split(".", 1)
+        if layer == "gold":
+            todo.extend(INPUTS.get(table, ()))
+    return out
+
+
 def build_tables(run: Run, names: list[str], workers: int = 8) -> dict[str, str]:
-    """Build every listed silver and gold table that is missing.
+    """Build every listed silver and gold table that is missing, and the
+    tables their jobs read, level by level.
 
     Returns the error text of each table whose job failed; the others are
-    built. Dependencies of a listed table are built too.
+    built.
     """
     run.lake.ensure_partitioned(QUARANTINE_TABLE)
     run.rule_sets()
-    wanted = sorted({n for n in names if level(n) >= 0}, key=level)
+    wanted = sorted({n for n in with_inputs(names) if level(n) >= 0}, key=level)
     errors: dict[str, str] = {}
     for lvl in sorted({level(n) for n in wanted}):
         batch = [n for n in wanted if level(n) == lvl and not run.lake.exists(n)]

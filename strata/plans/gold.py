@@ -234,6 +234,21 @@ def order_item_totals(run: Run) -> DataFrame:
     )
 
 
+# The tables each gold job reads, built (concurrently) before it runs.
+INPUTS = {
+    "dim_product": ("silver.product_catalog",),
+    "dim_customer": ("silver.customers",),
+    "dim_vendor": ("silver.vendor_master",),
+    "fact_orders": ("silver.orders",),
+    "fact_order_items": ("silver.order_items",),
+    "fact_payments": ("silver.payments",),
+    "daily_sales_summary": ("gold.fact_orders",),
+    "payment_failure_summary": ("gold.fact_payments",),
+    "product_performance_summary": ("gold.fact_order_items", "gold.dim_product"),
+    "customer_360_summary": ("gold.fact_orders", "gold.dim_customer"),
+    "inventory_alert_summary": ("silver.inventory_snapshot",),
+}
+
 BUILDERS = {
     "dim_product": dim_product,
     "dim_customer": dim_customer,

@@ -19,6 +19,10 @@ def builder(name: str) -> Callable[[Run], DataFrame]:
             return lambda run: silver.build_silver(run, table)
     if layer == "gold":
         from strata.plans import gold
+        from strata.plans.build import build_tables
         if table in gold.BUILDERS:
-            return gold.BUILDERS[table]
+            def build(run: Run) -> DataFrame:
+                build_tables(run, list(gold.INPUTS.get(table, ())))
+                return gold.BUILDERS[table](run)
+            return build
     raise TableMissing(f"table or view not found: {name}")
