@@ -28,7 +28,7 @@ def header_schema(spark: SparkSession, folder: str) -> StructType:
     Header names are stripped of surrounding spaces; a column for content
     that does not fit the header is added at the end.
     """
-    first = spark.read.option("header", True).csv(folder).columns
+    first = spark.read.option("header", True).option("recursiveFileLookup", True).csv(folder).columns
     return StructType([StructField(c.strip(), StringType()) for c in first]
                       + [StructField(RESCUED, StringType())])
 
@@ -37,7 +37,8 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType | None = Non
     """CSV files with a header, every column as text.
 
     Columns are taken by position, so a header padded with spaces still
-    maps. A ragged line keeps its raw text in ``_rescued_data`` (Spark's
+    maps; quoted fields follow RFC 4180 (a quote inside is doubled); files
+    in sub-folders are read too. A ragged line keeps its raw text in ``_rescued_data`` (Spark's
     corrupt record column under PERMISSIVE mode); other lines leave it NULL.
     """
     schema = schema or header_schema(spark, folder)
@@ -45,6 +46,8 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType | None = Non
               .option("header", True)
               .option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", RESCUED)
+              .option("escape", '"')
+              .option("recursiveFileLookup", True)
               .csv(folder))
     return _with_file(stream)
 
