@@ -54,7 +54,7 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType | None = Non
 
 def infer_json_schema(spark: SparkSession, folder: str) -> StructType:
     """Schema of multi-line JSON files (an array file yields one row per element)."""
-    return spark.read.option("multiLine", True).json(folder).schema
+    return spark.read.option("multiLine", True).option("recursiveFileLookup", True).json(folder).schema
 
 
 def store_schema(spark: SparkSession, schema: StructType, path: str) -> None:
@@ -73,7 +73,8 @@ def load_schema(spark: SparkSession, path: str) -> StructType | None:
 
 def json_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Multi-line JSON files with a fixed schema."""
-    stream = spark.readStream.schema(schema).option("multiLine", True).json(folder)
+    stream = (spark.readStream.schema(schema).option("multiLine", True)
+              .option("recursiveFileLookup", True).json(folder))
     return _with_file(stream)
 
 
