@@ -17,6 +17,10 @@ def parse(spark, source, lines):
     return out.orderBy(F.monotonically_increasing_id()).collect()
 
 
+# The log lines below are made up for the test, including deliberately
+# broken ones (no time, an impossible date, keys inside other keys).
+
+
 def test_header_and_fields(spark):
     rows = parse(spark, "app_events_logs", [
         "2026-05-10 03:59:50 WARN service=inventory event=LOW_STOCK product_id=1000007 stock_quantity=8 reorder_level=10",

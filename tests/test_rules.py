@@ -11,6 +11,7 @@ def rule(column, kind, value=None, table="t"):
 
 @pytest.fixture
 def rows(spark):
+    # Made-up rows and addresses for the test, with NULL, NaN and boundary values.
     return spark.createDataFrame(
         [(1, 10.0, 5.0, "a", "x@example.com", False),
          (2, 0.0, 0.0, "b", "bad-email", False),
