@@ -2,7 +2,7 @@
 
 A load is a file stream run with ``availableNow``: it picks up every file
 not seen before, appends it with lineage columns through the Parquet file
-sink, records progress in the source's checkpoint, and stops. A rerun with
+sink (partitioned by load date), records progress in the source's checkpoint, and stops. A rerun with
 no new files appends nothing; a restart after a failure resumes from the
 checkpoint, and the sink's commit log keeps half-written batches invisible.
 """
@@ -27,6 +27,7 @@ def append_stream(rows: DataFrame, lake: Lake, source: str, system=None) -> None
     system = source if system is None else system
     out = feeds.with_lineage(rows, system, lake.clock)
     query = (out.writeStream.format("parquet")
+             .partitionBy("load_date")
              .option("checkpointLocation", checkpoint(lake, f"bronze.{source}"))
              .option("path", f"{lake.location('bronze.' + source)}/data")
              .trigger(availableNow=True)
@@ -47,7 +48,9 @@ def load_feed(run: Run, source: str, max_files: int | None = None) -> None:
 def loaded_this_run(run: Run, source: str, rescued: bool = False) -> DataFrame:
     """Rows this run appended to ``bronze.<source>``, per file."""
     bronze = run.lake.table(f"bronze.{source}")
-    mine = bronze.where(F.col("ingestion_timestamp") == F.lit(run.clock).cast("timestamp"))
+    stamp = F.lit(run.clock).cast("timestamp")
+    # Bronze is partitioned by load date, so only this run's day is read.
+    mine = bronze.where((F.col("load_date") == F.to_date(stamp)) & (F.col("ingestion_timestamp") == stamp))
     aggs = [F.count("*").alias("rows_loaded")]
     if rescued:
         found = (F.count_if(F.col("_rescued_data").isNotNull()) if "_rescued_data" in bronze.columns
