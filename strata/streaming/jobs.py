@@ -4,8 +4,9 @@ Inputs are read as file streams and run with ``availableNow``: each run
 processes what has landed and stops, with progress in a checkpoint, so a
 restart resumes where the last committed micro-batch ended. Results that
 change after they are first written (window counts, current state) are
-merged into their table per micro-batch with ``foreachBatch``; the merge
-is idempotent, so a micro-batch replayed after a failure changes nothing.
+logged per micro-batch with ``foreachBatch`` under the batch id and
+compacted once per run; a micro-batch replayed after a failure overwrites
+its own log entry, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -110,14 +111,20 @@ def parsed_log_stream(run: Run, source: str, max_files: int | None = None) -> Da
     return shape.parse_log(feeds.with_lineage(stream, source, run.clock), retail.LOG_SPECS[source], run.clock)
 
 
-def _merge_grows(run: Run, name: str, keys: list[str], grows: str):
-    """Sink merging updated aggregate rows; counts only grow, so the row
-    with the larger count is the newer one."""
+def _log_grows(run: Run, name: str, keys: list[str], grows: str):
+    """Sink logging updated aggregate rows. Counts only grow, so the row
+    with the larger count is the newer one when the log is resolved."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_latest(run.lake, name, batch.withColumn("_key", F.struct(*keys)), "_key", grows)
+        merge.append_changes(run.lake, name, batch.withColumn("_key", F.struct(*keys)), "_key", grows,
+                             batch_id)
     return sink
 
 
+def _resolve_grows(run: Run, name: str, grows: str) -> DataFrame:
+    merge.compact(run.lake, name, "_key", grows)
+    return merge.resolved(run.lake, name, "_key", grows).drop("_key")
+
+
 def window_counts(run: Run) -> DataFrame:
     name = "streams.clickstream_window_counts"
     clicks = parsed_log_stream(run, "clickstream_logs").where(F.col("event_time").isNotNull())
@@ -126,8 +133,8 @@ def window_counts(run: Run) -> DataFrame:
               .agg(F.count("*").alias("events"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "event_name", "events"))
-    run_to_end(counts, run.lake, name, _merge_grows(run, name, ["window_start", "event_name"], "events"))
-    return run.lake.table(name).drop("_key").where(F.col("events") > 0)
+    run_to_end(counts, run.lake, name, _log_grows(run, name, ["window_start", "event_name"], "events"))
+    return _resolve_grows(run, name, "events").where(F.col("events") > 0)
 
 
 def clickstream_window_counts(spark, feed_dir: str) -> DataFrame:
@@ -144,8 +151,8 @@ def gateway_failure_rate(run: Run) -> DataFrame:
              .agg(F.count_if(outcome).alias("outcomes"),
                   F.count_if(F.col("event_name") == "PAYMENT_FAILED").alias("failures"))
              .select(F.col("window.start").alias("window_start"), "gateway", "outcomes", "failures"))
-    run_to_end(rates, run.lake, name, _merge_grows(run, name, ["window_start", "gateway"], "outcomes"))
-    out = run.lake.table(name).drop("_key").where(F.col("outcomes") > 0)
+    run_to_end(rates, run.lake, name, _log_grows(run, name, ["window_start", "gateway"], "outcomes"))
+    out = _resolve_grows(run, name, "outcomes").where(F.col("outcomes") > 0)
     return out.withColumn("failure_rate", (F.col("failures") / F.col("outcomes")).cast("double"))
 
 
