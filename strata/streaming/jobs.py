@@ -125,9 +125,13 @@ def _resolve_grows(run: Run, name: str, grows: str) -> DataFrame:
     return merge.resolved(run.lake, name, "_key", grows).drop("_key")
 
 
-def window_counts(run: Run) -> DataFrame:
-    name = "streams.clickstream_window_counts"
-    clicks = parsed_log_stream(run, "clickstream_logs").where(F.col("event_time").isNotNull())
+def window_counts(run: Run, clicks: DataFrame | None = None,
+                  name: str = "streams.clickstream_window_counts") -> DataFrame:
+    """Events per five-minute window and event name from a stream of
+    parsed clickstream lines (by default the landed clickstream feed)."""
+    if clicks is None:
+        clicks = parsed_log_stream(run, "clickstream_logs")
+    clicks = clicks.where(F.col("event_time").isNotNull())
     counts = (clicks.withWatermark("event_time", WATERMARK)
               .groupBy(F.window("event_time", "5 minutes"), "event_name")
               .agg(F.count("*").alias("events"))

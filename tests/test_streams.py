@@ -247,3 +247,27 @@ def test_dedup_across_and_within_micro_batches(spark, tmp_path, small_dir):
     out = jobs.dedup_stream(run, stream, "streams.dedup_test")
     got = sorted((r.source, r.event_key, r.lsn, r.source_file_name) for r in out.collect())
     assert got == [("orders", 1, 10, "f0"), ("orders", 1, 12, "f4"), ("orders", 2, 11, "f2"), ("payments", 1, 10, "f6")]
+
+
+def test_window_counts_over_batches_with_late_lines(spark, tmp_path, small_dir):
+    run = Run.start(spark, small_dir, "windows-batches")
+    t0 = dt.datetime(2026, 3, 1)
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    schema = "event_time timestamp, event_name string"
+    batches = [
+        [(at(0), "PAGE_VIEW"), (at(1), "PAGE_VIEW"), (at(6), "ADD_TO_CART")],
+        [(at(2), "PAGE_VIEW"), (at(24 * 60), "PAGE_VIEW")],          # a late line for the first window
+        [(at(4), ""), (at(2 * 24 * 60), "ORDER_PLACED")],          # late again, two days on
+    ]
+    folder = tmp_path / "clicks"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"part{i}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(str(folder)))
+    got = sorted((r.window_start, r.event_name, r.events)
+                 for r in jobs.window_counts(run, stream, "streams.windows_test").collect())
+    assert got == [(at(0), "", 1), (at(0), "PAGE_VIEW", 3), (at(5), "ADD_TO_CART", 1),
+                   (at(24 * 60), "PAGE_VIEW", 1), (at(2 * 24 * 60), "ORDER_PLACED", 1)]
