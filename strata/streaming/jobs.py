@@ -57,18 +57,17 @@ def checked_orders(run: Run, bronze: DataFrame) -> DataFrame:
         F.col("cdc_lsn").alias("last_lsn"), "is_deleted")
 
 
-def orders_upsert(run: Run, max_files: int | None = None) -> DataFrame:
+def orders_upsert(run: Run, max_files: int | None = None, events: DataFrame | None = None,
+                  name: str = "current.orders") -> DataFrame:
     """Stream order events into ``current.orders``.
 
     Each micro-batch logs its newest change per order; the run ends by
     folding the log into the table, and readers resolve both, so a batch
     costs its own size rather than the table's.
     """
-    name = "current.orders"
-    stream = feeds.with_lineage(
-        feeds.stream_feed(run.spark, run.feeds, retail.FEED_OF_SOURCE["orders"], max_files),
-        "orders", run.clock)
-    valid = checked_orders(run, stream)
+    if events is None:
+        events = feeds.stream_feed(run.spark, run.feeds, retail.FEED_OF_SOURCE["orders"], max_files)
+    valid = checked_orders(run, feeds.with_lineage(events, "orders", run.clock))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge.append_changes(run.lake, name, batch, "order_id", "last_lsn", batch_id)

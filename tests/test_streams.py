@@ -271,3 +271,35 @@ def test_window_counts_over_batches_with_late_lines(spark, tmp_path, small_dir):
                  for r in jobs.window_counts(run, stream, "streams.windows_test").collect())
     assert got == [(at(0), "", 1), (at(0), "PAGE_VIEW", 3), (at(5), "ADD_TO_CART", 1),
                    (at(24 * 60), "PAGE_VIEW", 1), (at(2 * 24 * 60), "ORDER_PLACED", 1)]
+
+
+def test_orders_upsert_over_batches_with_deletes_and_stale_changes(spark, tmp_path, small_dir):
+    run = Run.start(spark, small_dir, "upsert-batches")
+    feed = spark.read.parquet(f"{small_dir}/order_events.parquet")
+
+    def event(order_id, lsn, op, status, total):
+        after = None if op == "d" else {"order_id": order_id, "customer_id": 7, "order_status": status,
+                                        "order_date": 1772323200000000, "total_amount": total,
+                                        "city": "c", "state": "s", "updated_at": 1772323200000000}
+        before = {"order_id": order_id} if op == "d" else None
+        return {"source_file_name": f"raw/orders/f{order_id}_{lsn}.json", "landed_at": dt.datetime(2026, 3, 1),
+                "payload": {"before": before, "after": after, "source": {"lsn": lsn, "ts_ms": 1},
+                            "transaction": None, "op": op, "ts_ms": 2, "ts_us": 2000}}
+
+    batches = [
+        [event(1, 10, "c", "PLACED", 5.0), event(2, 10, "c", "PLACED", 6.0), event(3, 10, "c", "PLACED", 7.0)],
+        [event(1, 12, "u", "SHIPPED", 5.0), event(2, 11, "d", None, None), event(1, 12, "u", "SHIPPED", 5.0)],
+        [event(1, 11, "u", "CONFIRMED", 5.0), event(2, 13, "c", "PLACED", 8.0), event(3, 11, "u", "PAID", -1.0)],
+    ]
+    schema = feed.select("source_file_name", "payload", "landed_at").schema
+    folder = tmp_path / "orders"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"part{i}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(str(folder)))
+    got = sorted((r.order_id, r.order_status, float(r.total_amount), r.last_lsn)
+                 for r in jobs.orders_upsert(run, events=stream, name="current.orders_test").collect())
+    # Order 1: the stale CONFIRMED (lsn 11) never overwrites SHIPPED (lsn 12).
+    # Order 2: deleted, then re-inserted with a higher lsn. Order 3: the
+    # negative-total update fails the order rules, so the insert stays.
+    assert got == [(1, "SHIPPED", 5.0, 12), (2, "PLACED", 8.0, 13), (3, "PLACED", 7.0, 10)]
