@@ -28,9 +28,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes handed to Python at once, however long the texts of a table are.
+BATCH_BYTES = 16 << 20
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The landed table ``name`` of ``folder``."""
-    return session.prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+    session.prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def unused(df: DataFrame, *names: str) -> list[str]:

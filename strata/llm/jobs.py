@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import common, exact_dedup, mixing
+from strata.llm import bpe, common, exact_dedup, mixing, simhash
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +26,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = mixing.with_copies(documents, weights=(1, 2, 3), keep=["doc_id"])
     return planned.select("doc_id", "size", "source_size", "target",
                           (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its SimHash over four-word shingles and the smallest
+    id it is linked with by steps of at most four differing bits."""
+    return simhash.near_duplicates(common.table(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the text they give."""
+    documents = common.table(spark, folder, "documents").select("doc_id", "text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = bpe.encode(documents, path, lexicon=bpe.build_lexicon(documents, path))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.decode(coded, path).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
