@@ -1,13 +1,14 @@
-"""Connected components of entities linked through shared tokens.
-
-The graph is bipartite: entities (customers) and tokens (an email, a
-phone). Labels start as the entity's own id and shrink by alternating
-min-propagation: each token takes the least label of its entities, each
-entity the least label of its tokens. Both steps are aggregations with
-map-side combine, so a token shared by a huge number of entities is
-reduced in every task before the shuffle. At convergence every entity
-carries the least id of its component. Lineage is cut with ``checkpoint``
-every few rounds so the plan does not grow with the number of rounds.
+"""Connected components by randomised contraction.
+
+Every round each node moves to the neighbour (or itself) that has the least
+hash under that round's seed, edges follow, and edges within a node vanish.
+The expected number of nodes shrinks by a constant factor whatever the shape
+of the graph, long chains included, so the rounds grow with the logarithm of
+its size and their total work with the number of links. The loop ends when no
+edge is left; there is no cap on rounds.
+
+Each round is written to the shared folder, which keeps plans short and
+survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -15,27 +16,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata import session
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    path = session.new_run_root(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def components(links: DataFrame, entity: str = "entity", token: str = "token",
-               max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of the links ``(a, b)``; the
+    component is its least node. Links with a null end are ignored."""
+    one_way = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    both = one_way.unionByName(one_way.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    edges = _stored(both.distinct())
+    moves: list[DataFrame] = []
+    while not edges.isEmpty():
+        seed = F.lit(len(moves))
+        least = F.min(F.struct(F.xxhash64("v", seed).alias("h"), F.col("v").alias("to"))).alias("best")
+        chosen = edges.groupBy("u").agg(least)
+        own = F.struct(F.xxhash64("u", seed).alias("h"), F.col("u").alias("to"))
+        step = _stored(chosen.select("u", F.least("best", own)["to"].alias("to")))
+        moves.append(step)
+        ends = step.select(F.col("u").alias("v"), F.col("to").alias("v_to"))
+        edges = _stored(edges.join(step, "u").join(ends, "v").where("to <> v_to")
+                        .select(F.col("to").alias("u"), F.col("v_to").alias("v")).distinct())
+    if not moves:
+        return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    found = moves.pop()
+    while moves:
+        later = found.select(F.col("u").alias("to"), F.col("to").alias("end"))
+        found = _stored(moves.pop().join(later, "to", "left").select("u", F.coalesce("end", "to").alias("to")))
+    names = found.groupBy("to").agg(F.min("u").alias("component"))
+    return found.join(names, "to").select(F.col("u").alias("node"), "component")
+
+
+def components(links: DataFrame, entity: str = "entity", token: str = "token") -> DataFrame:
     """``(entity, component)`` for every entity in ``links``; component is
-    the least entity id reachable through shared tokens."""
-    edges = links.select(F.col(entity).alias("e"), F.col(token).alias("t")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("e").distinct().withColumn("label", F.col("e"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        token_label = (edges.join(labels, "e").groupBy("t").agg(F.min("label").alias("tl")))
-        proposed = (edges.join(token_label, "t").groupBy("e").agg(F.min("tl").alias("nl")))
-        updated = (labels.join(proposed, "e", "left")
-                   .select("e", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-                           (F.col("nl") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        moved = updated.where(F.col("_moved")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("e", "label")
-        if moved == 0:
-            break
-    return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+    the least entity id reachable through shared tokens.
+
+    Each entity is linked with the least entity of each of its tokens, so a
+    token that very many entities share adds one link per entity.
+    """
+    pairs = links.select(F.col(entity).alias("e"), F.col(token).alias("t"))
+    least = pairs.groupBy("t").agg(F.min("e").alias("first"))
+    found = link_components(pairs.join(least, "t"), "e", "first")
+    return found.select(F.col("node").alias(entity), "component")
