@@ -6,6 +6,11 @@ id sketch is at most ``SKETCH_BITS / 8`` bytes however many ids it holds.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +37,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 BATCH_BYTES = 16 << 20
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Pin the settings that the jobs of this package assume."""
+    session.prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return spark
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The landed table ``name`` of ``folder``."""
-    session.prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+
+
+def local_file(spark: SparkSession, label: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a file and send it to every executor, where
+    ``SparkFiles.get`` finds it under the returned name."""
+    path = os.path.join(tempfile.mkdtemp(prefix=f"{label}-"), f"{label}-{uuid.uuid4().hex}.bin")
+    write(path)
+    spark.sparkContext.addFile(path)
+    return os.path.basename(path)
 
 
 def unused(df: DataFrame, *names: str) -> list[str]:

@@ -4,10 +4,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, common, exact_dedup, mixing, simhash
+from strata.llm import bpe, common, exact_dedup, license_scan, mixing, quality, repeats, simhash, url_filter
+
+
+#: Hosts and paths with the verdict for their pages.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Phrases whose places are reported.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the third of all documents whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
+    """A model of ``labels.quality``, learned without the held-out documents."""
+    return quality.train(docs, labels.where(~held_out(F.col("doc_id"))), F.col("quality"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +57,44 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the text they give."""
     documents = common.table(spark, folder, "documents").select("doc_id", "text")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_path()
     coded = bpe.encode(documents, path, lexicon=bpe.build_lexicon(documents, path))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.decode(coded, path).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = common.table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document and the label it predicts."""
+    documents = common.table(spark, folder, "documents")
+    model = quality_model(documents, common.table(spark, folder, "labels"))
+    return quality.score(documents, model, keep=["doc_id"]).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents carry licence phrases, and all licences found in them."""
+    found = license_scan.scan_licenses(common.table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("places", lambda p: p["phrase"].isin(*BASE_PHRASES))
+    labels = F.create_map(*[F.lit(x) for pair in license_scan.NOTICES.items() for x in pair])
+
+    def joined(names: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+
+    named = F.transform("places", lambda p: labels[p["phrase"]])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"), joined(F.transform(base, lambda p: labels[p["phrase"]])).alias("base_labels"),
+        joined(F.concat(named, "tagged")).alias("labels"), "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every span of a document that an earlier one also holds, and which one that is."""
+    return repeats.repeated_spans(common.table(spark, folder, "documents"))
