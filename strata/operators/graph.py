@@ -57,9 +57,11 @@ def components(links: DataFrame, entity: str = "entity", token: str = "token") -
     the least entity id reachable through shared tokens.
 
     Each entity is linked with the least entity of each of its tokens, so a
-    token that very many entities share adds one link per entity.
+    token that very many entities share adds one link per entity. A null token
+    links nothing.
     """
     pairs = links.select(F.col(entity).alias("e"), F.col(token).alias("t"))
     least = pairs.groupBy("t").agg(F.min("e").alias("first"))
-    found = link_components(pairs.join(least, "t"), "e", "first")
+    linked = pairs.join(least, "t", "left").select("e", F.coalesce("first", "e").alias("first"))
+    found = link_components(linked, "e", "first")
     return found.select(F.col("node").alias(entity), "component")

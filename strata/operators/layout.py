@@ -1,8 +1,8 @@
 """File layout: multi-column clustering (Z-order) and compaction.
 
-Z-order scales each clustering column to a 16-bit bucket between its
-minimum and maximum and interleaves the bits, so rows close on either
-column land in the same files. ``repartitionByRange`` on that value
+Z-order puts each clustering column into buckets of about equally many rows
+and interleaves the bits of their numbers, so rows close on either column
+land in the same files. ``repartitionByRange`` on that value
 samples it to cut balanced ranges (a hot key spreads over several files
 instead of one), and sorting within each range keeps Parquet row-group
 min/max tight for both columns.
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-BITS = 16
+BITS = 9
 ZVALUE = "_zvalue"
 
 
@@ -29,32 +30,34 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def zvalue(df: DataFrame, cols: list[str]) -> Column:
-    """Interleaved bucket bits of ``cols`` (min/max read in one small pass)."""
-    nums = [_numeric(df, c).cast("double") for c in cols]
-    bounds = df.agg(*[f(n) for n in nums for f in (F.min, F.max)]).first()
-    top = (1 << BITS) - 1
-    buckets = []
-    for i, n in enumerate(nums):
-        low, high = bounds[2 * i], bounds[2 * i + 1]
-        if low is None or high is None or high <= low:
-            buckets.append(F.lit(0).cast("bigint"))
-            continue
-        scaled = F.floor((n - F.lit(low)) / F.lit(high - low) * F.lit(top))
-        buckets.append(F.coalesce(scaled.cast("bigint"), F.lit(0).cast("bigint")))
+def with_zvalue(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Add the interleaved bucket bits of ``cols``.
+
+    Buckets hold about as many rows each: their edges are approximate
+    quantiles, found in one pass, so an extreme value takes up one bucket
+    instead of squeezing all others into another.
+    """
+    names = [f"{ZVALUE}_{i}" for i in range(len(cols))]
+    shaped = df.withColumns({n: _numeric(df, c).cast("double") for n, c in zip(names, cols)})
+    steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    cuts = shaped.approxQuantile(names, steps, 0.5 / (1 << BITS))
     z = F.lit(0).cast("bigint")
-    width = len(buckets)
-    for bit in range(BITS):
-        for j, b in enumerate(buckets):
-            piece = F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * width + (width - 1 - j))
-            z = z.bitwiseOR(piece)
-    return z
+    for j, (name, edges) in enumerate(zip(names, cuts)):
+        splits = [-math.inf, *sorted(set(edges)), math.inf]
+        bucket = f"{name}_bucket"
+        if len(splits) < 3:
+            continue
+        shaped = Bucketizer(splits=splits, inputCol=name, outputCol=bucket, handleInvalid="keep").transform(shaped)
+        held = F.coalesce(F.col(bucket), F.lit(0)).cast("bigint")
+        for bit in range(BITS + 1):  # one more for the bucket of missing values
+            place = bit * len(cols) + len(cols) - 1 - j
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(held, bit).bitwiseAND(F.lit(1)), place))
+    return shaped.withColumn(ZVALUE, z).select(*df.columns, ZVALUE)
 
 
 def zorder(df: DataFrame, cols: list[str], files: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by the Z-value of ``cols``."""
-    z = zvalue(df, cols)
-    shaped = df.withColumn(ZVALUE, z)
+    shaped = with_zvalue(df, cols)
     shaped = shaped.repartitionByRange(files, ZVALUE) if files else shaped.repartitionByRange(ZVALUE)
     return shaped.sortWithinPartitions(ZVALUE, *cols).drop(ZVALUE)
 

@@ -7,10 +7,10 @@ a third of all orders is therefore spread over as many tasks as it has
 buckets, and the result is still exact.
 
 ``as_of_join`` attaches to each event the latest snapshot at or before its
-time. Snapshot intervals ``[start, next_start)`` are exploded to the day
-buckets they cover and equi-joined on ``(key, day)``, so each event meets
-only the one or two intervals overlapping its day, and a hot key is split
-by day instead of landing on one reducer.
+time. For each day on which a key has events, the snapshot that holds when
+the day begins and those of the day itself are equi-joined on ``(key, day)``:
+each event meets few snapshots, a hot key is split by day, and a wrong date
+far in the future adds one day, not all days up to it.
 
 ``count_inversions`` counts pairs ordered one way by sequence and the
 other way by arrival, per key, without forming pairs: only keys with an
@@ -53,20 +53,20 @@ def as_of_join(events: DataFrame, snapshots: DataFrame, key: str, ts: str,
     ``snapshots`` holds one row per ``(key, snap_ts)``. Events without such
     a snapshot keep NULL snapshot columns.
     """
-    horizon = events.agg(F.max(F.to_date(F.col(ts)))).first()[0]
     ev = events.withColumn("_day", F.to_date(F.col(ts)))
-    if horizon is None:
-        return ev.drop("_day").select("*", F.lit(None).cast("timestamp").alias(snap_ts),
-                                      *[F.lit(None).alias(v) for v in values])
-    order = Window.partitionBy(key).orderBy(snap_ts)
-    intervals = snapshots.select(
-        key, F.col(snap_ts).alias("_start"), *values,
-        F.lead(F.col(snap_ts)).over(order).alias("_end"))
-    first_day = F.to_date(F.col("_start"))
-    # An open last interval covers every day up to the latest event.
-    last_day = F.least(F.coalesce(F.to_date(F.col("_end")), F.lit(horizon)), F.lit(horizon))
-    exploded = (intervals.where(first_day <= F.lit(horizon))
-                .select("*", F.explode(F.sequence(first_day, last_day)).alias("_day")))
+    days = ev.select(key, "_day").where(F.col(key).isNotNull() & F.col("_day").isNotNull()).distinct()
+    held = F.struct(F.col(snap_ts).alias("_start"), *values)
+    snaps = snapshots.select(key, F.col(snap_ts).cast("timestamp").alias("_at"), held.alias("_held"))
+    marks = snaps.unionByName(days.select(key, F.col("_day").cast("timestamp").alias("_at"), "_day"),
+                              allowMissingColumns=True)
+    # what holds when a day begins: the last snapshot before it
+    before = Window.partitionBy(key).orderBy("_at", F.col("_day").asc_nulls_last())
+    carried = (marks.withColumn("_held", F.last("_held", ignorenulls=True).over(
+                   before.rowsBetween(Window.unboundedPreceding, -1)))
+               .where(F.col("_day").isNotNull() & F.col("_held").isNotNull()).select(key, "_day", "_held"))
+    within = snaps.withColumn("_day", F.to_date("_at")).join(days, [key, "_day"], "left_semi")
+    known = carried.unionByName(within.select(key, "_day", "_held")).select(key, "_day", "_held.*")
+    exploded = known.withColumn("_end", F.lead("_start").over(Window.partitionBy(key, "_day").orderBy("_start")))
     cond = [ev[key] == exploded[key], ev["_day"] == exploded["_day"],
             ev[ts] >= exploded["_start"], exploded["_end"].isNull() | (ev[ts] < exploded["_end"])]
     joined = ev.join(exploded, cond, "left")

@@ -20,9 +20,10 @@ def _clock(clock: dt.datetime) -> Column:
     return F.lit(clock).cast("timestamp")
 
 
-def cdc_row(op: Column, payload: str = "payload") -> Column:
-    """The changed row: ``after``, or for deletes ``before`` (often just the key)."""
-    return F.when(op == "d", F.col(f"{payload}.before")).otherwise(F.col(f"{payload}.after"))
+def cdc_field(op: Column, field: str, payload: str = "payload") -> Column:
+    """A field of the changed row: of ``after``, or for deletes of ``before``
+    (often just the key). Chosen per field, so a scan reads no others."""
+    return F.when(op == "d", F.col(f"{payload}.before.{field}")).otherwise(F.col(f"{payload}.after.{field}"))
 
 
 def cdc_flatten(bronze: DataFrame, spec: CdcSpec, clock: dt.datetime,
@@ -32,7 +33,6 @@ def cdc_flatten(bronze: DataFrame, spec: CdcSpec, clock: dt.datetime,
     ``keep`` names bronze columns to carry along (e.g. ``landed_at``).
     """
     op = F.col("payload.op")
-    row = cdc_row(op)
     envelope = {
         "op": op,
         "deleted": F.coalesce(op == "d", F.lit(False)),
@@ -45,13 +45,13 @@ def cdc_flatten(bronze: DataFrame, spec: CdcSpec, clock: dt.datetime,
         if kind in envelope:
             expr = envelope[kind]
         elif kind in ("long", "raw"):
-            expr = row[field].cast("bigint")
+            expr = cdc_field(op, field).cast("bigint")
         elif kind == "text":
-            expr = row[field].cast("string")
+            expr = cdc_field(op, field).cast("string")
         elif kind == "money":
-            expr = casts.money(row[field])
+            expr = casts.money(cdc_field(op, field))
         elif kind == "ts":
-            expr = casts.micros_ts(row[field])
+            expr = casts.micros_ts(cdc_field(op, field))
         else:
             raise ValueError(f"unknown column kind {kind!r}")
         cols.append(expr.alias(out))

@@ -18,6 +18,7 @@ from strata.operators import latest as L
 from strata.operators import graph, sequences, shape
 from strata.plans.build import build_tables
 from strata.plans.context import Run
+from strata.plans.silver import valid_rows
 
 KEY_OF = {name: spec.key for name, spec in retail.CDC_SPECS.items()}
 
@@ -25,7 +26,7 @@ KEY_OF = {name: spec.key for name, spec in retail.CDC_SPECS.items()}
 def live(run: Run, table: str, columns: list[str] | None = None) -> DataFrame:
     """Live rows of a silver change log, reading only ``columns`` (and what
     choosing the live row needs)."""
-    return L.live_from_silver(run.table(f"silver.{table}"), KEY_OF[table], columns)
+    return L.live_from_silver(valid_rows(run, table), KEY_OF[table], columns)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -36,13 +37,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def orphans(run: Run) -> DataFrame:
     """Live children whose parent key exists in no silver row (or product)."""
-    build_tables(run, ["silver.orders", "silver.order_items", "silver.payments", "silver.customers",
-                       "gold.dim_product"])
+    build_tables(run, ["gold.dim_product"])
     orders = live(run, "orders", ["customer_id"])
     items = live(run, "order_items", ["order_id", "product_id"])
     payments = live(run, "payments", ["order_id"])
-    customer_keys = run.table("silver.customers").select(F.col("customer_id").alias("parent_key")).distinct()
-    order_keys = run.table("silver.orders").select(F.col("order_id").alias("parent_key")).distinct()
+    customer_keys = valid_rows(run, "customers").select(F.col("customer_id").alias("parent_key")).distinct()
+    order_keys = valid_rows(run, "orders").select(F.col("order_id").alias("parent_key")).distinct()
     product_keys = run.table("gold.dim_product").select(
         F.col("product_id").cast("bigint").alias("parent_key")).distinct()
 
@@ -75,7 +75,7 @@ def cdc_events(run: Run) -> DataFrame:
         op = F.col("payload.op")
         frames.append(bronze.select(
             F.lit(source).alias("source"),
-            shape.cdc_row(op)[KEY_OF[source]].cast("bigint").alias("event_key"),
+            shape.cdc_field(op, KEY_OF[source]).cast("bigint").alias("event_key"),
             F.col("payload.source.lsn").alias("lsn"),
             op.alias("op"),
             "source_file_name", "landed_at",
@@ -138,8 +138,7 @@ def _norm_status(c: str) -> Column:
 
 
 def gateway_mismatch(run: Run) -> DataFrame:
-    build_tables(run, ["silver.payment_gateway_logs", "silver.payments"])
-    lines = run.table("silver.payment_gateway_logs").where(F.col("payment_id").isNotNull())
+    lines = valid_rows(run, "payment_gateway_logs").where(F.col("payment_id").isNotNull())
     outcome = (lines.groupBy("payment_id")
                .agg(F.max(F.col("event_name") == "PAYMENT_SUCCESS").alias("ok"),
                     F.max(F.col("event_name") == "PAYMENT_FAILED").alias("failed"))
@@ -158,7 +157,6 @@ def payment_gateway_mismatch(spark, feed_dir: str) -> DataFrame:
 
 
 def payment_balance(run: Run) -> DataFrame:
-    build_tables(run, ["silver.orders", "silver.payments"])
     paid = (live(run, "payments", ["order_id", "payment_status", "amount"]).where(_norm_status("payment_status") == "SUCCESS")
             .groupBy("order_id").agg(F.sum("amount").alias("paid")))
     orders = live(run, "orders", ["order_status", "total_amount"]).select("order_id", "order_status", "total_amount")
@@ -217,7 +215,6 @@ def shipment_latest_status(spark, feed_dir: str) -> DataFrame:
 
 
 def returns_per_product(run: Run) -> DataFrame:
-    build_tables(run, ["silver.order_items"])
     ranks = {"REQUESTED": 1, "APPROVED": 2, "REFUNDED": 3, "REJECTED": 3}
     feed = run.bronze("return_requests").withColumn("_rank", _stage_rank("return_status", ranks))
     top = L.latest(feed, "return_id", ["landed_at", "_rank"]).where(F.col("product_id").isNotNull())
@@ -258,12 +255,11 @@ def customer_order_gaps(spark, feed_dir: str) -> DataFrame:
 
 
 def stock_at_order(run: Run) -> DataFrame:
-    build_tables(run, ["silver.order_items", "silver.inventory_snapshot"])
     items = (live(run, "order_items", ["product_id", "created_at"])
              .where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
              .select("order_item_id", "product_id", "created_at"))
     from strata.plans.gold import with_landing
-    inv = with_landing(run, run.table("silver.inventory_snapshot"), "inventory_snapshot")
+    inv = with_landing(run, valid_rows(run, "inventory_snapshot"), "inventory_snapshot")
     per_file = (inv.where(F.col("product_id").isNotNull())
                 .groupBy(F.col("product_id").cast("bigint").alias("product_id"), "source_file_name", "landed_at")
                 .agg(F.sum("stock_quantity").cast("bigint").alias("stock")))
@@ -282,6 +278,9 @@ def inventory_at_order_time(spark, feed_dir: str) -> DataFrame:
 def pair_counts(run: Run, min_orders: int = 3) -> DataFrame:
     baskets = (live(run, "order_items", ["order_id", "product_id"]).where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
                .select("order_id", "product_id").distinct())
+    # a product in fewer orders cannot be part of a pair that is in enough
+    often = baskets.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    baskets = baskets.join(often, "product_id", "left_semi")
     a, b = baskets.alias("a"), baskets.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
     return (pairs.groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
@@ -324,7 +323,7 @@ def late_log_lines(spark, feed_dir: str) -> DataFrame:
 
 
 def funnel(run: Run) -> DataFrame:
-    clicks = run.table("silver.clickstream_logs").where(
+    clicks = valid_rows(run, "clickstream_logs").where(
         F.col("session_id").isNotNull() & (F.col("session_id") != "") & F.col("event_time").isNotNull())
 
     def saw(name: str) -> Column:
@@ -344,7 +343,7 @@ def clickstream_funnel(spark, feed_dir: str) -> DataFrame:
 
 
 def daily_visitors(run: Run, rsd: float = 0.005) -> DataFrame:
-    clicks = run.table("silver.clickstream_logs").where(
+    clicks = valid_rows(run, "clickstream_logs").where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     return clicks.groupBy(F.to_date("event_time").alias("event_day")).agg(
         F.approx_count_distinct("user_id", rsd).alias("visitors"))
@@ -361,7 +360,7 @@ def heavy_products(run: Run, share: float = 0.01) -> DataFrame:
     product), which meets any approximate bound; the total is a window over
     the view count, read first as one number.
     """
-    views = run.table("silver.clickstream_logs").where(
+    views = valid_rows(run, "clickstream_logs").where(
         (F.col("event_name") == "PAGE_VIEW") & F.col("product_id").isNotNull())
     per_product = views.groupBy("product_id").agg(F.count("*").alias("views"))
     total = views.count()
@@ -375,7 +374,7 @@ def heavy_products_approx(spark, feed_dir: str) -> DataFrame:
 def identity_clusters(run: Run) -> DataFrame:
     """Customers linked by a shared email (trimmed, lower-cased) or phone
     (digits only), transitively; clusters of two or more."""
-    customers = run.table("silver.customers").where(F.col("customer_id").isNotNull())
+    customers = valid_rows(run, "customers").where(F.col("customer_id").isNotNull())
     email = F.lower(F.trim(F.col("email")))
     phone = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
     links = customers.select("customer_id", F.concat(F.lit("e:"), email).alias("token")) \
@@ -437,7 +436,7 @@ def _expected_step() -> Column:
 def order_status_transitions(spark, feed_dir: str) -> DataFrame:
     """Order status changes per day, flagging steps outside the lifecycle."""
     run = Run.start(spark, feed_dir, "status-transitions")
-    return status_transitions(run.table("silver.orders"))
+    return status_transitions(valid_rows(run, "orders"))
 
 
 def catalog_coverage(products: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -450,10 +449,11 @@ def catalog_coverage(products: DataFrame, vendors: DataFrame) -> DataFrame:
                   .groupBy("vendor_key")
                   .agg(F.count("*").alias("products"),
                        F.count_if(F.col("is_active")).alias("active_products")))
-    known = vendors.select(norm.alias("vendor_key"), "vendor_name").dropDuplicates(["vendor_key"])
+    known = (vendors.groupBy(norm.alias("vendor_key")).agg(F.min("vendor_name").alias("vendor_name"))
+             .withColumn("_known", F.lit(True)))
     joined = per_vendor.join(known, "vendor_key", "left")
     return joined.select(F.col("vendor_key").alias("vendor_id"), "vendor_name",
-                         F.col("vendor_name").isNotNull().alias("known_vendor"),
+                         F.coalesce("_known", F.lit(False)).alias("known_vendor"),
                          "products", "active_products",
                          (F.col("active_products") / F.col("products")).alias("active_share"))
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from strata import session
 from strata.plans.context import QUARANTINE_TABLE, Run
-from strata.sources.lake import TableMissing
 
 SECOND_LEVEL_GOLD = ("daily_sales_summary", "payment_failure_summary",
                      "product_performance_summary", "customer_360_summary")
@@ -43,25 +43,29 @@ def with_inputs(names: list[str]) -> set[str]:
     return out
 
 
-def build_tables(run: Run, names: list[str], workers: int = 8) -> dict[str, str]:
+def build_tables(run: Run, names: list[str], workers: int = 8, rebuild: bool = False) -> dict[str, str]:
     """Build every listed silver and gold table that is missing, and the
     tables their jobs read, level by level.
 
-    Returns the error text of each table whose job failed; the others are
-    built.
+    ``rebuild`` builds existing tables anew too, each once in a run. A failing
+    job stops neither the others nor the run: the result holds its error text
+    (also in ``run.errors``), and its table counts as missing from then on.
     """
+    from strata.plans import registry
     run.lake.ensure_partitioned(QUARANTINE_TABLE)
     run.rule_sets()
     wanted = sorted({n for n in with_inputs(names) if level(n) >= 0}, key=level)
-    errors: dict[str, str] = {}
     for lvl in sorted({level(n) for n in wanted}):
-        batch = [n for n in wanted if level(n) == lvl and not run.lake.exists(n)]
+        batch = [n for n in wanted if level(n) == lvl and n not in run.errors
+                 and (n not in run.times if rebuild else not run.lake.exists(n))]
 
         def one(name: str) -> None:
+            begun = session.run_clock()
             try:
-                run.table(name)
-            except TableMissing as exc:
-                errors[name] = f"{type(exc).__name__}: {exc}"
+                registry.builder(name)(run)
+            except Exception as exc:  # whatever stops one job is for the audit to report
+                run.errors[name] = f"{type(exc).__name__}: {exc}"
+            run.times[name] = (begun, session.run_clock())
 
         if len(batch) <= 1 or workers <= 1:
             for name in batch:
@@ -69,4 +73,4 @@ def build_tables(run: Run, names: list[str], workers: int = 8) -> dict[str, str]
         else:
             with ThreadPoolExecutor(max_workers=workers) as pool:
                 list(pool.map(one, batch))
-    return errors
+    return {name: run.errors[name] for name in wanted if name in run.errors}

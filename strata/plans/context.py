@@ -16,9 +16,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata import session
 from strata.operators import quality
 from strata.sources import feeds
-from strata.sources.lake import Lake
+from strata.sources.lake import Lake, TableMissing
 
 RULES_TABLE = "governance.data_quality_rules"
 QUARANTINE_TABLE = "governance.quarantine_records"
@@ -30,13 +31,26 @@ class Run:
     feeds: str
     lake: Lake
     builders: dict[str, Callable[["Run"], DataFrame]] = field(default_factory=dict)
+    #: When the job of each table began and ended in this run.
+    times: dict[str, tuple[dt.datetime, dt.datetime]] = field(default_factory=dict)
+    #: Error text of each table whose job failed in this run.
+    errors: dict[str, str] = field(default_factory=dict)
     _rules: dict[str, list] = field(default_factory=dict)
     _lock: threading.Lock = field(default_factory=threading.Lock)
 
     @classmethod
     def start(cls, spark: SparkSession, feed_dir: str, label: str = "run") -> "Run":
+        """A run on a fresh lake, or on the one a ``Run`` given as ``feed_dir`` holds."""
+        if isinstance(feed_dir, Run):
+            return feed_dir
         return cls(spark, feed_dir, Lake.fresh(spark, label))
 
+    @classmethod
+    def on(cls, spark: SparkSession, feed_dir: str, lake_root: str) -> "Run":
+        """A run on the existing lake at ``lake_root``. Any job takes it in place
+        of its feed folder and then reads the tables that are there."""
+        return cls(spark, feed_dir, Lake(session.prepare(spark), lake_root))
+
     @property
     def clock(self) -> dt.datetime:
         return self.lake.clock
@@ -72,7 +86,13 @@ class Run:
         return self.lake.partitioned(QUARANTINE_TABLE, quality.QUARANTINE_SCHEMA)
 
     def table(self, name: str) -> DataFrame:
-        """A silver or gold table, built by its job first if this run lacks it."""
+        """A silver or gold table, built by its job first if the lake lacks it.
+
+        A table whose job failed in this run counts as missing, so that jobs
+        that need it fail too instead of reading an older version.
+        """
+        if name in self.errors:
+            raise TableMissing(self.errors[name])
         if not self.lake.exists(name):
             build = self.builders.get(name)
             if build is None:

@@ -1,5 +1,6 @@
-"""The daily run: gate, discover, load bronze, build silver and gold, then
-audit, reconcile and check SLAs, strictly in that order.
+"""The daily run: gate, discover, load the sources that the registry enables
+into bronze, rebuild silver and gold, then audit, reconcile and check SLAs,
+strictly in that order.
 
 Only one run may be active per lakehouse root: a run claims a lock file
 created atomically (``createNewFile`` fails if it exists) and removes it
@@ -20,8 +21,7 @@ from strata.plans import governance
 from strata.plans.build import build_tables
 from strata.plans.context import Run
 from strata.sources import discovery
-from strata import session
-from strata.sources.lake import Lake, filesystem
+from strata.sources.lake import filesystem
 from strata.streaming import bronze_load
 
 
@@ -62,6 +62,14 @@ def _raise_first(errors: dict[str, str]) -> None:
         raise RuntimeError(f"{name}: {text}")
 
 
+def _rebuild(run: Run, tables: list[str]) -> None:
+    """Build all ``tables`` from today's bronze; a retry runs only what failed."""
+    for name in [*run.errors]:
+        del run.errors[name]
+        run.times.pop(name, None)
+    _raise_first(build_tables(run, tables, rebuild=True))
+
+
 def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
     """Run every layer in order; returns the audit rows this run recorded."""
     lock = _claim(run)
@@ -69,14 +77,13 @@ def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
         steps: list[Callable[[], object]] = [
             lambda: discovery.raw_inventory(run).count(),
             lambda: discovery.registry(run),
-            lambda: bronze_load.load_all_feeds(run),
+            lambda: bronze_load.load_enabled_feeds(run),
         ]
         tables = [f"silver.{t}" for t in retail.SILVER_TABLES] + [f"gold.{t}" for t in retail.GOLD_TABLES]
-        steps.append(lambda: _raise_first(build_tables(run, tables)))
+        steps.append(lambda: _rebuild(run, tables))
         for step in steps:
             _with_retries(step, retries, delay_s)
-        started = run.clock
-        audit = governance.audit_jobs(run, started=started)
+        audit = governance.audit_jobs(run)
         written = run.lake.append(audit, governance.AUDIT_TABLE, governance.AUDIT_SCHEMA)
         _with_retries(lambda: run.lake.append(governance.reconcile(run), governance.VALIDATION_TABLE,
                                               governance.VALIDATION_SCHEMA), retries, delay_s)
@@ -95,5 +102,5 @@ def daily_full_run(spark, feed_dir: str, lake_root: str | None = None) -> DataFr
     if lake_root is None:
         run = Run.start(spark, feed_dir, "daily")
     else:
-        run = Run(spark, feed_dir, Lake(session.prepare(spark), lake_root))
+        run = Run.on(spark, feed_dir, lake_root)
     return daily(run, retries=2, delay_s=5.0)

@@ -184,7 +184,7 @@ def product_performance_summary(run: Run) -> DataFrame:
                       F.sum("discount_amount").alias("discount")))
     per_product = (per_order.groupBy("product_id")
                    .agg(F.count("order_id").alias("orders"),
-                        F.sum("units").alias("units"),
+                        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
                         F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(30,2)").alias("gross"),
                         F.coalesce(F.sum("discount"), F.lit(0)).cast("decimal(30,2)").alias("discount")))
     names = run.table("gold.dim_product").select(
@@ -218,7 +218,7 @@ def inventory_alert_summary(run: Run) -> DataFrame:
               .otherwise("OK"))
     out = top.select("product_id", "warehouse_location", "inventory_id", "stock_quantity",
                      "reorder_level", status.alias("stock_status"),
-                     F.greatest(level - stock, F.lit(0)).alias("shortfall"))
+                     F.when(level.isNotNull(), F.greatest(level - stock, F.lit(0))).alias("shortfall"))
     return run.lake.overwrite(out, "gold.inventory_alert_summary")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
@@ -75,62 +76,39 @@ def _ts(value: dt.datetime) -> Column:
 
 # -- table counts -------------------------------------------------------------
 
-def resolve(run: Run, name: str) -> DataFrame:
-    """A table by ``layer.table``; bronze may come straight from its feed."""
+def stored_table(run: Run, name: str) -> DataFrame:
+    """A table as it is, by ``layer.table``, without running its job; bronze may
+    come straight from its feed."""
     layer, table = name.split(".", 1)
     if layer == "bronze":
         return run.bronze(table)
+    if name not in run.errors and not run.lake.exists(name):
+        raise TableMissing(f"table or view not found: {name}")
     return run.table(name)
 
 
-def recorded_count(run: Run, name: str) -> int | None:
-    """The row count a table's current version recorded when written
-    (valid rows for tables partitioned by verdict)."""
-    if name.startswith("bronze.") or not run.lake.exists(name):
-        return None
-    stats = run.lake.stats(name)
-    if not stats:
-        return None
-    return stats.get("valid", stats.get("rows"))
-
-
 def table_counts(run: Run, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """``(table_name, record_count)`` for every readable table, plus the
     error text of each table that could not be read.
 
-    Committed versions carry the count recorded while they were written;
-    other tables (bronze straight from its feed) are counted in one union.
+    Rows are counted where they are stored; without columns to read, that
+    takes only the files' footers.
     """
-    frames, known, errors = [], [], {}
+    frames, errors = [], {}
     for name in names:
-        recorded = recorded_count(run, name)
-        if recorded is not None:
-            known.append((name, recorded))
-            continue
         try:
-            df = resolve(run, name)
-        except (TableMissing, KeyError) as exc:
-            errors[name] = f"{type(exc).__name__}: {exc}"
+            df = stored_table(run, name)
+        except (TableMissing, KeyError, AnalysisException) as exc:
+            errors[name] = run.errors.get(name, f"{type(exc).__name__}: {exc}")
             continue
         frames.append(df.agg(F.count("*").alias("record_count"))
                       .select(F.lit(name).alias("table_name"), "record_count"))
-    spark = run.spark
-    base = spark.createDataFrame(known, "table_name string, record_count bigint")
+    base = run.spark.createDataFrame([], "table_name string, record_count bigint")
     return reduce(lambda a, b: a.unionByName(b), frames, base), errors
 
 
 def quarantine_counts(run: Run) -> DataFrame:
     """Rejected rows per table in the ``bronze_to_silver`` stage."""
-    recorded, unknown = [], False
-    for table in retail.RULED_TABLES:
-        stats = run.lake.slice_stats(QUARANTINE, {"table_name": table, "pipeline_stage": quality.STAGE})
-        if stats is None:
-            unknown = True
-            break
-        if stats["rows"]:
-            recorded.append((table, stats["rows"]))
-    if not unknown:
-        return run.spark.createDataFrame(recorded, "table_name string, failed bigint")
     return (run.quarantine().where(F.col("pipeline_stage") == quality.STAGE)
             .groupBy("table_name").agg(F.count("*").alias("failed")))
 
@@ -155,15 +133,16 @@ def layer_table_counts(spark, feed_dir: str) -> DataFrame:
 # -- job audit ----------------------------------------------------------------
 
 def _jobs_frame(run: Run, jobs) -> DataFrame:
-    rows = [(j.pipeline_name, j.layer, j.source_table, j.target_table, j.quarantine_table) for j in jobs]
+    rows = [(j.pipeline_name, j.layer, j.source_table, j.target_table, j.quarantine_table,
+             *run.times.get(j.target_table, (run.clock, run.clock))) for j in jobs]
     return run.spark.createDataFrame(
-        rows, "pipeline_name string, pipeline_layer string, source_table string, "
-              "target_table string, quarantine_table string")
+        rows, "pipeline_name string, pipeline_layer string, source_table string, target_table string, "
+              "quarantine_table string, start_time timestamp, end_time timestamp")
 
 
-def audit_jobs(run: Run, jobs=retail.AUDITED_JOBS, started: dt.datetime | None = None) -> DataFrame:
-    """Audit rows for ``jobs``: rows read, written and failed, or the failure."""
-    started = started or run.clock
+def audit_jobs(run: Run, jobs=retail.AUDITED_JOBS) -> DataFrame:
+    """Audit rows for ``jobs``: rows read, written and failed, or the failure,
+    and when each job began and ended in this run."""
     names = sorted({j.source_table for j in jobs} | {j.target_table for j in jobs})
     counts, errors = table_counts(run, names)
     cfg = _jobs_frame(run, jobs)
@@ -188,8 +167,7 @@ def audit_jobs(run: Run, jobs=retail.AUDITED_JOBS, started: dt.datetime | None =
     return joined.select(
         F.expr("uuid()").alias("audit_id"),
         "pipeline_name", "pipeline_layer", "source_table", "target_table",
-        _ts(started).alias("start_time"),
-        F.current_timestamp().alias("end_time"),
+        "start_time", "end_time",
         F.when(ok, "SUCCESS").otherwise("FAILED").alias("status"),
         F.when(ok, F.col("records_read")).cast("bigint").alias("records_read"),
         F.when(ok, F.col("records_written")).cast("bigint").alias("records_written"),
@@ -202,9 +180,8 @@ def audit_jobs(run: Run, jobs=retail.AUDITED_JOBS, started: dt.datetime | None =
 def job_audit_run(spark, feed_dir: str) -> DataFrame:
     """Run every silver and gold job once, then audit them into the audit log."""
     run = Run.start(spark, feed_dir, "job-audit")
-    started = session.run_clock()
     build_all(run, [j.target_table for j in retail.AUDITED_JOBS])
-    rows = audit_jobs(run, started=started)
+    rows = audit_jobs(run)
     written = run.lake.append(rows, AUDIT_TABLE, AUDIT_SCHEMA)
     return written.select("pipeline_name", "pipeline_layer", "status", "records_read",
                           "records_written", "records_failed", "error_message", "audit_id",

@@ -53,20 +53,35 @@ def tagged_rows(run: Run, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return quality.tag(typed, table_rules(run, table, typed), key, deleted)
 
 
+def valid_rows(run: Run, table: str) -> DataFrame:
+    """The valid silver rows of ``table``: read if the lake holds the table, else
+    computed from bronze on the fly, so a report reads only the columns it needs
+    and writes nothing."""
+    name = f"silver.{table}"
+    if name in run.errors or run.lake.exists(name):
+        return run.table(name)
+    return tagged_rows(run, table).where(F.col(quality.VALID)).drop(quality.VALID)
+
+
 def build_silver(run: Run, table: str) -> DataFrame:
-    """Write ``silver.<table>`` and replace its quarantine slice; return the valid rows."""
+    """Write ``silver.<table>`` and replace its quarantine slice; return the valid rows.
+
+    The slice is replaced before the table commits, so a job that fails in
+    between leaves no table behind and a retry writes both again.
+    """
     name = f"silver.{table}"
-    tagged = tagged_rows(run, table)
-    run.lake.overwrite(tagged, name, partition_by=[quality.VALID],
-                       stats={"valid": F.count_if(F.col(quality.VALID)),
-                              "invalid": F.count_if(~F.col(quality.VALID))})
-    written = run.lake.table(name)
-    if table not in retail.LOG_SPECS:
+
+    def keep_rejected(written: DataFrame) -> None:
         rejected = written.where(~quality.written_valid()).drop(quality.VALID)
         run.lake.replace_slice(quality.quarantine_rows(rejected, table, run.clock),
                                QUARANTINE_TABLE,
                                {"table_name": table, "pipeline_stage": quality.STAGE},
                                quality.QUARANTINE_SCHEMA)
+
+    run.lake.overwrite(tagged_rows(run, table), name, partition_by=[quality.VALID],
+                       stats={"valid": F.count_if(F.col(quality.VALID)),
+                              "invalid": F.count_if(~F.col(quality.VALID))},
+                       before_commit=None if table in retail.LOG_SPECS else keep_rejected)
     return run.table(name)
 
 

@@ -53,5 +53,5 @@ SELECT product_id, warehouse_location, inventory_id, stock_quantity, reorder_lev
        CASE WHEN stock_quantity = 0 THEN 'OUT_OF_STOCK'
             WHEN reorder_level IS NOT NULL AND stock_quantity <= reorder_level THEN 'LOW_STOCK'
             ELSE 'OK' END AS stock_status,
-       greatest(reorder_level - stock_quantity, 0) AS shortfall
+       CASE WHEN reorder_level IS NOT NULL THEN greatest(reorder_level - stock_quantity, 0) END AS shortfall
 FROM inv_last

@@ -110,7 +110,7 @@ pc_dim AS (
     ) WHERE rn = 1
 ),
 agg AS (
-    SELECT product_id, count(DISTINCT order_id)::BIGINT AS orders, sum(quantity)::BIGINT AS units,
+    SELECT product_id, count(DISTINCT order_id)::BIGINT AS orders, coalesce(sum(quantity), 0)::BIGINT AS units,
            coalesce(sum(quantity * unit_price), 0)::DECIMAL(30,2) AS gross,
            coalesce(sum(discount_amount), 0)::DECIMAL(30,2) AS discount
     FROM i_live WHERE product_id IS NOT NULL GROUP BY product_id

@@ -76,11 +76,23 @@ def discover(files: DataFrame, cdc_names=retail.CDC_SOURCES, excluded=EXCLUDED)
 
 
 def registry(run: Run) -> DataFrame:
-    """Discover sources and overwrite the registry table."""
+    """Discover sources and overwrite the registry table; a source that was
+    disabled in it stays disabled."""
     found = discover(landed_files(run)).withColumn("created_at", F.lit(run.clock).cast("timestamp"))
+    if run.lake.exists(REGISTRY_TABLE):
+        before = run.lake.table(REGISTRY_TABLE).select("source_name", F.col("enabled").alias("_was"))
+        found = (found.join(before, "source_name", "left")
+                 .withColumn("enabled", F.coalesce("_was", "enabled")).drop("_was"))
     return run.lake.overwrite(found, REGISTRY_TABLE)
 
 
+def set_enabled(run: Run, source: str, enabled: bool) -> DataFrame:
+    """Enable or disable one source in the registry."""
+    rows = run.lake.table(REGISTRY_TABLE)
+    switched = F.when(F.col("source_name") == source, F.lit(enabled)).otherwise(F.col("enabled"))
+    return run.lake.overwrite(rows.withColumn("enabled", switched), REGISTRY_TABLE)
+
+
 def raw_source_registry(spark, feed_dir: str) -> DataFrame:
     run = Run.start(spark, feed_dir, "source-registry")
     return registry(run).select("source_name", "source_type", "file_format", "bronze_table",

@@ -3,18 +3,18 @@
 A table name is ``layer.table``. Three write shapes cover every job:
 
 * ``overwrite`` writes a complete new version folder ``v=<n>`` next to the
-  old ones. Spark's job commit writes ``_SUCCESS`` last, and readers pick
-  the highest committed version, so the swap is atomic for readers and a
-  table can be rebuilt from its own current version.
+  old ones. Its statistics file comes last and commits it; readers pick the
+  highest committed version, so the swap is atomic for readers and a table
+  can be rebuilt from its own current version.
 * ``append`` adds files to one folder; the table is created with a fixed
   schema on first use.
 * ``replace_slice`` overwrites one static partition folder of a
   partitioned table, e.g. one ``(table_name, pipeline_stage)`` slice of the
   quarantine. Writing an empty slice clears stale rows.
 
-Old versions are left in place for readers still using them. A version
-also records statistics gathered while it was written (``observe``), at
-least its row count, so counting a committed version needs no scan.
+Old versions are left in place for readers still using them. The statistics
+of a version are gathered while it is written (``observe``); they hold at
+least its row count.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import datetime as dt
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -97,17 +98,19 @@ class Lake:
         found = []
         for child in _children(self.spark, loc):
             match = _VERSION.match(child)
-            if match and _exists(self.spark, f"{loc}/{child}/_SUCCESS"):
+            if match and _exists(self.spark, f"{loc}/{child}/_STATS"):
                 found.append(int(match.group(1)))
         return sorted(found)
 
     def overwrite(self, df: DataFrame, name: str, *,
                   partition_by: list[str] | None = None,
-                  stats: dict[str, Column] | None = None) -> DataFrame:
+                  stats: dict[str, Column] | None = None,
+                  before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back.
 
         ``stats`` are extra aggregates computed while writing (no second
-        pass); the row count is always recorded.
+        pass); the row count is always recorded. ``before_commit`` gets the
+        written rows; if it fails, the version stays invisible.
         """
         versions = _children(self.spark, self.location(name))
         taken = [int(m.group(1)) for m in map(_VERSION.match, versions) if m]
@@ -120,6 +123,8 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         values = {k: (int(v) if v is not None else None) for k, v in observation.get.items()}
+        if before_commit is not None:
+            before_commit(self.spark.read.parquet(target))
         _write_text(self.spark, f"{target}/_STATS", json.dumps(values))
         return self.table(name)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import retail
 from strata.plans.context import Run
-from strata.sources import feeds, raw
+from strata.sources import discovery, feeds, raw
 from strata.sources.lake import Lake
 
 
@@ -89,9 +89,13 @@ def bronze_log_ingest(spark, feed_dir: str) -> DataFrame:
     return _ingest(spark, feed_dir, retail.LOG_SOURCES, "bronze-logs")
 
 
-def load_all_feeds(run: Run) -> None:
+def load_enabled_feeds(run: Run) -> None:
+    """Load the new files of every source that the registry enables. Those of a
+    disabled source wait until it is enabled again."""
+    enabled = {row.source_name for row in run.lake.table(discovery.REGISTRY_TABLE).where("enabled").collect()}
     for source in retail.BRONZE_SOURCES:
-        load_feed(run, source)
+        if source in enabled:
+            load_feed(run, source)
 
 
 def raw_stream(spark, lake: Lake, folder: str, source: str, file_format: str) -> DataFrame | None:

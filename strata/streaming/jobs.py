@@ -196,11 +196,14 @@ def cdc_message_stream(run: Run, source: str, max_files: int | None = None) -> D
     op = F.col("payload.op")
     key = retail.CDC_SPECS[source].key
     return stream.select(F.lit(source).alias("source"),
-                         shape.cdc_row(op)[key].cast("bigint").alias("event_key"),
+                         shape.cdc_field(op, key).cast("bigint").alias("event_key"),
                          F.col("payload.source.lsn").alias("lsn"), op.alias("op"),
                          "source_file_name", "landed_at")
 
 
+FIRST_DELIVERY = ("source", "event_key", "lsn", "op", "source_file_name", "landed_at")
+
+
 def first_copies(batch: DataFrame) -> DataFrame:
     """Per event, the copy with the earliest landing (then smallest file name)."""
     keys = ["source", "event_key", "lsn"]
@@ -249,14 +252,16 @@ def dedup_stream(run: Run, stream: DataFrame, name: str = "streams.cdc_first_del
                     .select(*keys))
             fresh = firsts.join(seen, keys, "left_anti")
         (fresh.withColumn("landed_week", casts.week_start("landed_at")).withColumn("batch", F.lit(batch_id))
-         .repartition("landed_week")
+         .hint("rebalance", "landed_week")
          .write.mode("overwrite").partitionBy("landed_week", "batch")
          .option("partitionOverwriteMode", "dynamic").parquet(out))
         firsts.unpersist()
 
     run_to_end(stream, run.lake, out_name, sink, mode="append")
-    return run.spark.read.parquet(out).select(
-        "source", "event_key", "lsn", "op", "source_file_name", "landed_at")
+    fs, root = filesystem(run.spark, out)
+    if not fs.exists(root):  # no event has arrived yet
+        return run.spark.createDataFrame([], stream.schema).select(*FIRST_DELIVERY)
+    return run.spark.read.parquet(out).select(*FIRST_DELIVERY)
 
 
 def cdc_stream_dedup(spark, feed_dir: str) -> DataFrame:

@@ -172,3 +172,23 @@ def test_merge_on_read_equals_copy_on_write(spark, lake):
     merge.compact(lake, "current.log_t", "k", "last_lsn")
     after = sorted(tuple(r) for r in merge.current_rows(lake.table("current.log_t")).collect())
     assert got == after == [(1, 4, "x4"), (2, 2, "y2"), (3, 1, "z")]
+
+
+def test_as_of_join_makes_no_rows_for_days_without_events(spark):
+    snaps = spark.createDataFrame([(k, ts(1440 * d), d) for k in range(20) for d in range(0, 40, 10)], "k int, snap timestamp, stock int")
+    far = ts(1440 * 365 * 90)  # a wrong date
+    events = spark.createDataFrame([(k, ts(1440 * 25)) for k in range(20)] + [(3, far), (None, far)], "k int, at timestamp")
+    joined = sequences.as_of_join(events, snaps, "k", "at", "snap", ["stock"])
+    assert sorted(r.stock for r in joined.where("k IS NOT NULL").collect()) == [20] * 20 + [30]
+    assert "explode" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_an_extreme_value_leaves_the_clustering_of_both_columns_tight(spark, scratch):
+    rows = [(i * 7919 % 10_000, i * 104_729 % 9973, i) for i in range(20_000)] + [(10 ** 9, -10 ** 9, -1), (None, None, -2)]
+    df = spark.createDataFrame(rows, "a long, b long, v long")
+    out = layout.zorder(df, ["a", "b"], files=16)
+    assert out.columns == df.columns and out.count() == len(rows)
+    parts = out.groupBy(F.spark_partition_id()).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in "ab" for f in (F.min, F.max)]).collect()
+    for column in "ab":
+        hit = [p for p in parts if p[f"min_{column}"] <= 5000 <= p[f"max_{column}"]]
+        assert len(hit) <= 8, (column, len(hit))
