@@ -62,7 +62,7 @@ def profile(rows: DataFrame, table: str, precision: int = 14) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), F.count("*").alias("row_count"),
             F.count_if(c.isNull()).alias("null_count"), blank.cast("long").alias("blank_count"),
             (F.max(F.length(c)) if text else F.lit(None)).cast("int").alias("max_length"),
-            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), F.lit(precision))), F.lit(0))
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), F.lit(precision))), F.lit(0))
             .alias("distinct_count")))
     return rows.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
 
