@@ -34,7 +34,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 #: Bytes handed to Python at once, however long the texts of a table are.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
