@@ -59,7 +59,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     documents = common.table(spark, folder, "documents").select("doc_id", "text")
     path = tokenizer_path()
     coded = bpe.encode(documents, path, lexicon=bpe.build_lexicon(documents, path))
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    ids = F.trim(F.to_json("token_ids"), F.lit("[]"))
     return bpe.decode(coded, path).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

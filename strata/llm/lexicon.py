@@ -67,7 +67,7 @@ class Lexicon:
     """Reads a file of :func:`write` in place."""
 
     def __init__(self, path: str):
-        data = np.memmap(path, np.int32, "r")
+        data = np.asarray(np.memmap(path, np.int32, "r"))
         self.start = int(data[0])
         edges = 7 + np.cumsum([0, *data[1:7]])
         self.keys, self.targets, self.before, self.final, self.ends, self.ids = (

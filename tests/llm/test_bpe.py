@@ -43,7 +43,7 @@ def test_random_characters_encode_as_the_tokenizer_does(reference):
     for pool in pools:
         for _ in range(150):
             text = "".join(rnd.choices(pool, k=60))
-            assert list(np.frombuffer(encoder.encode(text), np.int32)) == reference.encode(text, add_special_tokens=False).ids, repr(text)
+            assert list(np.frombuffer(next(encoder.encode([text])), np.int32)) == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_texts_encode_as_the_tokenizer_does_and_come_back(spark, reference):
@@ -57,4 +57,7 @@ def test_texts_encode_as_the_tokenizer_does_and_come_back(spark, reference):
             text = TEXTS[row.doc_id] or ""
             assert row.token_ids == reference.encode(text, add_special_tokens=False).ids
             assert row.decoded == text == reference.decode(row.token_ids, skip_special_tokens=False)
+    odd = spark.createDataFrame([([64, None, -5, 10**9, 65],), (None,), ([],), ([447],)], "token_ids array<int>")
+    broken = reference.decode([447], skip_special_tokens=False)
+    assert [r.decoded for r in bpe.decode(odd, PATH).collect()] == [reference.decode([64, 65]), "", "", broken]
     assert bpe.decode(bpe.encode(frame.limit(0), PATH), PATH).collect() == []
