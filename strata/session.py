@@ -35,12 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` wins; without it the warehouse folder is used
     and also registered as the checkpoint folder, so ``checkpoint()`` works.
+    On a cluster that folder must not be local to each machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         root = configured
     else:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strata"
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError(f"{root} is local to each machine; set spark.checkpoint.dir to a folder that all of them share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")

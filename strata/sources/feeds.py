@@ -12,9 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata import retail
 
+SOURCE_OF_FEED = {feed: source for source, feed in retail.FEED_OF_SOURCE.items()}
 LINEAGE = ("source_file_name", "source_system", "ingestion_timestamp", "load_date")
 
 
@@ -27,9 +29,17 @@ def read_feed(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(feed_path(base, table))
 
 
-def stream_feed(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The same table read incrementally as a file stream."""
-    schema = read_feed(spark, base, table).schema
+def stream_feed(spark: SparkSession, base: str, table: str, max_files: int | None = None,
+                schema: StructType | None = None) -> DataFrame:
+    """The same table read incrementally as a file stream.
+
+    Change messages are read with their explicit envelope, whatever the first
+    files hold; other feeds with ``schema`` or else that of the landed table.
+    """
+    source = SOURCE_OF_FEED.get(table)
+    if source in retail.CDC_ROW_TYPES:
+        schema = StructType.fromDDL(f"source_file_name string, {retail.cdc_envelope(source)}, landed_at timestamp")
+    schema = schema or read_feed(spark, base, table).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -36,20 +36,28 @@ def header_schema(spark: SparkSession, folder: str) -> StructType:
 def csv_stream(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """CSV files with a header, every column as text.
 
-    Columns are taken by position, so a header padded with spaces still
-    maps; quoted fields follow RFC 4180 (a quote inside is doubled); files
-    in sub-folders are read too. A ragged line keeps its raw text in ``_rescued_data`` (Spark's
+    Header names may be padded with spaces; quoted fields follow RFC 4180 (a
+    quote inside is doubled, line breaks are kept); files in sub-folders are
+    read too. A ragged line keeps its raw text in ``_rescued_data`` (Spark's
     corrupt record column under PERMISSIVE mode); other lines leave it NULL.
+    Columns are taken by position, so a file whose header has the same names in
+    another order stops the load instead of filling the wrong columns.
     """
     schema = schema or header_schema(spark, folder)
+    names = [name for name in schema.fieldNames() if name != RESCUED]
+    line = F.array(*[F.trim(F.coalesce(F.col(f"`{name}`"), F.lit(""))) for name in names])
+    header = F.array(*[F.lit(name) for name in names])
+    moved = F.array_sort(line) == F.array_sort(header)
+    complaint = F.concat(F.lit("columns in another order in "), F.col("_metadata.file_path"))
     stream = (spark.readStream.schema(schema)
-              .option("header", True)
+              .option("multiLine", True)
               .option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", RESCUED)
               .option("escape", '"')
               .option("recursiveFileLookup", True)
               .csv(folder))
-    return _with_file(stream)
+    return _with_file(stream.where(F.when(line == header, False).when(moved, F.raise_error(complaint).cast("boolean"))
+                                   .otherwise(True)))
 
 
 def infer_json_schema(spark: SparkSession, folder: str) -> StructType:

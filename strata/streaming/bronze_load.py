@@ -9,8 +9,11 @@ checkpoint, and the sink's commit log keeps half-written batches invisible.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata import retail
 from strata.plans.context import Run
@@ -35,13 +38,26 @@ def append_stream(rows: DataFrame, lake: Lake, source: str, system=None) -> None
     query.awaitTermination()
 
 
+def stored_schema(spark, lake: Lake, source: str, infer: Callable[[], StructType]) -> StructType:
+    """The schema of a JSON feed, inferred on its first load and kept beside the
+    checkpoints, so every later load reads with the same one."""
+    path = f"{lake.root}/_schemas/{source}"
+    schema = raw.load_schema(spark, path)
+    if schema is None:
+        schema = infer()
+        raw.store_schema(spark, schema, path)
+    return schema
+
+
 def load_feed(run: Run, source: str, max_files: int | None = None) -> None:
     """Load one source from its landed feed table, read as a stream."""
     if source in retail.LOG_SOURCES:
         stream = feeds.stream_feed(run.spark, run.feeds, retail.LOG_FEED, max_files)
         stream = stream.where(F.col("source_system") == source).drop("source_system")
     else:
-        stream = feeds.stream_feed(run.spark, run.feeds, retail.FEED_OF_SOURCE[source], max_files)
+        feed = retail.FEED_OF_SOURCE[source]
+        schema = stored_schema(run.spark, run.lake, source, lambda: run.feed(feed).schema) if source in retail.JSON_SOURCES else None
+        stream = feeds.stream_feed(run.spark, run.feeds, feed, max_files, schema)
     append_stream(stream, run.lake, source)
 
 
@@ -111,13 +127,8 @@ def raw_stream(spark, lake: Lake, folder: str, source: str, file_format: str) ->
         return raw.text_stream(spark, folder)
     if file_format == "json":
         if source in retail.CDC_ROW_TYPES:
-            from pyspark.sql.types import StructType
             return raw.json_stream(spark, folder, StructType.fromDDL(retail.cdc_envelope(source)))
-        stored = f"{lake.root}/_schemas/{source}"
-        schema = raw.load_schema(spark, stored)
-        if schema is None:
-            schema = raw.infer_json_schema(spark, folder)
-            raw.store_schema(spark, schema, stored)
+        schema = stored_schema(spark, lake, source, lambda: raw.infer_json_schema(spark, folder))
         return raw.json_stream(spark, folder, schema)
     return None
 

@@ -36,6 +36,20 @@ def test_csv_stream_keeps_ragged_lines_and_loads_each_file_once(spark, lake, tmp
     assert rows["V1"].source_system == "vendor_master" and rows["V1"].source_file_name.endswith("v1.csv")
 
 
+def test_csv_keeps_quoted_line_breaks_and_refuses_moved_columns(spark, lake, tmp_path):
+    folder = tmp_path / "raw" / "vendor_master"
+    # Made-up vendor rows for the test.
+    write(str(folder / "v1.csv"), 'vendor_id,vendor_name\nV1,"Acme\n""and"" sons"\nV2,Bolt\n')
+    schema = raw.header_schema(spark, str(folder))
+    bronze_load.append_stream(raw.csv_stream(spark, str(folder), schema), lake, "vendor_master")
+    rows = {r.vendor_id: r.vendor_name for r in lake.table("bronze.vendor_master").collect()}
+    assert rows == {"V1": 'Acme\n"and" sons', "V2": "Bolt"}
+    write(str(folder / "v2.csv"), "vendor_name, vendor_id\nCask,V3\n")
+    with pytest.raises(Exception, match="another order"):
+        bronze_load.append_stream(raw.csv_stream(spark, str(folder), schema), lake, "vendor_master")
+    assert lake.table("bronze.vendor_master").count() == 2
+
+
 def test_json_arrays_and_text_lines(spark, lake, tmp_path):
     jfolder = tmp_path / "raw" / "return_requests"
     write(str(jfolder / "r1.json"), json.dumps([{"return_id": "R1", "order_id": 1}, {"return_id": "R2", "order_id": 2}]))
