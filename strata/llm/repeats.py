@@ -2,8 +2,9 @@
 
 A unit begins at every line and every sentence and extends over as many
 sentences as it takes to hold ``min_words`` words; so a passage that repeats
-inside a longer line is found too, and short phrases that everyone uses are
-left alone. Units are normalised (A-Z in lower case, white space runs as one
+inside a longer line is found too, and short lines and phrases that everyone
+uses are left alone. Sentences longer than that are cut at words chosen by their
+own hash, and between equal words, so text without punctuation has units too. Units are normalised (A-Z in lower case, white space runs as one
 space) and their digests grouped over all documents. The occurrence with the
 smallest document id and offset stays, every other one is to be removed; its
 offsets in the original text are kept.
@@ -18,6 +19,7 @@ go together. An empty table gives an empty result.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,18 +31,32 @@ from pyspark.sql import functions as F
 
 from strata.llm import common
 
-MIN_WORDS = 8
+MIN_WORDS = 25
+_WORD = re.compile(common.WORD)
 #: The end of a sentence or line with the white space behind it.
 _BREAK = re.compile(r"[.!?]+[\x20\x09-\x0D]+|[\x20\x09-\x0D]*\n[\x20\x09-\x0D]*")
 
 
-def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of every unit of ``text``, in characters."""
-    cuts = [0]
-    for found in _BREAK.finditer(text):
-        cuts.append(found.end())
+def _cuts(text: str, min_words: int) -> list[int]:
+    """Where sentences, lines and the parts of overlong sentences begin, and the end."""
+    cuts = [0, *(found.end() for found in _BREAK.finditer(text))]
     if cuts[-1] < len(text):
         cuts.append(len(text))
+    fine = []
+    for begin, end in zip(cuts, cuts[1:]):
+        fine.append(begin)
+        if end - begin > 8 * min_words:
+            last = None
+            for word in _WORD.finditer(text, begin, end):
+                if last and (last == word[0] or zlib.crc32(last.encode()) % 8 == 0):
+                    fine.append(word.start())
+                last = word[0]
+    return [*fine, cuts[-1]]
+
+
+def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
+    """``(start, end, digest)`` of every unit of ``text``, in characters."""
+    cuts = _cuts(text, min_words)
     pieces = [text[a:b].encode().lower().split() for a, b in zip(cuts, cuts[1:])]
     lines = [b" ".join(p) for p in pieces]
     upto = np.cumsum([0, *map(len, pieces)])

@@ -15,6 +15,15 @@ def test_units_begin_at_sentences_and_lines_and_hold_enough_words():
     assert repeats.units("", 4) == repeats.units(" \n ", 4) == repeats.units("a b", 4) == []
 
 
+def test_text_without_punctuation_has_units_too():
+    rnd = random.Random(2)
+    passage = " ".join(f"w{rnd.randrange(5000)}" for _ in range(120))
+    texts = ["start here " + passage + " end", "other words " + passage]
+    a, b = ({digest for _, _, digest in repeats.units(text)} for text in texts)
+    assert a & b
+    assert len(repeats.units("and " * 200)) > 150
+
+
 def test_a_passage_inside_other_text_stays_once(spark):
     rnd = random.Random(8)
     passage = "".join(sentence(rnd, 9) for _ in range(7))
@@ -23,10 +32,11 @@ def test_a_passage_inside_other_text_stays_once(spark):
     frame = spark.createDataFrame([(i, t, 0) for i, t in texts.items()] + [(None, "lonely " * 9, 0), (3, "a b " * 90_000, 0)],
                                   "doc_id long, text string, start int")
     spans = repeats.repeated_spans(frame).collect()
-    assert sorted((r.doc_id, r.first_id) for r in spans) == [(4, 2), (9, 2)]
+    assert sorted((r.doc_id, r.first_id) for r in spans if r.doc_id != 3) == [(4, 2), (9, 2)]
+    spans = [r for r in spans if r.doc_id != 3]  # repeats itself
     for r in spans:
         gone = texts[r.doc_id][r.start:r.end]
-        assert gone in passage and len(gone.split()) >= 54
+        assert gone in passage and len(gone.split()) >= 45
     cleaned = repeats.without_repeats(frame)
     assert cleaned.columns == frame.columns
     left = {r.doc_id: r.text for r in cleaned.collect()}
@@ -38,7 +48,7 @@ def test_a_passage_inside_other_text_stays_once(spark):
 
 def test_repeats_within_one_document_are_removed_too(spark):
     rnd = random.Random(9)
-    line = sentence(rnd, 12).strip() + "\n"
-    frame = spark.createDataFrame([(1, line + "Other words stand here in this one line alone.\n" + line)], "doc_id int, text string")
+    line = sentence(rnd, 30).strip() + "\n"
+    frame = spark.createDataFrame([(1, line + sentence(rnd, 30).strip() + "\n" + line)], "doc_id int, text string")
     rows = repeats.repeated_spans(frame).collect()
     assert [(r.doc_id, r.first_id) for r in rows] == [(1, 1)] and rows[0].start > len(line)
