@@ -46,7 +46,8 @@ pc_valid AS (SELECT * FROM pc_tagged WHERE valid),
 pc_files AS (SELECT source_file_name, max(landed_at) AS file_landed FROM product_catalog GROUP BY source_file_name),
 pc_dim AS (
     SELECT * FROM (
-        SELECT v.*, row_number() OVER (PARTITION BY product_id ORDER BY f.file_landed DESC, v.source_file_name DESC) AS rn
+        SELECT v.*, row_number() OVER (PARTITION BY product_id ORDER BY f.file_landed DESC, v.source_file_name DESC,
+            v.product_name DESC NULLS LAST, v.category DESC NULLS LAST, v.brand DESC NULLS LAST, v.vendor_id DESC NULLS LAST, v.mrp DESC NULLS LAST, v.selling_price DESC NULLS LAST, v.is_active DESC NULLS LAST) AS rn
         FROM pc_valid v JOIN pc_files f USING (source_file_name) WHERE product_id IS NOT NULL
     ) WHERE rn = 1
 )

@@ -113,3 +113,13 @@ def test_stock_alerts_and_daily_sales_from_hand_written_rows(spark, feeds):
     assert alerts == {1: ("OUT_OF_STOCK", None), 2: ("LOW_STOCK", 2), 3: ("OK", 0), 4: ("OK", None), 5: ("LOW_STOCK", 4)}
     sales = gold.gold_daily_sales(spark, run).collect()
     assert len(sales) == 1 and Decimal("30.00") in tuple(sales[0]) and 2 in tuple(sales[0])
+
+
+def test_the_greatest_row_of_the_latest_file_describes_a_product(spark, feeds):
+    def product(name, brand, price, file, day):
+        return {"product_id": "7", "product_name": name, "brand": brand, "selling_price": price, "landed_at": at(day), "source_file_name": file}
+
+    folder = feeds(product_catalog=[product("z", "z", "9", "a", 0), product("x", None, "5", "b", 1), product("x", "b", "1", "b", 1),
+                                    product("x", "b", "2", "b", 1), product("w", "z", "9", "b", 1), product("x", "b", "2", "a2", 1)])
+    row = gold.gold_dim_product(spark, folder).collect()
+    assert [(r.product_name, r.brand, r.selling_price, r.last_seen_file) for r in row] == [("x", "b", Decimal("2.00"), "b")]
