@@ -229,10 +229,24 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
+def frequent_words(counts: DataFrame, size: int) -> DataFrame:
+    """The words of the highest frequency levels that together hold at most
+    ``size`` words. Levels are eighths of a power of two, so few rows tell where
+    to stop, and no task has to sort the words."""
+    level = F.floor(F.log2("n") * 8)
+    room, least = size, None
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        room -= row.words
+        if room < 0:
+            break
+        least = row.level
+    return counts.where(level >= F.lit(least)).select("word")
+
+
 def build_lexicon(docs: DataFrame, vocab_path: str, text_col: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of ``docs`` and send the file to
-    all executors; returns its name there. At most ``size`` words are collected."""
-    top = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(size).select("word")
+    """Compile the most frequent words of ``docs`` and send the file to all
+    executors; returns its name there. At most ``size`` words are collected."""
+    top = frequent_words(common.stored(word_counts(docs, text_col).where("word IS NOT NULL"), "word-counts"), size)
     vocab = vocabulary(vocab_path)
     pieces = {piece for row in top.toLocalIterator() for piece in vocab.words(" " + row.word)}
     words = [piece.encode() for piece in pieces]

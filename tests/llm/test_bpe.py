@@ -46,6 +46,13 @@ def test_random_characters_encode_as_the_tokenizer_does(reference):
             assert list(np.frombuffer(next(encoder.encode([text])), np.int32)) == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_frequent_words_are_whole_levels_within_the_size(spark):
+    counts = spark.createDataFrame([("a", 100), ("b", 99), ("c", 40), ("d", 3), ("e", 3), ("f", 1)], "word string, n long")
+    for size, words in ((0, ""), (1, ""), (2, "ab"), (4, "abc"), (5, "abcde"), (9, "abcdef")):
+        assert sorted(r.word for r in bpe.frequent_words(counts, size).collect()) == list(words)
+    assert bpe.frequent_words(counts.limit(0), 5).collect() == []
+
+
 def test_texts_encode_as_the_tokenizer_does_and_come_back(spark, reference):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, decoded string")
