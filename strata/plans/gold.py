@@ -16,6 +16,7 @@ from strata.functions import casts
 from strata.operators import latest as L
 from strata.operators import layout
 from strata.plans.context import Run
+from strata.plans.silver import valid_rows
 from strata.retail import FACT_CLUSTERING
 
 TRACKED_CUSTOMER = ["first_name", "last_name", "email", "phone", "city", "state", "country"]
@@ -224,7 +225,7 @@ def inventory_alert_summary(run: Run) -> DataFrame:
 
 def order_item_totals(run: Run) -> DataFrame:
     """The business check on valid order items: rows, distinct items, units, gross."""
-    items = run.table("silver.order_items")
+    items = valid_rows(run, "order_items")
     line = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
     return items.agg(
         F.count("*").alias("item_rows"),
