@@ -317,3 +317,12 @@ def test_orders_upsert_over_batches_with_deletes_and_stale_changes(spark, tmp_pa
     # Order 2: deleted, then re-inserted with a higher lsn. Order 3: the
     # negative-total update fails the order rules, so the insert stays.
     assert got == [(1, "SHIPPED", 5.0, 12), (2, "PLACED", 8.0, 13), (3, "PLACED", 7.0, 10)]
+
+
+def test_the_manifest_lists_every_landed_file_once(spark, small_dir):
+    from strata import retail
+    from strata.sources import discovery
+    rows = discovery.ingest_manifest(spark, small_dir).collect()
+    landed = sum(spark.read.parquet(f"{small_dir}/{t}.parquet").select("source_file_name").distinct().count()
+                 for t in [*retail.FEED_OF_SOURCE.values(), retail.LOG_FEED])
+    assert len(rows) == len({r.source_file_name for r in rows}) == landed
