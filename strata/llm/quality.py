@@ -47,7 +47,7 @@ _KIND[128:] = 7
 AT_ONCE = 1 << 20
 
 
-def _word_hashes(octets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def word_hashes(octets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each word from its length and its bytes, eight at a time."""
     padded = np.concatenate([octets, np.zeros(8, np.uint8)])
     eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
@@ -76,7 +76,7 @@ def measures(text: bytes | None) -> np.ndarray:
         kinds += np.bincount(kind, minlength=8)
         inside = np.concatenate([[False], (kind != 1) & (kind != 2), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        hashes = _word_hashes(part, edges[::2], edges[1::2])
+        hashes = word_hashes(part, edges[::2], edges[1::2])
         words += len(hashes)
         same += int((hashes[1:] == hashes[:-1]).sum())
         distinct += len(np.unique(hashes))

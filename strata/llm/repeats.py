@@ -1,97 +1,131 @@
-"""Substring deduplication by hashing units of text.
-
-A unit begins at every line and every sentence and extends over as many
-sentences as it takes to hold ``min_words`` words; so a passage that repeats
-inside a longer line is found too, and short lines and phrases that everyone
-uses are left alone. Sentences longer than that are cut at words chosen by their
-own hash, and between equal words, so text without punctuation has units too. Units are normalised (A-Z in lower case, white space runs as one
-space) and their digests grouped over all documents. The occurrence with the
-smallest document id and offset stays, every other one is to be removed; its
-offsets in the original text are kept.
-
-Only digests and offsets are shuffled, after a map-side count; digests that
-occur once are cleared by a sketch of fixed size before units and first
-occurrences are joined. Null texts and texts with fewer words have no units.
-Rows with equal ids are one document, whose occurrences at one offset stay or
-go together. An empty table gives an empty result.
+"""Substring deduplication by hashing runs of words.
+
+A unit is a run of ``min_words`` words, wherever it begins. Of the units that
+begin at :data:`WINDOW` neighbouring words the one with the least hash is chosen,
+by its words alone. So whatever sentences or lines stand around it, a passage of
+``min_words + WINDOW - 1`` words or more that repeats has chosen units in common,
+and they cover all of it but at most ``WINDOW - 1`` words at each end. The first
+and the last unit of a text are always chosen, so copies are covered whole.
+Shorter lines and phrases that everyone uses are left alone. Words are compared
+with A-Z in lower case, whatever white space parts them. The occurrence with the
+smallest document id and offset stays, every other one is to be removed, unless
+it overlaps the one that stays; its offsets in the original text are kept.
+
+Texts are read twice: the first time only hashes are shuffled, after a map-side
+count. A sketch of fixed size then clears the units that occur once, before units
+and first occurrences are joined. Null texts and texts with fewer words have no
+units. Rows with equal ids are one document, whose occurrences at one offset stay
+or go together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm import common
+from strata.llm.quality import word_hashes
 
 MIN_WORDS = 25
-_WORD = re.compile(common.WORD)
-#: The end of a sentence or line with the white space behind it.
-_BREAK = re.compile(r"[.!?]+[\x20\x09-\x0D]+|[\x20\x09-\x0D]*\n[\x20\x09-\x0D]*")
-
-
-def _cuts(text: str, min_words: int) -> list[int]:
-    """Where sentences, lines and the parts of overlong sentences begin, and the end."""
-    cuts = [0, *(found.end() for found in _BREAK.finditer(text))]
-    if cuts[-1] < len(text):
-        cuts.append(len(text))
-    fine = []
-    for begin, end in zip(cuts, cuts[1:]):
-        fine.append(begin)
-        if end - begin > 8 * min_words:
-            last = None
-            for word in _WORD.finditer(text, begin, end):
-                if last and (last == word[0] or zlib.crc32(last.encode()) % 8 == 0):
-                    fine.append(word.start())
-                last = word[0]
-    return [*fine, cuts[-1]]
-
-
-def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of every unit of ``text``, in characters."""
-    cuts = _cuts(text, min_words)
-    pieces = [text[a:b].encode().lower().split() for a, b in zip(cuts, cuts[1:])]
-    lines = [b" ".join(p) for p in pieces]
-    upto = np.cumsum([0, *map(len, pieces)])
-    last = np.searchsorted(upto, upto[:-1] + min_words)  # the cut where a unit is long enough
-    digest = xxhash.xxh3_128_digest
-    return [(cuts[i], cuts[j], digest(b" ".join(lines[i:j]))) for i, j in enumerate(last.tolist())
-            if j < len(cuts) and pieces[i]]
-
-
-def _units(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+WINDOW = 5
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_LOW = np.uint64(0xFFFFFFFF)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` word hashes in a row."""
+    count = len(hashes) - size + 1
+    runs = np.zeros(count, np.uint64)
+    for at in range(size):
+        runs *= np.uint64(0x9E3779B97F4A7C15)
+        runs += hashes[at:at + count]
+    return _mixed(runs)
+
+
+def _chosen(keys: np.ndarray, valid: np.ndarray, window: int) -> np.ndarray:
+    """Where the least valid key of each window stands, the rightmost of equal ones."""
+    ranks = keys & ~_LOW | (_LOW - np.arange(1, len(keys) + 1, dtype=np.uint64))
+    edge = np.full(window - 1, _NONE)
+    ranks = np.concatenate([edge, np.where(valid, ranks, _NONE), edge])
+    least = np.lib.stride_tricks.sliding_window_view(ranks, window).min(axis=1)
+    least = least[np.r_[True, least[1:] != least[:-1]]]
+    return (_LOW - (least[least != _NONE] & _LOW)).astype(np.int64) - 1
+
+
+def _units_of(texts: Sequence[bytes | None], min_words: int) -> dict[str, np.ndarray]:
+    """The chosen units of all ``texts``: the index of the text, start and end in
+    characters, and two independent hashes."""
+    texts = [text or b"" for text in texts]
+    octets = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
+    inside = np.concatenate([[False], ~_SPACE[octets], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < min_words:
+        return dict.fromkeys(("row", "start", "end", "key", "check"), np.empty(0, np.int64))
+    begins = np.cumsum([0, *[len(text) + 1 for text in texts]])
+    row = np.searchsorted(begins, starts, side="right") - 1
+    words = word_hashes(octets, starts, ends)
+    keys = _runs(words, min_words)
+    at = _chosen(keys, row[:len(keys)] == row[min_words - 1:], min(WINDOW, min_words))
+    checks = _runs(_mixed(words), min_words)[at]
+    row, upto = row[at], np.append(starts, len(octets))[at + min_words]
+    inner = np.flatnonzero(octets & 0xC0 == 0x80)  # bytes that begin no character
+
+    def characters(place: np.ndarray) -> np.ndarray:
+        return place - np.searchsorted(inner, place)
+
+    first = characters(begins[row])
+    return {"row": row, "start": characters(starts[at]) - first,
+            "end": characters(np.minimum(upto, begins[row + 1] - 1)) - first,
+            "key": keys[at].view(np.int64), "check": checks.view(np.int64)}
+
+
+def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, tuple[int, int]]]:
+    """``(start, end, hashes)`` of every chosen unit of ``text``, in characters;
+    a unit ends where the next word begins."""
+    found = _units_of([text.encode()], min_words)
+    start, end, key, check = (found[name].tolist() for name in ("start", "end", "key", "check"))
+    return list(zip(start, end, zip(key, check)))
+
+
+def _units(docs: DataFrame, id_col: str, text_col: str, min_words: int, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of all chosen units: ``id``, ``start``, ``end``, ``key``, ``check``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [units(text.as_py() or "", min_words) for text in batch.column(1)]
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(own)), [len(u) for u in own])))
-            starts, ends, digests = zip(*[u for some in own for u in some]) if len(ids) else ((), (), ())
-            yield pa.RecordBatch.from_arrays([ids, pa.array(starts, pa.int64()), pa.array(ends, pa.int64()),
-                                              pa.array(digests, pa.binary())], ["id", "start", "end", "digest"])
+            found = _units_of(batch.column(1).to_pylist(), min_words)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found["row"])) if name == "id" else
+                                              pa.array(found[name], pa.int64()) for name in columns], list(columns))
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, start long, end long, digest binary")
+    kinds = {"id": docs.schema[id_col].dataType.simpleString()}
+    return docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(
+        run, ", ".join(f"`{name}` {kinds.get(name, 'long')}" for name in columns))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
     """``(id, start, end, first_id)``: the spans to remove, merged where units
     overlap or touch, and the smallest id of a document that keeps such text."""
-    found = common.stored(_units(docs, id_col, text_col, min_words), "repeats-units")
-    short = F.xxhash64("digest")
-    often = found.groupBy(short.alias("key")).count().where("count > 1")
-    marked = common.with_flag(found, F.xxhash64("digest"), common.sketch(often, "key"), "maybe").where("maybe")
+    keys = _units(docs, id_col, text_col, min_words, ["key"])
+    often = keys.groupBy("key").count().where("count > 1")
+    found = _units(docs, id_col, text_col, min_words, ["id", "start", "end", "key", "check"])
+    marked = common.with_flag(found, F.col("key"), common.sketch(often, "key"), "maybe").where("maybe")
     shared = common.stored(marked.drop("maybe"), "repeats-shared")
-    kept = (shared.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    kept = (shared.groupBy("key", "check").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
-    gone = (shared.join(kept, "digest").where(~F.struct("id", "start").eqNullSafe(F.col("first")))
-            .select("id", "start", "end", F.col("first.id").alias("first_id")))
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") < F.col("first.end"))
+    gone = shared.join(kept, ["key", "check"]).where(~stays).select("id", "start", "end", F.col("first.id").alias("first_id"))
     order = W.partitionBy("id").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
     begins = gone.withColumn("begins", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))

@@ -7,14 +7,37 @@ def sentence(rnd, n):
     return " ".join(f"w{rnd.randrange(5000)}" for _ in range(n)) + ". "
 
 
-def test_units_begin_at_sentences_and_lines_and_hold_enough_words():
-    text = "One two. Three four five six.\nseven eight nine ten eleven. End"
-    got = [(text[a:b], d) for a, b, d in repeats.units(text, 4)]
-    assert [t for t, _ in got] == ["One two. Three four five six.\n", "Three four five six.\n", "seven eight nine ten eleven. "]
-    assert got[1][1] == repeats.units("THREE  four\tfive six. ", 4)[0][2]
+def test_units_are_runs_of_words_in_any_case_and_spacing():
+    text = "Öne two. Three four five six.\nseven eight nine ten eleven. End"
+    got = repeats.units(text, 4)
+    assert [text[a:b] for a, b, _ in (got[0], got[-1])] == ["Öne two. Three four ", "nine ten eleven. End"]
+    assert all(len(text[a:b].split()) == 4 for a, b, _ in got)
+    assert [d for _, _, d in got] == [d for _, _, d in repeats.units(text.replace("T", "t").replace(" ", " \t"), 4)]
     assert repeats.units("", 4) == repeats.units(" \n ", 4) == repeats.units("a b", 4) == []
 
 
+def test_a_passage_without_a_whole_long_sentence_is_found(spark):
+    rnd = random.Random(3)
+    rows, passages = [], []
+    for i in range(40):
+        passage = sentence(rnd, 18) + sentence(rnd, 20) + sentence(rnd, 14).rstrip(". ")
+        passages.append(passage)
+        rows += [(i, sentence(rnd, 7).rstrip(". ") + " " + passage + " " + sentence(rnd, 9)),
+                 (100 + i, sentence(rnd, 40) + sentence(rnd, 3).rstrip(". ") + " " + passage + " " + sentence(rnd, 30))]
+    texts = dict(rows)
+    spans = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_id) for r in spans) == [(100 + i, i) for i in range(40)]
+    for r in spans:
+        gone = texts[r.doc_id][r.start:r.end].strip()
+        assert gone in passages[r.first_id] and len(gone.split()) >= 52 - 2 * (repeats.WINDOW - 1)
+
+
+def test_text_that_repeats_itself_keeps_its_first_words(spark):
+    frame = spark.createDataFrame([(1, "and on " * 100), (2, "and on " * 100)], "doc_id int, text string")
+    left = {r.doc_id: r.text.split() for r in repeats.without_repeats(frame).collect()}
+    assert repeats.MIN_WORDS <= len(left[1]) < 2 * repeats.MIN_WORDS and left[2] == []
+
+
 def test_text_without_punctuation_has_units_too():
     rnd = random.Random(2)
     passage = " ".join(f"w{rnd.randrange(5000)}" for _ in range(120))
@@ -36,7 +59,7 @@ def test_a_passage_inside_other_text_stays_once(spark):
     spans = [r for r in spans if r.doc_id != 3]  # repeats itself
     for r in spans:
         gone = texts[r.doc_id][r.start:r.end]
-        assert gone in passage and len(gone.split()) >= 45
+        assert gone in passage and len(gone.split()) >= 54
     cleaned = repeats.without_repeats(frame)
     assert cleaned.columns == frame.columns
     left = {r.doc_id: r.text for r in cleaned.collect()}
@@ -52,3 +75,11 @@ def test_repeats_within_one_document_are_removed_too(spark):
     frame = spark.createDataFrame([(1, line + sentence(rnd, 30).strip() + "\n" + line)], "doc_id int, text string")
     rows = repeats.repeated_spans(frame).collect()
     assert [(r.doc_id, r.first_id) for r in rows] == [(1, 1)] and rows[0].start > len(line)
+
+
+def test_short_lines_repeat_when_fewer_words_are_asked_for(spark):
+    rnd = random.Random(9)
+    line = sentence(rnd, 12).strip() + "\n"
+    frame = spark.createDataFrame([(1, line + "Other words stand here in this one line alone.\n" + line)], "doc_id int, text string")
+    rows = repeats.repeated_spans(frame, min_words=8).collect()
+    assert [(r.doc_id, r.first_id) for r in rows] == [(1, 1)] and rows[0].start > len(line)
