@@ -13,19 +13,24 @@ each event meets few snapshots, a hot key is split by day, and a wrong date
 far in the future adds one day, not all days up to it.
 
 ``count_inversions`` counts pairs ordered one way by sequence and the
-other way by arrival, per key, without forming pairs: only keys with an
-adjacent descent can hold an inversion, and only those go through an
-O(n log n) count per key.
+other way by arrival, per key, without forming pairs. A key with few events
+is counted at once, if it has a descent at all. The events of a larger key
+are cut into buckets by sequence and by arrival: pairs that differ in both
+are counted from a histogram of the buckets, the others inside one bucket
+each, so the key is spread over many tasks and the result is still exact.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
+#: Events from which on a key is counted in buckets, and the quantiles that part them.
+LARGE_KEY = 1 << 17
+QUANTILES = 128
 
 
 def consecutive_gaps(df: DataFrame, key: str, ts: str, bucket_micros: int = DAY_MICROS) -> DataFrame:
@@ -74,55 +79,71 @@ def as_of_join(events: DataFrame, snapshots: DataFrame, key: str, ts: str,
                          *[exploded[v] for v in values]).drop("_day")
 
 
-def _inversions(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["seq", "arrived"], kind="mergesort")
-    arrived = pdf["arrived"].to_numpy()
-    seq = pdf["seq"].to_numpy()
-    # Fenwick tree over arrival ranks: for each event, count earlier-sequence
-    # events that arrived strictly later. Events sharing a sequence number
-    # are not ordered against each other, so they are added as a group.
-    ranks = np.searchsorted(np.unique(arrived), arrived) + 1
-    size = int(ranks.max()) if len(ranks) else 0
-    tree = np.zeros(size + 1, dtype=np.int64)
-    total, seen, i = 0, 0, 0
-    while i < len(seq):
-        j = i
-        while j < len(seq) and seq[j] == seq[i]:
-            j += 1
-        for r in ranks[i:j]:
-            le, x = 0, int(r)
-            while x > 0:
-                le += tree[x]
-                x -= x & -x
-            total += seen - le
-        for r in ranks[i:j]:
-            x = int(r)
-            while x <= size:
-                tree[x] += 1
-                x += x & -x
-        seen += j - i
-        i = j
-    return pd.DataFrame({"events": [len(seq)], "inversions": [total]})
-
-
-def count_inversions(events: DataFrame, keys: list[str], seq: str, arrived: str) -> DataFrame:
+def _inversions(seq: np.ndarray, arrived: np.ndarray, weight: np.ndarray) -> int:
+    """Pairs with a lower ``seq`` and a later ``arrived``, each as often as its weights say."""
+    order = np.lexsort((arrived, seq))  # equal sequence numbers are not ordered against each other
+    ranks, weight = np.unique(arrived, return_inverse=True)[1][order], weight[order]
+    total = 0
+    # Two ranks differ first in one bit: count there the ones that stand before zeros.
+    for bit in reversed(range(int(ranks.max(initial=0)).bit_length())):
+        group, one = ranks >> (bit + 1), (ranks >> bit & 1).astype(bool)
+        ones = np.concatenate([[0], np.cumsum(weight * one)])
+        before = ones[:-1] - ones[np.searchsorted(group, group)]
+        total += int((weight * before)[~one].sum())
+        order = np.argsort(ranks >> bit, kind="stable")
+        ranks, weight = ranks[order], weight[order]
+    return total
+
+
+def _bucket(value: Column, edges: Column) -> Column:
+    """Odd for a value that is an edge, which has a bucket of its own, else even."""
+    return (2 * F.size(F.filter(edges, lambda e: e < value)) + F.array_contains(edges, value).cast("int")).cast("bigint")
+
+
+def _bucketed(events: DataFrame, large: DataFrame, keys: list[str]) -> DataFrame:
+    """The events of ``large`` keys as parts whose inversions add up to those of the key."""
+    rows = events.join(F.broadcast(large), keys)
+    cuts = [i / QUANTILES for i in range(1, QUANTILES)]
+    edges = rows.groupBy(*keys).agg(*[F.array_distinct(F.percentile_approx(F.when(F.col("weight") > 0, F.col(c)), cuts)).alias(f"{c}_edges")
+                                      for c in ("seq", "arrived")])
+    rows = rows.join(F.broadcast(edges), keys).select(
+        *keys, "seq", "arrived", "weight", "events",
+        F.coalesce(_bucket(F.col("seq"), F.col("seq_edges")), F.lit(0)).alias("s"),
+        F.coalesce(_bucket(F.col("arrived"), F.col("arrived_edges")), F.lit(0)).alias("a"))
+    across = (rows.groupBy(*keys, "s", "a").agg(F.sum("weight").alias("weight"), F.sum("events").alias("events"))
+              .select(*keys, F.lit(0).cast("bigint").alias("part"), F.col("s").alias("seq"), F.col("a").alias("arrived"), "weight", "events"))
+    none = F.lit(0).cast("bigint").alias("events")
+    # an odd bucket holds one value, so no pair in it is ordered both ways
+    by_seq = rows.where("s % 2 = 0").select(*keys, (F.col("s") + 1).alias("part"), "seq", "arrived", "weight", none)
+    by_arrival = rows.where("a % 2 = 0").select(*keys, (-F.col("a") - 1).alias("part"), F.col("s").alias("seq"), "arrived", "weight", none)
+    return across.unionByName(by_seq).unionByName(by_arrival)
+
+
+def count_inversions(events: DataFrame, keys: list[str], seq: str, arrived: str,
+                     large_key: int = LARGE_KEY) -> DataFrame:
     """Per key with at least one inversion: ``events`` and ``inversions``,
-    the pairs with ``seq_a < seq_b`` and ``arrived_a > arrived_b``."""
-    order = Window.partitionBy(*keys).orderBy(seq, arrived)
-    flagged = (events.withColumn("_descent", F.col(arrived) < F.max(arrived).over(
-                   order.rowsBetween(Window.unboundedPreceding, -1)))
-               .groupBy(*keys).agg(F.max("_descent").alias("_has")))
-    suspects = flagged.where(F.col("_has")).select(*keys)
-    rows = events.join(suspects, keys, "left_semi").select(
-        *keys, F.col(seq).alias("seq"), F.unix_micros(F.col(arrived).cast("timestamp")).alias("arrived"))
+    the pairs with ``seq_a < seq_b`` and ``arrived_a > arrived_b``. Events
+    without a sequence number or arrival are in no pair."""
+    number, at = F.col(seq).cast("bigint"), F.unix_micros(F.col(arrived).cast("timestamp"))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    rows = events.dropna(subset=keys).select(
+        *keys, F.coalesce(number, zero).alias("seq"), F.coalesce(at, zero).alias("arrived"),
+        F.when(number.isNotNull() & at.isNotNull(), one).otherwise(zero).alias("weight"), one.alias("events"))
+    large = rows.groupBy(*keys).count().where(F.col("count") > large_key).select(*keys)
+    small = rows.join(F.broadcast(large), keys, "left_anti")
+    order = Window.partitionBy(*keys).orderBy("seq", "arrived")
+    suspects = (small.where("weight > 0")
+                .withColumn("_descent", F.col("arrived") < F.max("arrived").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+                .groupBy(*keys).agg(F.max("_descent").alias("_has")).where("_has").select(*keys))
+    whole = small.join(suspects, keys, "left_semi").withColumn("part", zero)
+    parts = whole.unionByName(_bucketed(rows, large, keys))
     schema = ", ".join(f"{k} {events.schema[k].dataType.simpleString()}" for k in keys) + \
         ", events bigint, inversions bigint"
 
-    def per_key(key_values: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _inversions(pdf)
-        for name, value in zip(keys, key_values):
-            out.insert(len(out.columns) - 2, name, value)
-        return out[keys + ["events", "inversions"]]
+    def per_part(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        found = _inversions(*[pdf[c].to_numpy() for c in ("seq", "arrived", "weight")])
+        return pd.DataFrame([[*group[:-1], pdf["events"].sum(), found]], columns=[*keys, "events", "inversions"])
 
-    counted = rows.groupBy(*keys).applyInPandas(per_key, schema)
-    return counted.where(F.col("inversions") > 0)
+    counted = parts.groupBy(*keys, "part").applyInPandas(per_part, schema)
+    return (counted.groupBy(*keys).agg(F.sum("events").alias("events"), F.sum("inversions").alias("inversions"))
+            .where(F.col("inversions") > 0))

@@ -110,6 +110,25 @@ def test_count_inversions_matches_brute_force(spark):
     assert got == want
 
 
+def test_a_key_with_most_events_is_counted_in_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "QUANTILES", 16)
+    rnd = random.Random(12)
+    rows = [(1, lsn, ts(rnd.choice([5, lsn + rnd.randrange(900)]))) for lsn in range(3000)]
+    rows += [(key, lsn, ts(rnd.randrange(9))) for key in range(2, 12) for lsn in range(4)] + [(1, None, ts(3)), (None, 1, ts(3))]
+    df = spark.createDataFrame(rows, "k int, lsn long, at timestamp")
+    got = {r.k: (r.events, r.inversions) for r in sequences.count_inversions(df, ["k"], "lsn", "at", large_key=100).collect()}
+    want = {}
+    for key in range(1, 12):
+        ev = [(lsn, at) for k, lsn, at in rows if k == key]
+        found = sum(a[1] > b[1] for i, a in enumerate(ev) for b in ev[i + 1:] if b[0] is not None)
+        want |= {key: (len(ev), found)} if found else {}
+    assert got == want
+    whole = df.where("k = 1").select("k", F.col("lsn").alias("seq"), F.unix_micros("at").alias("arrived"),
+                                     F.lit(1).alias("weight"), F.lit(1).alias("events")).dropna()
+    parts = sequences._bucketed(whole, whole.select("k").distinct(), ["k"]).groupBy("part").count().collect()
+    assert len(parts) > 16 and max(r["count"] for r in parts if r.part) < 600
+
+
 def test_components_match_union_find(spark):
     links = [(1, "e:a"), (2, "e:a"), (2, "p:1"), (3, "p:1"), (4, "e:b"), (5, "e:c"), (6, "e:c"),
              (7, "p:9"), (8, "p:9"), (8, "e:d"), (9, "e:d"), (10, "e:x")]
