@@ -43,7 +43,7 @@ _KIND[48:58] = 4
 _KIND[[ord(c) for c in ".,;:'\"?()-"]] = 5
 _KIND[[ord(c) for c in "!#$%&*+/<=>@[\\]^_`{|}~"]] = 6
 _KIND[128:] = 7
-#: Bytes measured at once; a longer text is measured in pieces.
+#: Bytes measured at once; a longer text is measured in pieces that end between words.
 AT_ONCE = 1 << 20
 
 
@@ -69,17 +69,24 @@ def word_hashes(octets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def measures(text: bytes | None) -> np.ndarray:
     """The :data:`FEATURES` of a text."""
     octets = np.frombuffer(text or b"", np.uint8)
-    kinds, words, same, distinct = np.zeros(8, np.int64), 0, 0, 0
-    for at in range(0, len(octets), AT_ONCE):
+    kinds, words, same, at = np.zeros(8, np.int64), 0, 0, 0
+    last, seen = np.empty(0, np.uint64), []
+    while at < len(octets):
         part = octets[at:at + AT_ONCE]
         kind = _KIND[part]
+        if at + AT_ONCE < len(octets):
+            size = 1 + np.flatnonzero((kind == 1) | (kind == 2)).max(initial=-1) or len(part)
+            part, kind = part[:size], kind[:size]
+        at += len(part)
         kinds += np.bincount(kind, minlength=8)
         inside = np.concatenate([[False], (kind != 1) & (kind != 2), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        hashes = word_hashes(part, edges[::2], edges[1::2])
-        words += len(hashes)
+        words += len(edges) // 2
+        hashes = np.concatenate([last, word_hashes(part, edges[::2], edges[1::2])])
         same += int((hashes[1:] == hashes[:-1]).sum())
-        distinct += len(np.unique(hashes))
+        last = hashes[-1:]
+        seen.append(np.unique(hashes))
+    distinct = len(np.unique(np.concatenate(seen))) if len(seen) > 1 else sum(map(len, seen))
     spaces, breaks, capitals, digits, stops, marks, foreign = kinds[1:]
     letters = len(octets) - spaces - breaks
     solid, some = max(1, letters), max(1, words)

@@ -15,6 +15,13 @@ def test_measures_count_what_they_name():
     assert np.isfinite(quality.measures(b"x y " * 700_000)).all()
 
 
+def test_measures_do_not_depend_on_the_size_of_pieces(monkeypatch):
+    text = ("One one, two 22 three!\nzwei zwei ähm " * 30).encode()
+    whole = quality.measures(text)
+    monkeypatch.setattr(quality, "AT_ONCE", 50)
+    assert (quality.measures(text) == whole).all()
+
+
 def test_tables_learn_single_features_and_an_interaction():
     rnd = np.random.default_rng(1)
     x = rnd.random((6000, 4))
