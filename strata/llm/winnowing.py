@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-K = 24
-WINDOW = 64
+K = 8
+WINDOW = 16
 #: Windows looked at together; bounds the memory that a long text takes.
 AT_ONCE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15

@@ -54,3 +54,11 @@ def test_likeness_of_odd_texts(spark):
     prints = marked.select(winnowing.as_text(F.col("a"))).collect()
     assert prints[0][0] == prints[5][0] and prints[1][0] == "" and len(prints[3][0]) == 8
     assert winnowing.fingerprints(frame.limit(0), {"text": "a"}).collect() == []
+
+
+def test_short_texts_with_a_new_second_half_are_still_alike():
+    rnd = random.Random(5)
+    for _ in range(200):
+        half, *rest = (bytes(rnd.choices(b"abcdefghijklmnop ", k=23)) for _ in range(3))
+        a, b = ({h for h, _ in unpacked(winnowing.winnow(half + end))} for end in rest)
+        assert a & b
