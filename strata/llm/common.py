@@ -94,14 +94,22 @@ def with_flag(df: DataFrame, key: Column, bits: DataFrame, flag: str) -> DataFra
             .withColumn(flag, found).drop(bucket, held))
 
 
-def without(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is not in ``ids`` (null keys stay).
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells rows apart: the id, null ids last, with a hash of the text."""
+    row = F.col(id_col)
+    return F.struct(row.isNull().alias("none"), row.alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text"))
 
-    Only rows that the sketch of ``ids`` cannot clear are shuffled for the
-    exact anti-join; all others pass straight through with their text.
+
+def kept_once(df: DataFrame, judged: DataFrame, key: str) -> DataFrame:
+    """One row of ``df`` for each ``key`` that is ``kept`` in ``judged``, which
+    has a row for every row of ``df`` that is not alone with its text.
+
+    Only rows that a sketch of the dropped and the repeated keys cannot clear
+    are shuffled; all others pass straight through with their text.
     """
     (flag,) = unused(df, "_maybe")
-    marked = with_flag(df, F.col(key), sketch(ids, key), flag)
+    listed = stored(judged.groupBy(key, "kept").count().where("NOT kept OR count > 1").select(key, "kept"), "not-alone")
+    marked = with_flag(df, F.col(key), sketch(listed, key), flag)
     clear = marked.where(~F.col(flag)).drop(flag)
-    rest = marked.where(F.col(flag)).drop(flag).join(ids.select(key), key, "left_anti")
-    return clear.unionByName(rest)
+    rest = marked.where(F.col(flag)).drop(flag).join(listed.where("NOT kept").select(key), key, "left_anti")
+    return clear.unionByName(rest.dropDuplicates([key]))

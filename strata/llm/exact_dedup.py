@@ -8,9 +8,9 @@ fixed size, so texts are never shuffled and every step moves a few bytes a
 document. A text that a third of all documents share is counted map-side
 before it is shuffled.
 
-White space runs count as one space. A null text equals an empty one. Rows
-with equal ids are one document: they stay or go together. An empty table
-gives an empty result.
+White space runs count as one space. A null text equals an empty one. Of rows
+with equal ids and texts one stays; rows with equal ids and different texts are
+judged each by its own text. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -60,6 +60,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose text a smaller id also has."""
-    dropped = duplicate_groups(docs, id_col, text_col).where("NOT kept").select(id_col)
-    return common.without(docs, common.stored(dropped, "exact-dropped"), id_col)
+    """One row of ``docs`` for each text, that of the smallest id."""
+    (key,) = common.unused(docs, "_row")
+    keyed = docs.withColumn(key, common.row_key(id_col, text_col))
+    return common.kept_once(keyed, duplicate_groups(keyed, key, text_col).where("group_size > 1"), key).drop(key)

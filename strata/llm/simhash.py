@@ -16,8 +16,8 @@ map-side; no text is shuffled.
 Words are split at ASCII white space after lower-casing A-Z. A document with
 fewer words than a shingle has its whole word sequence as one; one without
 words (or with a null text) has fingerprint zero and is linked like any
-other. Rows with equal ids are one document. An empty table gives an empty
-result.
+other. Rows with equal ids are judged each by its own text. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group."""
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return common.without(docs, common.stored(dropped, "simhash-dropped"), id_col)
+    """``docs`` with one row, that of the smallest id, of each group."""
+    (key,) = common.unused(docs, "_row")
+    keyed = docs.withColumn(key, common.row_key(id_col, text_col))
+    found = near_duplicates(keyed, key, text_col, shingle, distance)
+    return common.kept_once(keyed, found.select(key, (F.col(key) == F.col("component_id")).alias("kept")), key).drop(key)

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from strata.llm import common, exact_dedup
+from strata.llm import common, exact_dedup, simhash
 
 ROWS = [(1, "one  two"), (2, "one\ttwo"), (3, "one two "), (4, None), (5, ""), (6, "x" * 70 + "a"),
         (7, "x" * 70 + "b"), (8, "x" * 70 + "a"), (9, "long " * 20_000), (10, "long\n" * 20_000), (11, "ünï\x0b"),
@@ -32,6 +32,14 @@ def test_dropping_keeps_one_document_of_each_text_and_all_columns(spark):
     assert ids == [0, 1, 3, 4, 6, 7, 9, 11, 13, 14]
 
 
+def test_repeated_ids_are_judged_by_their_texts(spark):
+    a, b, c = ("".join(f"{x}{i * i} " for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (None, c)]
+    for drop in (exact_dedup.drop_duplicates, simhash.drop_near_duplicates):
+        left = drop(frame(spark, rows))
+        assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, a), (2, b), (3, c)]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert exact_dedup.duplicate_groups(frame(spark, [])).collect() == []
     assert exact_dedup.drop_duplicates(frame(spark, [])).collect() == []

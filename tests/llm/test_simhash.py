@@ -93,5 +93,5 @@ def test_one_document_of_each_group_stays(spark):
     assert found == {5: 2, 2: 2, 9: 2, 7: 7, 8: 3, 3: 3, None: None}
     left = simhash.drop_near_duplicates(frame)
     assert left.columns == frame.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 3, 7, 7]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 3, 7]
     assert simhash.near_duplicates(frame.where(F.lit(False))).collect() == []
