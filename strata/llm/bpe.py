@@ -36,6 +36,8 @@ from strata.llm import common
 from strata.llm.lexicon import Lexicon, write
 
 LEXICON_WORDS = 100_000
+#: Bytes of the longest word that the lexicon may hold.
+LISTED = 64
 #: Words a task remembers before it starts afresh.
 REMEMBERED = 200_000
 #: Longer words are merged one by one, with a queue of pairs.
@@ -224,29 +226,17 @@ class Encoder:
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(word, n)``: how often each word follows a space, over all documents."""
-    words = docs.select(F.explode(F.split(text_col, " ")).alias("word"))
+    """``(word, n)``: how often each word follows a space, over all documents.
+    Words of more than :data:`LISTED` bytes, such as texts without spaces, are left out."""
+    words = docs.select(F.explode(F.split(text_col, " ")).alias("word")).where(F.octet_length("word") <= LISTED)
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def frequent_words(counts: DataFrame, size: int) -> DataFrame:
-    """The words of the highest frequency levels that together hold at most
-    ``size`` words. Levels are eighths of a power of two, so few rows tell where
-    to stop, and no task has to sort the words."""
-    level = F.floor(F.log2("n") * 8)
-    room, least = size, None
-    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
-        room -= row.words
-        if room < 0:
-            break
-        least = row.level
-    return counts.where(level >= F.lit(least)).select("word")
-
-
 def build_lexicon(docs: DataFrame, vocab_path: str, text_col: str = "text", size: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words of ``docs`` and send the file to all
-    executors; returns its name there. At most ``size`` words are collected."""
-    top = frequent_words(common.stored(word_counts(docs, text_col).where("word IS NOT NULL"), "word-counts"), size)
+    executors; returns its name there. At most ``size`` words of :data:`LISTED`
+    bytes are collected."""
+    top = common.most_frequent(common.stored(word_counts(docs, text_col), "word-counts"), size).select("word")
     vocab = vocabulary(vocab_path)
     pieces = {piece for row in top.toLocalIterator() for piece in vocab.words(" " + row.word)}
     words = [piece.encode() for piece in pieces]

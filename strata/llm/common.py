@@ -1,7 +1,7 @@
 """Helpers the training-data operators share.
 
-Nothing here collects rows. What is broadcast has a fixed largest size: an
-id sketch is at most ``SKETCH_BITS / 8`` bytes however many ids it holds.
+Nothing here collects rows. What is broadcast has a fixed largest size: a
+sketch grows with the keys it holds, up to ``SKETCH_BITS[1] / 8`` bytes.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,12 @@ from strata import session
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
 
-#: Bits of a membership sketch: 2 MB when broadcast, at any number of rows.
-SKETCH_BITS = 1 << 24
+#: Least and most bits of a membership sketch: 2 to 128 MB when broadcast.
+SKETCH_BITS = 1 << 24, 1 << 30
+#: Bits for each key of a sketch, as long as that is within the limits.
+BITS_PER_KEY = 16
+#: Groups that :func:`join_groups` broadcasts at most.
+LARGE_GROUPS = 4096
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -69,29 +74,69 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return free
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SKETCH_BITS)) + 1
+class Sketch(NamedTuple):
+    """A bitmap of ``size`` slots, as rows of 4 KB; slots of held keys are set."""
 
+    bits: DataFrame
+    size: int
 
-def sketch(keys: DataFrame, key: str) -> DataFrame:
-    """A bitmap with the slot of every key set, as at most 512 rows of 4 KB."""
-    slots = keys.select(_slot(F.col(key)).alias("slot"))
-    return (slots.groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")))
 
+def _slot(key: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(size)) + 1
 
-def with_flag(df: DataFrame, key: Column, bits: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: False if ``key`` is surely not in the sketch ``bits``."""
-    slot = _slot(key)
+
+def sketch(keys: DataFrame, key: str) -> Sketch:
+    """A bitmap of all keys, with as many slots as their number asks for."""
+    keys = stored(keys.select(key), "sketch-keys")
+    size = min(max(SKETCH_BITS[0], 1 << (BITS_PER_KEY * keys.count()).bit_length()), SKETCH_BITS[1])
+    slots = keys.select(_slot(F.col(key), size).alias("slot"))
+    return Sketch(slots.groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")), size)
+
+
+def with_flag(df: DataFrame, key: Column, held: Sketch, flag: str) -> DataFrame:
+    """Add ``flag``: False if ``key`` is surely not in the sketch ``held``."""
+    slot = _slot(key, held.size)
     position = F.bitmap_bit_position(slot)
-    bucket, held = unused(df, "_bucket", "_bits")
-    bits = bits.select(F.col("_bucket").alias(bucket), F.col("_bits").alias(held))
-    one = F.substring(F.col(held), F.floor(position / 8).cast("int") + 1, F.lit(1))
+    bucket, octets = unused(df, "_bucket", "_bits")
+    bits = held.bits.select(F.col("_bucket").alias(bucket), F.col("_bits").alias(octets))
+    one = F.substring(F.col(octets), F.floor(position / 8).cast("int") + 1, F.lit(1))
     byte = F.conv(F.hex(one), 16, 10).cast("bigint")
     found = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
     return (df.withColumn(bucket, F.bitmap_bucket_number(slot))
             .join(F.broadcast(bits), bucket, "left")
-            .withColumn(flag, found).drop(bucket, held))
+            .withColumn(flag, found).drop(bucket, octets))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` with the columns of their group, rows without one left out.
+
+    ``groups`` has one row for each ``keys`` and says in ``size`` how many rows
+    share them. The few groups that hold a large part of all rows are broadcast,
+    so no task gets all rows of one of them; all others meet in a shuffle. Both
+    tables are read twice and should be stored.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > total // LARGE_GROUPS
+    few = F.broadcast(groups.where(large))
+    rest = rows.join(few.select(*keys), keys, "left_anti")
+    return rows.join(few, keys).unionByName(rest.join(groups.where(~large), keys))
+
+
+def most_frequent(counts: DataFrame, size: int, n: str = "n") -> DataFrame:
+    """The rows of the highest frequency levels that together are at most ``size``.
+
+    Levels are eighths of a power of two of ``n``, so few rows tell where to stop,
+    and no task has to sort the table.
+    """
+    level = F.floor(F.log2(n) * 8)
+    room, least = size, None
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).collect(), reverse=True):
+        room -= row.rows
+        if room < 0:
+            break
+        least = row.level
+    return counts.where(level >= F.lit(least))
 
 
 def row_key(id_col: str, text_col: str) -> Column:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, common, exact_dedup, license_scan, mixing, quality, repeats, simhash, url_filter
+from strata.llm import (alignment, bpe, common, exact_dedup, license_scan, line_dedup, mixing, quality, repeats, resampling,
+                        simhash, url_filter)
 
 
 #: Hosts and paths with the verdict for their pages.
@@ -16,8 +17,8 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -98,3 +99,29 @@ def license_marks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every span of a document that an earlier one also holds, and which one that is."""
     return repeats.repeated_spans(common.table(spark, folder, "documents"))
+
+
+def lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that three or more documents share: how
+    many lines it had and lost, and the digest of what is left."""
+    text = F.coalesce("text", F.lit(""))
+    lines = F.length(text) - F.length(F.translate(text, "\n", "")) + 1
+    documents = common.table(spark, folder, "documents").select("doc_id", "text", lines.cast("bigint").alias("n_lines"))
+    return line_dedup.drop_repeated_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual
+    the linked pairs of ids are in the whole corpus."""
+    documents = common.table(spark, folder, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.align(documents, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"),
+                           carry={"groups_sha256": digest})
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble the benchmark texts most
+    likely, and rank them; all others have no rank."""
+    documents = common.table(spark, folder, "documents").select("doc_id", "text")
+    return resampling.resample(documents, common.table(spark, folder, "benchmark"), percent=10, min_words=20, seed=2024)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from strata.llm import bpe, lexicon
+from strata.llm import bpe, common, lexicon
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 # made-up texts with unusual characters, runs and token strings
@@ -49,8 +49,13 @@ def test_random_characters_encode_as_the_tokenizer_does(reference):
 def test_frequent_words_are_whole_levels_within_the_size(spark):
     counts = spark.createDataFrame([("a", 100), ("b", 99), ("c", 40), ("d", 3), ("e", 3), ("f", 1)], "word string, n long")
     for size, words in ((0, ""), (1, ""), (2, "ab"), (4, "abc"), (5, "abcde"), (9, "abcdef")):
-        assert sorted(r.word for r in bpe.frequent_words(counts, size).collect()) == list(words)
-    assert bpe.frequent_words(counts.limit(0), 5).collect() == []
+        assert sorted(r.word for r in common.most_frequent(counts, size).collect()) == list(words)
+    assert common.most_frequent(counts.limit(0), 5).collect() == []
+
+
+def test_long_words_are_not_counted(spark):
+    frame = spark.createDataFrame([("漢" * 50_000,), ("ab ab",), ("x" * 65,), (None,), ("",)], "text string")
+    assert sorted(bpe.word_counts(frame).collect()) == [("", 1), ("ab", 2)]
 
 
 def test_texts_encode_as_the_tokenizer_does_and_come_back(spark, reference):
