@@ -13,11 +13,11 @@ text has no hashes. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,13 +94,38 @@ def fingerprints(docs: DataFrame, columns: dict[str, str], k: int = K, window: i
     return docs.select(*[F.col(f"`{c}`") for c in rest], *texts).mapInArrow(run, schema)
 
 
-def as_text(marks: Column) -> Column:
-    """A fingerprint as one string: its hashes as eight hexadecimal digits each."""
-    return F.array_join(F.transform(marks, lambda m: F.lower(F.lpad(F.hex(m["hash"]), 8, "0"))), "")
+def as_text(marks: np.ndarray) -> str:
+    """Kept hashes as one string, eight hexadecimal digits each."""
+    return (marks >> np.uint64(32)).astype(">u4").tobytes().hex()
 
 
-def likeness(a: Column, b: Column) -> Column:
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Shared hashes over the mean number of hashes, 0 to 1; 1 for two empty texts."""
-    a, b = F.array_distinct(a["hash"]), F.array_distinct(b["hash"])
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
+    a, b = (np.unique(marks >> np.uint64(32)) for marks in (a, b))
+    return 2 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b)) if len(a) + len(b) else 1.0
+
+
+def compare(docs: DataFrame, text_col: str, others: Sequence[str], k: int = K, window: int = WINDOW) -> DataFrame:
+    """Replace ``text_col`` and each of ``others`` by its fingerprint as a string, and
+    add how alike ``text_col`` and each other text are, as ``near_`` and its name.
+    A text that stood in the row before is not fingerprinted again."""
+    texts = [text_col, *others]
+    rest = [c for c in docs.columns if c not in texts]
+    schema = T.StructType([*[docs.schema[c] for c in rest], *[T.StructField(c, T.StringType()) for c in texts],
+                           *[T.StructField(f"near_{c}", T.DoubleType()) for c in others]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes | None, np.ndarray] = {}
+        for batch in batches:
+            found: list[list] = [[] for _ in schema.names[len(rest):]]
+            for row in zip(*batch.columns[len(rest):]):
+                row = [text.as_py() for text in row]
+                known = {text: known[text] if text in known else winnow(text, k, window) for text in row}
+                marks = [known[text] for text in row]
+                values = [*map(as_text, marks), *[likeness(marks[0], other) for other in marks[1:]]]
+                for column, value in zip(found, values):
+                    column.append(value)
+            kinds = [pa.string()] * len(texts) + [pa.float64()] * len(others)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(rest)], *map(pa.array, found, kinds)], schema.names)
+
+    return docs.select(*[F.col(f"`{c}`") for c in rest], *[F.col(f"`{c}`").cast("binary").alias(c) for c in texts]).mapInArrow(run, schema)

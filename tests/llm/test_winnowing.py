@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from strata.llm import winnowing
 
@@ -47,13 +46,14 @@ def test_a_long_shared_passage_is_always_found():
 def test_likeness_of_odd_texts(spark):
     long = " ".join(f"word{i * i}" for i in range(90_000))
     rows = [(1, long, long), (2, None, ""), (3, "", "abc"), (4, "abc", "abc"), (4, "abc", "abd"), (5, long, long[:len(long) // 2])]
-    frame = spark.createDataFrame(rows, "doc_id int, text string, pos string")
-    marked = winnowing.fingerprints(frame, {"text": "a", "pos": "b"})
-    got = [r[0] for r in marked.select(winnowing.likeness(F.col("a"), F.col("b"))).collect()]
-    assert got[:5] == [1, 1, 0, 1, 0] and 0.6 < got[5] < 1
-    prints = marked.select(winnowing.as_text(F.col("a"))).collect()
-    assert prints[0][0] == prints[5][0] and prints[1][0] == "" and len(prints[3][0]) == 8
-    assert winnowing.fingerprints(frame.limit(0), {"text": "a"}).collect() == []
+    frame = spark.createDataFrame(rows, "doc_id int, text string, pos string").coalesce(1)
+    got = winnowing.compare(frame, "text", ["pos"]).collect()
+    near = [r.near_pos for r in got]
+    assert near[:5] == [1, 1, 0, 1, 0] and 0.6 < near[5] < 1
+    assert got[0].text == got[0].pos == got[5].text and got[1].text == "" and len(got[3].text) == 8
+    marked = winnowing.fingerprints(frame, {"text": "a", "pos": "b"}).collect()
+    assert ["".join(f"{m.hash:08x}" for m in r.a) for r in marked] == [r.text for r in got]
+    assert winnowing.fingerprints(frame.limit(0), {"text": "a"}).collect() == winnowing.compare(frame.limit(0), "text", ["pos"]).collect() == []
 
 
 def test_short_texts_with_a_new_second_half_are_still_alike():
