@@ -1,21 +1,20 @@
-"""Substring deduplication by hashing runs of words.
-
-A unit is a run of ``min_words`` words, wherever it begins. Of the units that
-begin at :data:`WINDOW` neighbouring words the one with the least hash is chosen,
-by its words alone. So whatever sentences or lines stand around it, a passage of
-``min_words + WINDOW - 1`` words or more that repeats has chosen units in common,
-and they cover all of it but at most ``WINDOW - 1`` words at each end. The first
-and the last unit of a text are always chosen, so copies are covered whole.
-Shorter lines and phrases that everyone uses are left alone. Words are compared
-with A-Z in lower case, whatever white space parts them. The occurrence with the
-smallest document id and offset stays, every other one is to be removed, unless
-it overlaps the one that stays; its offsets in the original text are kept.
+"""Substring deduplication by hashing lines and pieces of lines.
+
+Texts are cut into units that do not overlap: at every line, and inside lines at
+words chosen by content, those whose hash is the least among their :data:`REACH`
+neighbours on both sides. So whatever stands around a passage that repeats, all of
+it but a few words at each end is cut into the same units. Of all units with equal
+digests the one with the smallest document id and offset stays and the others are
+repeated. Neighbouring repeated units are merged, and runs of ``min_words`` words or
+more are to be removed; shorter lines and phrases that everyone uses are left alone.
+The offsets in the original text are kept. Words are compared with A-Z in lower
+case, whatever white space parts them; only a line break always ends a unit.
 
 Texts are read twice: the first time only hashes are shuffled, after a map-side
-count. A sketch of fixed size then clears the units that occur once, before units
-and first occurrences are joined. Null texts and texts with fewer words have no
-units. Rows with equal ids are one document, whose occurrences at one offset stay
-or go together. An empty table gives an empty result.
+count. A sketch then clears the units that occur once, before units and first
+occurrences are joined. Null texts and texts without words have no units. Rows with
+equal ids are one document, whose occurrences at one offset stay or go together. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,11 +31,14 @@ from strata.llm import common
 from strata.llm.quality import word_hashes
 
 MIN_WORDS = 25
-WINDOW = 5
+REACH = 3
+#: Words of a unit at most, for text that says the same again and again.
+LONGEST = 32
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-_LOW = np.uint64(0xFFFFFFFF)
+COLUMNS = ("row", "start", "end", "words", "key", "check")
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -44,67 +46,69 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` word hashes in a row."""
-    count = len(hashes) - size + 1
-    runs = np.zeros(count, np.uint64)
-    for at in range(size):
-        runs *= np.uint64(0x9E3779B97F4A7C15)
-        runs += hashes[at:at + count]
-    return _mixed(runs)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
-def _chosen(keys: np.ndarray, valid: np.ndarray, window: int) -> np.ndarray:
-    """Where the least valid key of each window stands, the rightmost of equal ones."""
-    ranks = keys & ~_LOW | (_LOW - np.arange(1, len(keys) + 1, dtype=np.uint64))
-    edge = np.full(window - 1, _NONE)
-    ranks = np.concatenate([edge, np.where(valid, ranks, _NONE), edge])
-    least = np.lib.stride_tricks.sliding_window_view(ranks, window).min(axis=1)
-    least = least[np.r_[True, least[1:] != least[:-1]]]
-    return (_LOW - (least[least != _NONE] & _LOW)).astype(np.int64) - 1
+def _begins(keys: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Which words begin a unit: the first of each line, and those with the least
+    key within reach in their line, the rightmost of equal ones."""
+    begins = np.r_[True, line[1:] != line[:-1]]
+    place = np.arange(len(keys)) + REACH * np.cumsum(begins)
+    apart = np.full(place[-1] + 1 + REACH, _NONE)  # lines stand apart, so that none cuts its neighbour
+    apart[place] = keys
+    least = np.ones(len(keys), bool)
+    for step in range(1, REACH + 1):
+        least &= (keys <= apart[place - step]) & (keys < apart[place + step])
+    begins |= least
+    at = np.arange(len(keys))
+    return begins | ((at - np.maximum.accumulate(np.where(begins, at, 0))) % LONGEST == 0)
 
 
-def _units_of(texts: Sequence[bytes | None], min_words: int) -> dict[str, np.ndarray]:
-    """The chosen units of all ``texts``: the index of the text, start and end in
-    characters, and two independent hashes."""
+def _units_of(texts: Sequence[bytes | None]) -> dict[str, np.ndarray]:
+    """The units of all ``texts``: the index of the text, start and end in
+    characters, the number of words, and two independent hashes."""
     texts = [text or b"" for text in texts]
     octets = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     inside = np.concatenate([[False], ~_SPACE[octets], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if len(starts) < min_words:
-        return dict.fromkeys(("row", "start", "end", "key", "check"), np.empty(0, np.int64))
-    begins = np.cumsum([0, *[len(text) + 1 for text in texts]])
-    row = np.searchsorted(begins, starts, side="right") - 1
+    if not len(starts):
+        return dict.fromkeys(COLUMNS, np.empty(0, np.int64))
+    offsets = np.cumsum([0, *[len(text) + 1 for text in texts]])
+    row = np.searchsorted(offsets, starts, side="right") - 1
     words = word_hashes(octets, starts, ends)
-    keys = _runs(words, min_words)
-    at = _chosen(keys, row[:len(keys)] == row[min_words - 1:], min(WINDOW, min_words))
-    checks = _runs(_mixed(words), min_words)[at]
-    row, upto = row[at], np.append(starts, len(octets))[at + min_words]
+    at = np.flatnonzero(_begins(_mixed(words), np.searchsorted(np.flatnonzero(octets == 10), starts)))
+    upto = np.r_[at[1:], len(words)]
+    row = row[at]
+    up, down = _powers(_BASE, len(words)), _powers(pow(_BASE, -1, 1 << 64), len(words))
+    key, check = (_mixed(np.add.reduceat(hashes * up, at) * down[at]).view(np.int64) for hashes in (words, _mixed(words + _NONE)))
     inner = np.flatnonzero(octets & 0xC0 == 0x80)  # bytes that begin no character
 
     def characters(place: np.ndarray) -> np.ndarray:
         return place - np.searchsorted(inner, place)
 
-    first = characters(begins[row])
-    return {"row": row, "start": characters(starts[at]) - first,
-            "end": characters(np.minimum(upto, begins[row + 1] - 1)) - first,
-            "key": keys[at].view(np.int64), "check": checks.view(np.int64)}
+    first = characters(offsets[row])
+    end = np.minimum(np.r_[starts, len(octets)][upto], offsets[row + 1] - 1)
+    return {"row": row, "start": characters(starts[at]) - first, "end": characters(end) - first, "words": upto - at,
+            "key": key, "check": check}
 
 
-def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, tuple[int, int]]]:
-    """``(start, end, hashes)`` of every chosen unit of ``text``, in characters;
-    a unit ends where the next word begins."""
-    found = _units_of([text.encode()], min_words)
+def units(text: str) -> list[tuple[int, int, tuple[int, int]]]:
+    """``(start, end, hashes)`` of every unit of ``text``, in characters; a unit
+    ends where the next word begins."""
+    found = _units_of([text.encode()])
     start, end, key, check = (found[name].tolist() for name in ("start", "end", "key", "check"))
     return list(zip(start, end, zip(key, check)))
 
 
-def _units(docs: DataFrame, id_col: str, text_col: str, min_words: int, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of all chosen units: ``id``, ``start``, ``end``, ``key``, ``check``."""
+def _units(docs: DataFrame, id_col: str, text_col: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of all units: ``id``, ``start``, ``end``, ``words``, ``key``, ``check``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _units_of(batch.column(1).to_pylist(), min_words)
+            found = _units_of(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found["row"])) if name == "id" else
                                               pa.array(found[name], pa.int64()) for name in columns], list(columns))
 
@@ -115,24 +119,23 @@ def _units(docs: DataFrame, id_col: str, text_col: str, min_words: int, columns:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
-    """``(id, start, end, first_id)``: the spans to remove, merged where units
-    overlap or touch, and the smallest id of a document that keeps such text."""
-    keys = _units(docs, id_col, text_col, min_words, ["key"])
-    often = keys.groupBy("key").count().where("count > 1")
-    found = _units(docs, id_col, text_col, min_words, ["id", "start", "end", "key", "check"])
+    """``(id, start, end, first_id)``: the spans to remove, and the smallest id of
+    a document that keeps a unit of such a span."""
+    often = _units(docs, id_col, text_col, ["key"]).groupBy("key").count().where("count > 1")
+    found = _units(docs, id_col, text_col, ["id", "start", "end", "words", "key", "check"])
     marked = common.with_flag(found, F.col("key"), common.sketch(often, "key"), "maybe").where("maybe")
     shared = common.stored(marked.drop("maybe"), "repeats-shared")
-    kept = (shared.groupBy("key", "check").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
-    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("start") < F.col("first.end"))
-    gone = shared.join(kept, ["key", "check"]).where(~stays).select("id", "start", "end", F.col("first.id").alias("first_id"))
+    kept = (shared.groupBy("key", "check").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+            .where("n > 1"))
+    again = common.join_groups(shared, common.stored(kept, "repeats-first"), ["key", "check"], "n")
+    gone = again.where(~F.struct("id", "start").eqNullSafe(F.col("first")))
     order = W.partitionBy("id").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
     begins = gone.withColumn("begins", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
     spans = begins.withColumn("span", F.sum("begins").over(order.rowsBetween(W.unboundedPreceding, 0)))
     return (spans.groupBy("id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                            F.min("first_id").alias("first_id"))
-            .select(F.col("id").alias(id_col), "start", "end", "first_id"))
+                                            F.min("first.id").alias("first_id"), F.sum("words").alias("words"))
+            .where(F.col("words") >= min_words).select(F.col("id").alias(id_col), "start", "end", "first_id"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -1,4 +1,5 @@
 import random
+import re
 
 from strata.llm import repeats
 
@@ -7,13 +8,13 @@ def sentence(rnd, n):
     return " ".join(f"w{rnd.randrange(5000)}" for _ in range(n)) + ". "
 
 
-def test_units_are_runs_of_words_in_any_case_and_spacing():
+def test_units_cover_the_text_in_any_case_and_spacing():
     text = "Öne two. Three four five six.\nseven eight nine ten eleven. End"
-    got = repeats.units(text, 4)
-    assert [text[a:b] for a, b, _ in (got[0], got[-1])] == ["Öne two. Three four ", "nine ten eleven. End"]
-    assert all(len(text[a:b].split()) == 4 for a, b, _ in got)
-    assert [d for _, _, d in got] == [d for _, _, d in repeats.units(text.replace("T", "t").replace(" ", " \t"), 4)]
-    assert repeats.units("", 4) == repeats.units(" \n ", 4) == repeats.units("a b", 4) == []
+    got = repeats.units(text)
+    assert "".join(text[a:b] for a, b, _ in got) == text and text.index("seven") in [a for a, _, _ in got]
+    assert [d for _, _, d in got] == [d for _, _, d in repeats.units(text.replace("T", "t").replace(" ", " \t"))]
+    assert repeats.units("") == repeats.units(" \n ") == []
+    assert [d for _, _, d in repeats.units("a b")] != [d for _, _, d in repeats.units("b a")]
 
 
 def test_a_passage_without_a_whole_long_sentence_is_found(spark):
@@ -29,7 +30,7 @@ def test_a_passage_without_a_whole_long_sentence_is_found(spark):
     assert sorted((r.doc_id, r.first_id) for r in spans) == [(100 + i, i) for i in range(40)]
     for r in spans:
         gone = texts[r.doc_id][r.start:r.end].strip()
-        assert gone in passages[r.first_id] and len(gone.split()) >= 52 - 2 * (repeats.WINDOW - 1)
+        assert gone in passages[r.first_id] and len(gone.split()) >= 25
 
 
 def test_text_that_repeats_itself_keeps_its_first_words(spark):
@@ -43,8 +44,31 @@ def test_text_without_punctuation_has_units_too():
     passage = " ".join(f"w{rnd.randrange(5000)}" for _ in range(120))
     texts = ["start here " + passage + " end", "other words " + passage]
     a, b = ({digest for _, _, digest in repeats.units(text)} for text in texts)
-    assert a & b
-    assert len(repeats.units("and " * 200)) > 150
+    assert len(a & b) > 8
+    assert len(repeats.units("and " * 200)) == 8
+
+
+def test_documents_with_a_long_repeat_equal_those_of_a_plain_search(spark):
+    rnd = random.Random(12)
+    stock = [sentence(rnd, rnd.randrange(4, 40)) for _ in range(400)]
+    texts = {i: rnd.choice(["", "\n"]).join(rnd.choice(stock) if rnd.random() < 0.05 else sentence(rnd, 12) for _ in range(12)) for i in range(300)}
+    for i in range(0, 300, 6):  # 51 words of an earlier document
+        starts, at = [m.start() for m in re.finditer(r"\S+", texts[i])], rnd.randrange(40)
+        before, after = texts[i + 3].split(" ", 30)[:30], texts[i + 3].split(" ", 30)[30]
+        texts[i + 3] = " ".join(before) + " " + texts[i][starts[at]:starts[at + 51]] + after
+
+    def repeating(size):
+        seen, found = set(), set()
+        for i, text in texts.items():
+            words = text.lower().split()
+            runs = {tuple(words[j:j + size]) for j in range(len(words) - size + 1)}
+            if runs & seen:
+                found.add(i)
+            seen |= runs
+        return found
+
+    got = {r.doc_id for r in repeats.repeated_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert repeating(51) <= got <= repeating(25) and len(repeating(51)) >= 50
 
 
 def test_a_passage_inside_other_text_stays_once(spark):
@@ -59,7 +83,7 @@ def test_a_passage_inside_other_text_stays_once(spark):
     spans = [r for r in spans if r.doc_id != 3]  # repeats itself
     for r in spans:
         gone = texts[r.doc_id][r.start:r.end]
-        assert gone in passage and len(gone.split()) >= 54
+        assert gone in passage and len(gone.split()) >= 45
     cleaned = repeats.without_repeats(frame)
     assert cleaned.columns == frame.columns
     left = {r.doc_id: r.text for r in cleaned.collect()}
