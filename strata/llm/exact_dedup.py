@@ -48,12 +48,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         flagged.select(F.col(id_col).alias("_id"),
                        F.when(F.col("_near"), F.unhex(F.sha2(text, 256))).alias("_digest"),
                        *[c.alias(name) for name, c in carry.items()]), "exact-dedup")
-    groups = (rows.where("_digest IS NOT NULL").groupBy("_digest")
-              .agg(F.min("_id").alias("_keep"), F.count("*").alias("_size")).where("_size > 1"))
+    near = rows.where("_digest IS NOT NULL")
+    groups = common.stored(near.groupBy("_digest").agg(F.min("_id").alias("_keep"), F.count("*").alias("_size")), "exact-groups")
     alone = rows.where("_digest IS NULL").withColumns(
         {"_keep": F.col("_id"), "_size": F.lit(1).cast("bigint")})
-    grouped = rows.where("_digest IS NOT NULL").join(groups, "_digest", "left").withColumns(
-        {"_keep": F.coalesce("_keep", "_id"), "_size": F.coalesce("_size", F.lit(1))})
+    grouped = common.join_groups(near, groups, ["_digest"], "_size")
     return alone.unionByName(grouped).select(
         F.col("_id").alias(id_col), F.col("_keep").alias("keep_id"), F.col("_size").alias("group_size"),
         F.col("_id").eqNullSafe(F.col("_keep")).alias("kept"), *carry)

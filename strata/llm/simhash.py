@@ -115,13 +115,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``(id, fingerprint, component_id)`` for every row; the component is the
     smallest id of the group, the fingerprint 16 hexadecimal digits."""
     rows = common.stored(fingerprints(docs, id_col, text_col, shingle), "simhash")
-    codes = common.stored(rows.groupBy("code").agg(F.min("id").alias("first")), "simhash-codes")
+    codes = common.stored(rows.groupBy("code").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "simhash-codes")
     links = common.stored(close_links(codes.select("code"), distance).distinct(), "simhash-links")
     found = link_components(links).select(F.col("node").alias("code"), "component")
     groups = codes.join(found, "code", "left").withColumn("component", F.coalesce("component", "code"))
-    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(least, "component").select("code", "component_id")
-    return rows.join(named, "code").select(
+    groups = common.stored(groups, "simhash-groups")
+    least = groups.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("codes"))
+    named = common.join_groups(groups, common.stored(least, "simhash-least"), ["component"], "codes")
+    named = common.stored(named.select("code", "component_id", "copies"), "simhash-named")
+    return common.join_groups(rows, named, ["code"], "copies").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
