@@ -2,10 +2,8 @@
 
 Z-order puts each clustering column into buckets of about equally many rows
 and interleaves the bits of their numbers, so rows close on either column
-land in the same files. ``repartitionByRange`` on that value
-samples it to cut balanced ranges (a hot key spreads over several files
-instead of one), and sorting within each range keeps Parquet row-group
-min/max tight for both columns.
+land in the same files. That value is cut into balanced ranges, one a file, and
+sorting within each range keeps Parquet row-group min/max tight for both columns.
 """
 
 from __future__ import annotations
@@ -58,7 +56,13 @@ def with_zvalue(df: DataFrame, cols: list[str]) -> DataFrame:
 def zorder(df: DataFrame, cols: list[str], files: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by the Z-value of ``cols``."""
     shaped = with_zvalue(df, cols)
-    shaped = shaped.repartitionByRange(files, ZVALUE) if files else shaped.repartitionByRange(ZVALUE)
+    if files:  # quantiles of all rows, so that the same rows fall into the same files each time
+        cuts = shaped.approxQuantile(ZVALUE, [i / files for i in range(1, files)], 0.1 / files)
+        splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        number = F.size(F.filter(F.lit(splits[1:-1]).cast("array<double>"), lambda cut: cut <= F.col(ZVALUE)))
+        shaped = shaped.repartitionById(files, number)
+    else:
+        shaped = shaped.repartitionByRange(ZVALUE)
     return shaped.sortWithinPartitions(ZVALUE, *cols).drop(ZVALUE)
 
 

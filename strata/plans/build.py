@@ -43,6 +43,13 @@ def with_inputs(names: list[str]) -> set[str]:
     return out
 
 
+def raise_first(errors: dict[str, str]) -> None:
+    """Stop with the first of ``errors``, as text by table."""
+    if errors:
+        name, text = sorted(errors.items())[0]
+        raise RuntimeError(f"{name}: {text}")
+
+
 def build_tables(run: Run, names: list[str], workers: int = 8, rebuild: bool = False) -> dict[str, str]:
     """Build every listed silver and gold table that is missing, and the
     tables their jobs read, level by level.

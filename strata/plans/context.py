@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import session
 from strata.operators import quality
-from strata.sources import feeds
+from strata.sources import catalog, feeds
 from strata.sources.lake import Lake, TableMissing
 
 RULES_TABLE = "governance.data_quality_rules"
@@ -48,8 +48,17 @@ class Run:
     @classmethod
     def on(cls, spark: SparkSession, feed_dir: str, lake_root: str) -> "Run":
         """A run on the existing lake at ``lake_root``. Any job takes it in place
-        of its feed folder and then reads the tables that are there."""
-        return cls(spark, feed_dir, Lake(session.prepare(spark), lake_root))
+        of its feed folder and then reads the tables that are there. Each table it
+        writes can be read as ``layer.table`` in SQL."""
+        run = cls(spark, feed_dir, Lake(session.prepare(spark), lake_root))
+        run.lake.committed = lambda name: catalog.publish(run.lake, name)
+        return run
+
+    def name_tables(self) -> list[str]:
+        """Make all tables of the lake readable as ``layer.table`` in SQL, also those
+        that earlier runs wrote; new versions replace them from then on."""
+        self.lake.committed = lambda name: catalog.publish(self.lake, name)
+        return catalog.publish_all(self.lake)
 
     @property
     def clock(self) -> dt.datetime:

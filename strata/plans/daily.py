@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from strata import retail
 from strata.plans import governance
-from strata.plans.build import build_tables
+from strata.plans.build import build_tables, raise_first
 from strata.plans.context import Run
 from strata.sources import discovery
 from strata.sources.lake import filesystem
@@ -56,18 +56,12 @@ def _with_retries(step: Callable[[], object], retries: int, delay_s: float) -> o
     return None
 
 
-def _raise_first(errors: dict[str, str]) -> None:
-    if errors:
-        name, text = sorted(errors.items())[0]
-        raise RuntimeError(f"{name}: {text}")
-
-
 def _rebuild(run: Run, tables: list[str]) -> None:
     """Build all ``tables`` from today's bronze; a retry runs only what failed."""
     for name in [*run.errors]:
         del run.errors[name]
         run.times.pop(name, None)
-    _raise_first(build_tables(run, tables, rebuild=True))
+    raise_first(build_tables(run, tables, rebuild=True))
 
 
 def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
@@ -89,6 +83,7 @@ def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
                                               governance.VALIDATION_SCHEMA), retries, delay_s)
         _with_retries(lambda: run.lake.overwrite(governance.evaluate_sla(written, run.clock),
                                                  governance.SLA_TABLE), retries, delay_s)
+        run.name_tables()
         return written
     finally:
         _release(run, lock)

@@ -120,13 +120,16 @@ def build_all(run: Run, names: list[str]) -> None:
 
 
 def layer_table_counts(spark, feed_dir: str) -> DataFrame:
-    """Row counts of every bronze, silver and gold table after one run."""
+    """Row counts of every bronze, silver and gold table after one run; a table
+    whose job failed stops the report."""
+    from strata.plans.build import raise_first
     run = Run.start(spark, feed_dir, "layer-counts")
     names = ([f"bronze.{s}" for s in retail.BRONZE_SOURCES]
              + [f"silver.{t}" for t in retail.SILVER_TABLES]
              + [f"gold.{t}" for t in retail.GOLD_TABLES])
     build_all(run, names)
-    counts, _ = table_counts(run, names)
+    counts, errors = table_counts(run, names)
+    raise_first(errors)
     return counts
 
 

@@ -6,6 +6,8 @@ switch to atomically when it commits; the rows never change.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ def fact_zorder(spark, feed_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint, cluster_columns string")
 
 
+def version_cleanup(run: Run, names: list[str], keep: dt.timedelta = dt.timedelta(hours=168)) -> DataFrame:
+    """Delete versions of ``names`` that were replaced more than ``keep`` ago, and
+    report every version and what became of it."""
+    rows = [(name, version.number, version.written_at, version.rows, status)
+            for name in names for version, status in run.lake.expire(name, keep)]
+    return run.spark.createDataFrame(
+        rows, "table_name string, version int, written_at timestamp, row_count bigint, status string")
+
+
 def preview(df: DataFrame, n: int | None, order: list[str]) -> DataFrame:
     """The first ``n`` rows in the stated order (all rows without ``n``)."""
     ordered = df.orderBy(*order)

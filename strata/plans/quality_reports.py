@@ -110,8 +110,8 @@ def dq_rule_failures(spark, feed_dir: str) -> DataFrame:
 
 
 def run_ruled_silver(run: Run) -> None:
-    from strata.plans.build import build_tables
-    build_tables(run, [f"silver.{t}" for t in retail.RULED_TABLES])
+    from strata.plans.build import build_tables, raise_first
+    raise_first(build_tables(run, [f"silver.{t}" for t in retail.RULED_TABLES]))
 
 
 def quarantine_by_table(spark, feed_dir: str) -> DataFrame:

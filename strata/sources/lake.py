@@ -12,9 +12,9 @@ A table name is ``layer.table``. Three write shapes cover every job:
   partitioned table, e.g. one ``(table_name, pipeline_stage)`` slice of the
   quarantine. Writing an empty slice clears stale rows.
 
-Old versions are left in place for readers still using them. The statistics
-of a version are gathered while it is written (``observe``); they hold at
-least its row count.
+Old versions are left in place for readers still using them, until ``expire``
+deletes them. The statistics of a version are gathered while it is written
+(``observe``); they hold its row count and the run's clock.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+class Version(NamedTuple):
+    """One stored version of a table."""
+
+    number: int
+    written_at: dt.datetime
+    rows: int
+
+
 @dataclass
 class Lake:
     """Tables of one run under ``root``, stamped with the run's clock."""
@@ -82,6 +91,10 @@ class Lake:
     spark: SparkSession
     root: str
     clock: dt.datetime = field(default_factory=session.run_clock)
+    #: Called with the name of each table of which a version was committed.
+    committed: Callable[[str], None] | None = None
+    #: Version folders that this run wrote; no others are ever removed.
+    own: set[str] = field(default_factory=set)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Lake":
@@ -125,9 +138,45 @@ class Lake:
         values = {k: (int(v) if v is not None else None) for k, v in observation.get.items()}
         if before_commit is not None:
             before_commit(self.spark.read.parquet(target))
-        _write_text(self.spark, f"{target}/_STATS", json.dumps(values))
+        _write_text(self.spark, f"{target}/_STATS", json.dumps(values | {"written_at": int(self.clock.timestamp() * 1_000_000)}))
+        self.own.add(target)
+        if self.committed is not None:
+            self.committed(name)
         return self.table(name)
 
+    def versions(self, name: str) -> list[Version]:
+        """All committed versions of a table that are still stored, oldest first."""
+        found = []
+        for number in self._versions(name):
+            fs, path = filesystem(self.spark, f"{self.location(name)}/v={number:08d}/_STATS")
+            stats = json.loads(_read_text(self.spark, fs, path))
+            at = stats.get("written_at", fs.getFileStatus(path).getModificationTime() * 1000)
+            found.append(Version(number, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=at), stats["rows"]))
+        return found
+
+    def expire(self, name: str, keep: dt.timedelta) -> list[tuple[Version, str]]:
+        """Delete versions that were replaced more than ``keep`` before the run's clock.
+
+        Tells of each version whether it is ``current``, ``kept``, ``deleted`` or, if
+        another run wrote it, ``expired``: its folder is left to whoever manages the
+        storage. A version shares no file with another one.
+        """
+        versions = self.versions(name)
+        states = []
+        for version, after in zip(versions, [*versions[1:], None]):
+            folder = f"{self.location(name)}/v={version.number:08d}"
+            if after is None or self.clock - after.written_at <= keep:
+                state = "kept" if after else "current"
+            elif folder not in self.own:
+                state = "expired"
+            else:
+                fs, path = filesystem(self.spark, folder)
+                fs.delete(filesystem(self.spark, f"{folder}/_STATS")[1], False)  # no reader starts on it from here on
+                fs.delete(path, True)
+                state = "deleted"
+            states.append((version, state))
+        return states
+
     def stats(self, name: str) -> dict[str, int] | None:
         """Statistics recorded when the current version was written."""
         loc = self.current_location(name)

@@ -46,13 +46,15 @@ def run_to_end(stream: DataFrame, lake: Lake, name: str, sink: Callable[[DataFra
 
 # -- current-state upserts --------------------------------------------------------
 
-def checked_orders(run: Run, bronze: DataFrame) -> DataFrame:
-    """Order events typed and gated exactly as the silver job does; valid only."""
-    spec = retail.CDC_SPECS["orders"]
+def checked_changes(run: Run, source: str, bronze: DataFrame) -> DataFrame:
+    """Change events typed and gated exactly as the silver job does; valid only."""
+    spec = retail.CDC_SPECS[source]
     typed = shape.cdc_flatten(bronze, spec, run.clock)
-    rules = run.rule_sets().get("orders", [])
-    tagged = quality.tag(typed, rules, spec.key, "is_deleted")
-    return tagged.where(F.col(quality.VALID)).select(
+    return quality.tag(typed, run.rule_sets().get(source, []), spec.key, "is_deleted").where(F.col(quality.VALID))
+
+
+def checked_orders(run: Run, bronze: DataFrame) -> DataFrame:
+    return checked_changes(run, "orders", bronze).select(
         "order_id", "customer_id", "order_status", "total_amount", "order_date_raw",
         F.col("cdc_lsn").alias("last_lsn"), "is_deleted")
 
