@@ -86,6 +86,27 @@ def json_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return _with_file(stream)
 
 
+def json_records_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Multi-line JSON files, objects or arrays of them, typed by a stored schema.
+
+    What the schema has no place for is kept as a JSON object in ``_rescued_data``:
+    fields that are new since it was stored, and values that do not fit the type of
+    their column, which is then NULL. Fields inside nested objects are typed, not
+    compared; a new one there is left out.
+    """
+    whole = (spark.readStream.schema("content variant").option("singleVariantColumn", "content").option("multiLine", True)
+             .option("recursiveFileLookup", True).json(folder))
+    records = F.coalesce(F.try_variant_get("content", "$", "array<variant>"), F.array("content"))
+    rows = _with_file(whole.withColumn("record", F.explode(records))).drop("content")
+    fields = [f for f in schema.fields if f.name != RESCUED]
+    typed = {f.name: F.try_variant_get("record", f"$['{f.name}']", f.dataType.simpleString()) for f in fields}
+    held = F.map_filter(F.expr("try_variant_get(record, '$', 'map<string,variant>')"), lambda _, value: ~F.is_variant_null(value))
+    unfit = F.array(*[F.when(value.isNull(), F.lit(name)) for name, value in typed.items()])
+    rest = F.map_filter(held, lambda name, _: ~name.isin(*typed) | F.coalesce(F.array_contains(F.array_compact(unfit), name), F.lit(False)))
+    return rows.select(*[value.alias(name) for name, value in typed.items()],
+                       F.when(F.size(rest) > 0, F.to_json(rest)).alias(RESCUED), "source_file_name", "landed_at")
+
+
 def text_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line, the line in ``value``."""
     return _with_file(spark.readStream.text(folder))

@@ -124,7 +124,8 @@ def raw_stream(spark, lake: Lake, folder: str, source: str, file_format: str) ->
 
     Change feeds use their explicit envelope; other JSON feeds infer a
     schema once and keep it next to the checkpoints, so every later run
-    reads with the same schema. Unknown formats give ``None``.
+    reads with the same schema, and fields it lacks are rescued. Unknown
+    formats give ``None``.
     """
     if file_format == "csv":
         return raw.csv_stream(spark, folder)
@@ -134,7 +135,7 @@ def raw_stream(spark, lake: Lake, folder: str, source: str, file_format: str) ->
         if source in retail.CDC_ROW_TYPES:
             return raw.json_stream(spark, folder, StructType.fromDDL(retail.cdc_envelope(source)))
         schema = stored_schema(spark, lake, source, lambda: raw.infer_json_schema(spark, folder))
-        return raw.json_stream(spark, folder, schema)
+        return raw.json_records_stream(spark, folder, schema)
     return None
 
 

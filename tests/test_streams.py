@@ -64,6 +64,25 @@ def test_json_arrays_and_text_lines(spark, lake, tmp_path):
     assert lake.table("bronze.clickstream_logs").count() == 4
 
 
+def test_json_fields_that_appear_later_are_rescued(spark, lake, tmp_path):
+    folder = tmp_path / "raw" / "return_requests"
+
+    def load():
+        bronze_load.append_stream(bronze_load.raw_stream(spark, lake, str(folder), "return_requests", "json"), lake, "return_requests")
+        return {r.return_id: r for r in lake.table("bronze.return_requests").collect()}
+
+    write(str(folder / "1.json"), json.dumps([{"return_id": "R1", "order_id": 1, "refund": 2.5, "by": {"name": "é"}}, {"return_id": "R2", "order_id": None}]))
+    first = load()
+    assert (first["R1"].order_id, first["R1"].refund, first["R1"].by.name, first["R1"]._rescued_data) == (1, 2.5, "é", None)
+    write(str(folder / "2.json"), json.dumps({"return_id": "R3", "order_id": "ORD-7", "note": "left at\nthe door", "empty": None}))
+    write(str(folder / "3.json"), json.dumps([{"order_id": 4, "return_id": "R4", "more": {"a": [1]}}, {"return_id": "R5"}]))
+    rows = load()
+    assert len(rows) == 5 and rows["R3"].order_id is None and rows["R4"].order_id == 4 and rows["R5"]._rescued_data is None
+    assert json.loads(rows["R3"]._rescued_data) == {"order_id": "ORD-7", "note": "left at\nthe door"}
+    assert json.loads(rows["R4"]._rescued_data) == {"more": {"a": [1]}}
+    assert len(load()) == 5
+
+
 @pytest.fixture
 def order_feed(spark, tmp_path, small_dir):
     """The small order events split into several files by landing time, so a
