@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import ahocorasick
 import pyarrow as pa
@@ -41,6 +41,10 @@ NOTICES = {
     "lesser general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl-2.0",
+    # how the usual texts of these licences begin; they do not give their own names
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
 #: How freely texts under a licence may be reused, by the start of its label.
 FREEDOM = {
@@ -112,13 +116,13 @@ def _automaton(phrases: tuple[str, ...]) -> ahocorasick.Automaton:
     return automaton
 
 
-def scan(text: bytes | None, phrases: Sequence[str] = tuple(NOTICES)) -> tuple[int, list[tuple[str, int]], list[str], float]:
-    """``(words, places, tagged licences, score)``; a place is a phrase and the
-    number of its first word."""
+def scan(text: bytes | None, notices: Mapping[str, str] = NOTICES) -> tuple[int, list[tuple[str, int]], list[str], float]:
+    """``(words, places, tagged licences, score)``; a place is a phrase of
+    ``notices`` and the number of its first word."""
     words = (text or b"").translate(_WORDS).split()
     line = f" {b' '.join(words).decode()} "
     places, tagged, seen, at = [], False, 0, 0
-    for end, phrase in _automaton(tuple(phrases)).iter(line):
+    for end, phrase in _automaton(tuple(notices)).iter(line):
         seen += line.count(" ", at, end)  # spaces before the one that ends the phrase
         at = end
         if phrase == _TAG:
@@ -127,7 +131,7 @@ def scan(text: bytes | None, phrases: Sequence[str] = tuple(NOTICES)) -> tuple[i
             places.append((phrase, seen - 1 - phrase.count(" ")))
     read = [evaluate(m) for m in _TAGGED.findall(text.decode())] if tagged else []
     named = [name for _, names in read for name in names]
-    values = [freedom(NOTICES.get(phrase, phrase)) for phrase, _ in places] + [value for value, names in read if names]
+    values = [freedom(notices[phrase]) for phrase, _ in places] + [value for value, names in read if names]
     return len(words), places, named, min(values, default=UNSTATED)
 
 
@@ -136,16 +140,17 @@ SCHEMA = (T.StructType().add("n_words", "long")
           .add("tagged", T.ArrayType(T.StringType())).add("score", "double"))
 
 
-def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, text_col: str = "text", notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """Replace ``text_col`` by ``n_words``, ``places`` of phrases, ``tagged``
-    licences and ``score``."""
+    licences and ``score``. ``notices`` maps phrases, as words in lower case, to
+    licence labels."""
     rest = [c for c in docs.columns if c != text_col and c not in SCHEMA.names]
     schema = T.StructType([docs.schema[c] for c in rest] + SCHEMA.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = pa.list_(pa.struct([("phrase", pa.string()), ("word", pa.int64())]))
         for batch in batches:
-            found = [scan(text.as_py()) for text in batch.column(len(rest))]
+            found = [scan(text.as_py(), notices) for text in batch.column(len(rest))]
             n, places, tagged, score = zip(*found) if found else ((), (), (), ())
             places = [[{"phrase": p, "word": w} for p, w in own] for own in places]
             columns = zip((n, places, tagged, score), (pa.int64(), place, pa.list_(pa.string()), pa.float64()))

@@ -55,7 +55,8 @@ def write(path: str, rules: Mapping[str, str]) -> None:
     texts = [text for _, *pair in ranked for text in pair]
     lengths = sorted({len(r.partition("/")[2].encode()) + 1 for r in rules})
     with open(path, "wb") as out:
-        np.array([len(ranked), len(lengths)], np.int64).tofile(out)
+        hosts = max((len(r.partition("/")[0].encode()) for r in rules), default=0)
+        np.array([len(ranked), len(lengths), hosts], np.int64).tofile(out)
         np.array([digest for digest, _, _ in ranked], np.uint64).tofile(out)
         np.array(lengths, np.int64).tofile(out)
         np.cumsum([0, *map(len, texts)], dtype=np.int64).tofile(out)
@@ -67,8 +68,8 @@ class Rules:
 
     def __init__(self, path: str):
         data = np.asarray(np.memmap(path, np.uint8, "r"))
-        n, m = map(int, data[:16].view(np.int64))
-        edges = 16 + 8 * np.cumsum([0, n, m, 2 * n + 1])
+        n, m, self.longest = map(int, data[:24].view(np.int64))
+        edges = 24 + 8 * np.cumsum([0, n, m, 2 * n + 1])
         self.digests = data[edges[0]:edges[1]].view(np.uint64)
         self.lengths = data[edges[1]:edges[2]].view(np.int64).tolist()
         self.ends, self.text = data[edges[2]:edges[3]].view(np.int64), data[edges[3]:]
@@ -81,6 +82,8 @@ class Rules:
         tried, owner = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
             host, path = host.encode(), path.encode()
+            if len(host) > self.longest:  # no rule fits more than the labels at its end
+                host = host[-self.longest - 1:].partition(b".")[2]
             while host:
                 tries = [host + path[:n] for n in self.lengths if n <= len(path)]
                 tried += tries

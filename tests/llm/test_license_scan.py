@@ -35,3 +35,13 @@ def test_odd_rows_and_tags(spark):
     assert got[3].tagged == ["apache-2.0", "gpl-2.0"] and got[3].score == 1.0
     assert got[4].places[0].word == 200_000 and got[4].score == 0.0 and got[5].score == 0.5
     assert ls.scan_licenses(frame.limit(0)).collect() == []
+
+
+def test_usual_licence_texts_and_own_phrases(spark):
+    rows = [("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+            ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",),
+            ("House rules apply.",)]
+    frame = spark.createDataFrame(rows, "text string")
+    assert [r.score for r in ls.scan_licenses(frame).collect()] == [1.0, 1.0, 0.5]
+    got = ls.scan_licenses(frame, notices={"house rules": "reserved"}).collect()
+    assert [[p.phrase for p in r.places] for r in got] == [[], [], ["house rules"]] and got[2].score == 0.0

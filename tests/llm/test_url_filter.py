@@ -8,7 +8,8 @@ from strata.llm import url_filter
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow", "a.b/x": "block", "b/x/y": "allow"}
 URLS = ["http://Blog.Example.NET/en/1?x", "https://example.net/de/", "https://myexample.net", "http://x.net/", "http://xexample.com/de/",
         "http://www.example.com/de/1#top", "https://q.org/fr/a?b", "https://q.org/FR/a", "http://a.b/x/y", None, "", "no scheme/de/",
-        "http://", "x://y://example.net/en/", "http://example.com:80/de/", "http://a.b/x?/y", "http://ünï.net/ü", "http://net/en/" + "z" * 90_000]
+        "http://", "x://y://example.net/en/", "http://example.com:80/de/", "http://a.b/x?/y", "http://ünï.net/ü", "http://net/en/" + "z" * 90_000,
+        "http://" + "a." * 50_000 + "example.net/en/", "http://" + "a" * 100_000 + "/", "http://sample.net/", "http://a.b.net/"]
 
 
 def plain(url):
