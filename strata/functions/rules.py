@@ -15,6 +15,8 @@ failure report.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +42,9 @@ _COMPARE = {
 }
 
 
+_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+
+
 @dataclass(frozen=True)
 class Rule:
     table_name: str
@@ -75,6 +80,27 @@ def rules_for_table(rules: DataFrame, table: str | None, columns: list[str] | No
                                  r.rule_value or ""))
 
 
+def problem(rule: Rule, tables: dict[str, list[str]], is_pattern: Callable[[str], bool]) -> str | None:
+    """Why a rule cannot be judged on the columns of ``tables``, or None if it can."""
+    if rule.table_name not in tables:
+        return "UNKNOWN_TABLE"
+    columns, value = tables[rule.table_name], (rule.rule_value or "").strip()
+    if rule.column_name not in columns:
+        return "UNKNOWN_COLUMN"
+    if rule.rule_type not in RULE_TYPES:
+        return "UNKNOWN_TYPE"
+    if rule.rule_type == "not_null":
+        return None
+    usable = bool(value)
+    if rule.rule_type in _COMPARE:
+        usable = _NUMBER.fullmatch(value) is not None
+    elif rule.rule_type == "less_than_equal_column":
+        usable = rule.rule_value in columns
+    elif rule.rule_type == "regex":
+        usable = usable and is_pattern(rule.rule_value)
+    return None if usable else "BAD_VALUE"
+
+
 def judgeable(rule: Rule, columns: list[str]) -> bool:
     """Whether the rule names a known type, existing columns and an operand."""
     if rule.rule_type not in RULE_TYPES or rule.column_name not in columns:

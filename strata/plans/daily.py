@@ -1,5 +1,5 @@
 """The daily run: gate, discover, load the sources that the registry enables
-into bronze, rebuild silver and gold, then audit, reconcile and check SLAs,
+into bronze, list quality rules that cannot be judged, rebuild silver and gold, then audit, reconcile and check SLAs,
 strictly in that order.
 
 Only one run may be active per lakehouse root: a run claims a lock file
@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from strata import retail
-from strata.plans import governance
+from strata.plans import governance, quality_reports
 from strata.plans.build import build_tables, raise_first
 from strata.plans.context import Run
 from strata.sources import discovery
@@ -72,6 +72,7 @@ def daily(run: Run, retries: int = 2, delay_s: float = 300.0) -> DataFrame:
             lambda: discovery.raw_inventory(run).count(),
             lambda: discovery.registry(run),
             lambda: bronze_load.load_enabled_feeds(run),
+            lambda: run.lake.overwrite(quality_reports.rule_problems(run), quality_reports.PROBLEMS_TABLE),
         ]
         tables = [f"silver.{t}" for t in retail.SILVER_TABLES] + [f"gold.{t}" for t in retail.GOLD_TABLES]
         steps.append(lambda: _rebuild(run, tables))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import retail
+from strata.functions import rules as R
 from strata.operators import quality
 from strata.plans import silver
 from strata.plans.context import RULES_TABLE, Run
@@ -76,6 +78,31 @@ def rules_seed_defaults(spark, feed_dir: str, defaults: list[tuple] | None = Non
     return run.lake.overwrite(seeded, RAW_RULES_TABLE)
 
 
+PROBLEMS_TABLE = "governance.rule_problems"
+
+
+def rule_problems(run: Run) -> DataFrame:
+    """Enabled rules that cannot be judged, each with the first reason that applies.
+    Such a rule would reject every row of its table, or do nothing at all."""
+    pattern = run.spark._jvm.java.util.regex.Pattern
+
+    def is_pattern(text: str) -> bool:
+        try:
+            return pattern.compile(text) is not None
+        except IllegalArgumentException:
+            return False
+
+    tables = {table: silver.typed_rows(run, table).columns for table in retail.RULED_TABLES}
+    rules = R.rules_for_table(run.rules(), None)
+    found = [(rule.table_name, rule.column_name, rule.rule_type, rule.rule_value, R.problem(rule, tables, is_pattern)) for rule in rules]
+    return run.spark.createDataFrame(
+        [row for row in found if row[-1]], "table_name string, column_name string, rule_type string, rule_value string, problem string")
+
+
+def quality_rule_check(spark, feed_dir: str) -> DataFrame:
+    return rule_problems(Run.start(spark, feed_dir, "rule-check"))
+
+
 # -- gate reports -------------------------------------------------------------
 
 def dq_counts(spark, feed_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import rules as R
 from strata.operators import quality
+from strata.plans import quality_reports
 
 
 def rule(column, kind, value=None, table="t"):
@@ -133,3 +136,20 @@ def test_quarantine_rows_keep_the_record_as_json(spark):
                                            "source_name": "orders", "table_name": "orders"}
     assert (row.error_reason, row.pipeline_stage, row.table_name) == \
         ("One or more DQ rules failed", "bronze_to_silver", "orders")
+
+
+def test_rules_that_cannot_be_judged_are_listed_with_the_first_reason(spark, small_dir, tmp_path):
+    rows = [("orders", "order_id", "not_null", None), ("orders", "total_amount", "greater_than", " 1.5e2 "), ("orders", "city", "regex", "^[A-Z]+$"),
+            ("nowhere", "x", "magic", None), ("orders", "stock", "magic", "1"), ("orders", "city", "magic", "1"), ("orders", "city", "regex", "("),
+            ("orders", "total_amount", "less_than", "1_000"), ("orders", "total_amount", "less_than", "nan"), ("orders", "city", "allowed_values", " "),
+            ("orders", "order_id", "less_than_equal_column", "stock"), ("orders", "city", "regex", None), ("orders", "city", "regex", "(")]
+    rules = spark.createDataFrame([(*r, "made up", "critical", " TRUE ") for r in rows] + [("off", "x", "y", "z", "made up", "critical", "false")],
+                                  "table_name string, column_name string, rule_type string, rule_value string, error_message string, severity string, enabled string")
+    for name in os.listdir(small_dir):
+        if name != "quality_rules.parquet":
+            os.symlink(f"{small_dir}/{name}", tmp_path / name)
+    rules.write.parquet(f"{tmp_path}/quality_rules.parquet")
+    got = {tuple(r)[1:4]: r.problem for r in quality_reports.quality_rule_check(spark, str(tmp_path)).collect()}
+    assert got == {("x", "magic", None): "UNKNOWN_TABLE", ("stock", "magic", "1"): "UNKNOWN_COLUMN", ("city", "magic", "1"): "UNKNOWN_TYPE",
+                   **{r[1:]: "BAD_VALUE" for r in rows[6:12]}}
+    assert quality_reports.quality_rule_check(spark, small_dir).collect() == []
