@@ -152,4 +152,5 @@ def test_rules_that_cannot_be_judged_are_listed_with_the_first_reason(spark, sma
     got = {tuple(r)[1:4]: r.problem for r in quality_reports.quality_rule_check(spark, str(tmp_path)).collect()}
     assert got == {("x", "magic", None): "UNKNOWN_TABLE", ("stock", "magic", "1"): "UNKNOWN_COLUMN", ("city", "magic", "1"): "UNKNOWN_TYPE",
                    **{r[1:]: "BAD_VALUE" for r in rows[6:12]}}
-    assert quality_reports.quality_rule_check(spark, small_dir).collect() == []
+    listed = quality_reports.quality_rule_check(spark, small_dir).collect()  # a rule of a feed that no job checks
+    assert [(r.table_name, r.problem) for r in listed] == [("return_requests", "UNKNOWN_TABLE")]
