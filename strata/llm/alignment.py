@@ -40,14 +40,19 @@ from strata.llm import bpe, common
 #: Pairs whose counts are sent to every executor: 16 bytes each.
 LISTED = 1 << 20
 #: Parts of texts, and characters of them, that a task remembers before it starts afresh.
-REMEMBERED = 200_000, 10_000_000
+REMEMBERED = 400_000, 20_000_000
 #: Parts of one text that are held together.
 AT_ONCE = 200_000
 
+#: Parts that are encoded as one text.
+TOGETHER = 64
+
 _SPACE, _OTHER = f"[{bpe._SPACES}]", f"[{bpe._SPACES.replace(' ', '')}]"
 #: A space and all that follows, up to a space that stands after no white space.
 _PART = re.compile(f" {_SPACE}*(?:[^{bpe._SPACES}]+(?:{_OTHER}{_SPACE}*)?)*")
 
+_BLANK = {chr(c) for c in range(0x3001) if re.match(_SPACE, chr(c))}
+
 
 class Pieces:
     """A sentencepiece model and the bytes of its pieces."""
@@ -93,23 +98,33 @@ def _last_of_component(a_end: np.ndarray, b_end: np.ndarray) -> np.ndarray:
     return step - len(a_end)
 
 
+def _gives_back(part: str, model: Pieces) -> bool:
+    return b"".join([model.text[i] for i in model.encode([part])[0]]) == part.encode()
+
+
 def align_parts(parts: Sequence[str], vocab: bpe.Vocabulary, model: Pieces) -> Aligned:
     """Align distinct parts. One that its pieces do not give back has no groups
     and -1 tokens."""
-    words = [vocab.words(part) for part in parts]
-    merged = iter(vocab.merge([word.encode() for found in words for word in found]))
-    a_ids = [b"".join(itertools.islice(merged, len(found))) for found in words]
-    b_ids = model.encode(parts)
-    good = np.array([b"".join([model.text[i] for i in ids]) == part.encode() for ids, part in zip(b_ids, parts)], bool)
-    a_ids = [ids if ok else b"" for ids, ok in zip(a_ids, good)]
-    b_ids = [ids if ok else [] for ids, ok in zip(b_ids, good)]
-    a = np.frombuffer(b"".join(a_ids), np.int32).astype(np.int64)
-    b = np.fromiter(itertools.chain.from_iterable(b_ids), np.int64)
-    n_a, n_b = np.array([len(ids) // 4 for ids in a_ids], np.int64), np.array([len(ids) for ids in b_ids], np.int64)
-    numbers = np.full((len(parts), 4), -1)
-    if not len(a):
-        return Aligned(numbers, [""] * len(parts), [b""] * len(parts))
+    loose = [i + 1 for i, part in enumerate(parts) if part[-1] in _BLANK]  # the next part would change how these are cut
+    cuts = sorted({*range(TOGETHER, len(parts), TOGETHER), *loose, len(parts)})
+    texts = ["".join(parts[i:j]) for i, j in zip([0, *cuts], cuts)]
+    b = np.fromiter(itertools.chain.from_iterable(model.encode(texts)), np.int64)
+    if b"".join(map(model.text.__getitem__, b.tolist())) != "".join(texts).encode():
+        good = np.array([_gives_back(part, model) for part in parts])
+        if good.all():
+            raise ValueError("the model cuts texts across spaces")
+        numbers, groups, pairs = np.full((len(parts), 4), -1), np.full(len(parts), "", object), np.full(len(parts), b"", object)
+        if good.any():
+            numbers[good], groups[good], pairs[good] = align_parts([parts[i] for i in np.flatnonzero(good)], vocab, model)
+        return Aligned(numbers, groups.tolist(), pairs.tolist())
+
+    words = [word for text in texts for word in vocab.words(text)]
+    distinct = list(set(words))
+    coded = dict(zip(distinct, vocab.merge([word.encode() for word in distinct])))
+    a = np.frombuffer(b"".join(map(coded.__getitem__, words)), np.int32).astype(np.int64)
     a_end, b_end = np.cumsum(vocab.size[a]), np.cumsum(model.size[b])
+    ends = np.cumsum([len(part.encode()) for part in parts])
+    a_upto, b_upto = (np.r_[0, np.searchsorted(end, ends) + 1] for end in (a_end, b_end))
     last = _last_of_component(a_end, b_end)
 
     first = np.searchsorted(b_end, a_end - vocab.size[a], side="right")
@@ -117,19 +132,28 @@ def align_parts(parts: Sequence[str], vocab: bpe.Vocabulary, model: Pieces) -> A
     upto = np.cumsum(links)
     other = np.repeat(first - upto + links, links) + np.arange(upto[-1])
     pairs = (np.repeat(a, links) << 32 | b[other]).tobytes()
+    upto = np.r_[0, upto][a_upto]
+    n_groups = np.diff(np.r_[0, np.cumsum(last[len(a):] == np.arange(len(b)))][b_upto])
+    return Aligned(np.stack([np.diff(a_upto), np.diff(b_upto), n_groups, np.diff(upto)], axis=1),
+                   _spelled(a, b, last, a_upto + b_upto),
+                   [pairs[i:j] for i, j in itertools.pairwise((8 * upto).tolist())])
+
 
+@functools.lru_cache(maxsize=1)
+def _numerals(size: int) -> list[str]:
+    """Every id below ``size``, followed by each separator and by none."""
+    return [f"{i}{mark}" for i in range(size) for mark in (",", "|", ";", "")]
+
+
+def _spelled(a: np.ndarray, b: np.ndarray, last: np.ndarray, upto: np.ndarray) -> list[str]:
+    """The groups between each two of ``upto`` tokens."""
     order = np.argsort(2 * last + np.r_[np.zeros(len(a), np.int64), np.ones(len(b), np.int64)], kind="stable")
     label, kind = last[order], order >= len(a)
-    same = label[1:] == label[:-1]
-    between = np.r_[np.where(same, np.where(kind[1:] == kind[:-1], 0, 1), 2), 3]
-    ends = np.cumsum(n_a + n_b)
-    between[ends[good] - 1] = 3
-    shown = [f"{i}{',|;'[k:k + 1]}" for i, k in zip(np.r_[a, b][order].tolist(), between.tolist())]
-    groups = ["".join(shown[i:j]) for i, j in zip([0, *ends.tolist()], ends.tolist())]
-    upto = np.r_[0, upto][np.r_[0, np.cumsum(n_a)]]
-    n_groups = np.diff(np.r_[0, np.cumsum(last[len(a):] == np.arange(len(b)))][np.r_[0, np.cumsum(n_b)]])
-    numbers[good] = np.stack([n_a, n_b, n_groups, np.diff(upto)], axis=1)[good]
-    return Aligned(numbers, groups, [pairs[8 * i:8 * j] for i, j in zip(upto[:-1].tolist(), upto[1:].tolist())])
+    mark = np.r_[np.where(label[1:] != label[:-1], 2, kind[1:] != kind[:-1]), 3]
+    mark[upto[1:] - 1] = 3
+    ids = np.r_[a, b]
+    tokens = list(map(_numerals(1 << int(ids.max()).bit_length()).__getitem__, (4 * ids[order] + mark).tolist()))
+    return ["".join(tokens[i:j]) for i, j in itertools.pairwise(upto.tolist())]
 
 
 class Counts:
@@ -139,32 +163,34 @@ class Counts:
     def __init__(self, path: str):
         self.pairs, self.n, self.top = np.memmap(path, np.int64, "r").reshape(3, -1)
 
-    def of(self, aligned: Aligned) -> tuple[np.ndarray, list[bytes]]:
-        """For each part its best links, the sum of counts and the number of links
-        without a count; and the pairs of the latter."""
-        size = np.array([len(pairs) // 8 for pairs in aligned.pairs])
-        pairs = np.frombuffer(b"".join(aligned.pairs), np.int64)
+    def of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which pairs are listed, their counts, and which of them are the best."""
         at = np.searchsorted(self.pairs, pairs)  # the file ends with a pair above all others
         known = self.pairs[at] == pairs
-        sums = np.cumsum([known & (self.top[at] == 1), np.where(known, self.n[at], 0), ~known], axis=1, dtype=np.int64)
-        edges = np.r_[0, np.cumsum(size)]
-        numbers = np.diff(np.pad(sums, ((0, 0), (1, 0)))[:, edges], axis=1).T
-        missing = [pairs[i:j][~known[i:j]].tobytes() if n else b""
-                   for i, j, n in zip(edges[:-1].tolist(), edges[1:].tolist(), numbers[:, 2].tolist())]
-        return numbers, missing
+        return known, np.where(known, self.n[at], 0), known & (self.top[at] == 1)
+
+
+def _parts(text: str) -> Iterator[list[str]]:
+    """The parts of a text, not too many at a time."""
+    if len(text) < 2 * AT_ONCE:
+        yield _PART.findall(" " + text)
+    else:
+        parts = _PART.finditer(" " + text)
+        while block := [part.group() for part in itertools.islice(parts, AT_ONCE)]:
+            yield block
 
 
 class Aligner:
     """Aligns texts and remembers the parts it met."""
 
-    def __init__(self, vocab: bpe.Vocabulary, model: Pieces, counts: Counts | None = None):
-        self.vocab, self.model, self.counts = vocab, model, counts
+    def __init__(self, vocab: bpe.Vocabulary, model: Pieces):
+        self.vocab, self.model = vocab, model
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.size = 0
-        self.numbers = np.empty((0, 7 if self.counts else 4), np.int64)
+        self.numbers = np.empty((0, 4), np.int64)
         self.groups: list[str] = []
         self.pairs: list[bytes] = []
 
@@ -175,26 +201,21 @@ class Aligner:
         if not fresh:
             return
         found = align_parts(fresh, self.vocab, self.model)
-        numbers, pairs = found.numbers, found.pairs
-        if self.counts:
-            more, pairs = self.counts.of(found)
-            numbers = np.hstack([numbers, more])
         held = len(self.groups)
         self.known.update(zip(fresh, range(held, held + len(fresh))))
         self.size += sum(map(len, fresh))
         if held + len(fresh) > len(self.numbers):
-            self.numbers = np.vstack([self.numbers[:held], np.zeros((held + 2 * len(fresh), numbers.shape[1]), np.int64)])
-        self.numbers[held:held + len(fresh)] = numbers
+            self.numbers = np.vstack([self.numbers[:held], np.zeros((held + 2 * len(fresh), 4), np.int64)])
+        self.numbers[held:held + len(fresh)] = found.numbers
         self.groups += found.groups
-        self.pairs += pairs
+        self.pairs += found.pairs
 
     def blocks(self, texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
         """For each text in turn its number and which known parts it consists of; a
         very long text comes in several pieces."""
         waiting, size = [], 0
         for row, text in enumerate(texts):
-            parts = _PART.finditer(" " + text) if text else iter(())
-            while block := [part.group() for part in itertools.islice(parts, AT_ONCE)]:
+            for block in _parts(text) if text else ():
                 waiting.append((row, block))
                 size += len(block)
                 if size >= AT_ONCE:
@@ -208,26 +229,54 @@ class Aligner:
             yield row, np.fromiter(map(self.known.__getitem__, block), np.int64, len(block))
 
 
-def pair_counts(docs: DataFrame, vocab_path: str, model_path: str, text_col: str = "text") -> DataFrame:
-    """``(pair, n)``: in how many documents a token of A overlaps one of B; a pair
-    is the id of A times 2 to the 32, plus that of B."""
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
+
+
+def _lists(rows: list[np.ndarray], kind: type) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()),
+                                    pa.array(np.concatenate([*rows, np.empty(0, kind)]).astype(kind)))
+
+
+def linked(docs: DataFrame, vocab_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, n_a, n_b, n_groups, n_links, groups, pairs, times)`` of every row: each
+    pair of ids that is linked in the text, and how often. A pair is the id of A times
+    2 to the 32, plus that of B."""
+    schema = T.StructType([docs.schema[id_col], *[T.StructField(c, T.LongType()) for c in NUMBERS], T.StructField("groups", T.StringType()),
+                           T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(bpe.vocabulary(vocab_path), pieces(model_path))
         for batch in batches:
-            held: dict[int, np.ndarray | None] = {}
-            for row, parts in aligner.blocks(batch.column(0).to_pylist()):
-                parts = np.unique(parts)
-                if (aligner.numbers[parts, 0] < 0).any():
-                    held[row] = None
-                elif held.get(row, ()) is not None:
-                    found = np.frombuffer(b"".join([aligner.pairs[i] for i in parts.tolist()]), np.int64)
-                    held[row] = np.unique(np.r_[held[row], found] if row in held else found)
-            pairs = [found for found in held.values() if found is not None]
-            pair, n = np.unique(np.concatenate([*pairs, np.empty(0, np.int64)]), return_counts=True)
+            sums = np.zeros((len(batch), 4), np.int64)
+            groups: list[list[str]] = [[] for _ in sums]
+            links: list[list[bytes]] = [[] for _ in sums]
+            bad = np.zeros(len(batch), bool)
+            for row, parts in aligner.blocks(batch.column(1).to_pylist()):
+                found = aligner.numbers[parts]
+                bad[row] |= (found[:, 0] < 0).any()
+                sums[row] += found.sum(axis=0)
+                parts = parts.tolist()
+                groups[row].append(";".join(map(aligner.groups.__getitem__, parts)))
+                links[row].append(b"".join(map(aligner.pairs.__getitem__, parts)))
+            sums[bad] = 0
+            held = [np.unique(np.frombuffer(b"" if b else b"".join(x), np.int64), return_counts=True) for x, b in zip(links, bad)]
+            texts = pa.array(["" if b else ";".join(g) for g, b in zip(groups, bad)], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, sums.T), texts, _lists([x for x, _ in held], np.int64), _lists([n for _, n in held], np.int32)],
+                schema.names)
+
+    return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
+def pair_counts(links: DataFrame) -> DataFrame:
+    """``(pair, n)``: in how many documents a pair is linked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
-    return docs.select(text_col).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return links.select("pairs").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def _listed(counts: DataFrame) -> str:
@@ -246,39 +295,32 @@ def align(docs: DataFrame, vocab_path: str, model_path: str, id_col: str = "doc_
     ``carry``, only these expressions over it are kept. ``n_best`` links have a
     pair that is in as many documents as any pair with the same id of A.
     """
-    counts = common.stored(pair_counts(docs, vocab_path, model_path, text_col), "pair-counts")
+    carry = carry or {"groups": F.col("groups")}
+    links = linked(docs, vocab_path, model_path, id_col, text_col).withColumns(carry)
+    links = common.stored(links.select(id_col, *NUMBERS, *carry, "pairs", "times", F.monotonically_increasing_id().alias("row")), "aligned")
+    counts = common.stored(pair_counts(links), "pair-counts")
     a = F.shiftright("pair", 32)
     most = counts.groupBy(a.alias("a")).agg(F.max("n").alias("most"))  # at most one row for each id of A
     usual = counts.withColumn("a", a).join(F.broadcast(most), "a").select("pair", "n", (F.col("n") == F.col("most")).alias("top"))
     file = _listed(usual)
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    schema = T.StructType([docs.schema[id_col], *[T.StructField(c, T.LongType()) for c in numbers],
-                           T.StructField("groups", T.StringType()), T.StructField("rare", T.ArrayType(T.LongType()))])
+    rest = [c for c in links.columns if c not in ("pairs", "times")]
+    schema = T.StructType([*[links.schema[c] for c in rest], T.StructField("best", T.LongType()), T.StructField("total", T.LongType()),
+                           T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(bpe.vocabulary(vocab_path), pieces(model_path), Counts(SparkFiles.get(file)))
+        listed = Counts(SparkFiles.get(file))
         for batch in batches:
-            sums = np.zeros((len(batch), 7), np.int64)
-            groups: list[list[str]] = [[] for _ in sums]
-            rare: list[list[bytes]] = [[] for _ in sums]
-            bad = np.zeros(len(batch), bool)
-            for row, parts in aligner.blocks(batch.column(1).to_pylist()):
-                found = aligner.numbers[parts]
-                bad[row] |= (found[:, 0] < 0).any()
-                sums[row] += found.sum(axis=0)
-                groups[row].append(";".join(map(aligner.groups.__getitem__, parts.tolist())))
-                rare[row] += [aligner.pairs[i] for i in parts[found[:, 6] > 0].tolist()]
-            sums[bad] = 0
-            left = [np.frombuffer(b"".join(x) if not b else b"", np.int64) for x, b in zip(rare, bad)]
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, left)]), pa.int32()), pa.array(np.concatenate([*left, np.empty(0, np.int64)])))
-            texts = pa.array(["" if b else ";".join(g) for g, b in zip(groups, bad)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums.T[:6]), texts, lists], schema.names)
-
-    carry = carry or {"groups": F.col("groups")}
-    found = docs.select(id_col, text_col).mapInArrow(run, schema).withColumns(carry)
-    found = common.stored(found.select(id_col, *numbers, *carry, "rare", F.monotonically_increasing_id().alias("row")), "aligned")
+            lists, times = batch.column(len(rest)), batch.column(len(rest) + 1).flatten().to_numpy()
+            pairs, edges = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+            known, n, top = listed.of(pairs)
+            best, total = (np.diff(np.r_[0, np.cumsum(x)][edges]) for x in (times.astype(np.int64) * top, times * n))
+            again = np.where(known, 0, times)
+            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(again)][edges], pa.int32()), pa.array(np.repeat(pairs, again)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(rest)], pa.array(best), pa.array(total), rare], schema.names)
+
+    found = common.stored(links.select(*rest, "pairs", "times").mapInArrow(run, schema), "aligned-counts")
     rare = found.select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("links"))
     more = (rare.join(usual, "pair").groupBy("row")
             .agg(F.sum(F.when(F.col("top"), F.col("links")).otherwise(0)).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more_sum")))
-    best, total = (F.col(c) + F.coalesce(m, F.lit(0)) for c, m in (("n_best", "more_best"), ("count_sum", "more_sum")))
-    return found.join(more, "row", "left").select(id_col, *numbers[:4], best.alias("n_best"), total.alias("count_sum"), *carry)
+    best, total = (F.col(c) + F.coalesce(m, F.lit(0)) for c, m in (("best", "more_best"), ("total", "more_sum")))
+    return found.join(more, "row", "left").select(id_col, *NUMBERS, best.alias("n_best"), total.alias("count_sum"), *carry)
