@@ -57,7 +57,8 @@ def zorder(df: DataFrame, cols: list[str], files: int | None = None) -> DataFram
     """Rows range-partitioned and sorted by the Z-value of ``cols``."""
     shaped = with_zvalue(df, cols)
     if files:  # quantiles of all rows, so that the same rows fall into the same files each time
-        cuts = shaped.approxQuantile(ZVALUE, [i / files for i in range(1, files)], 0.1 / files)
+        steps = [i / files for i in range(1, files)]
+        cuts = shaped.approxQuantile(ZVALUE, steps, 0.1 / files) if steps else []
         splits = [-math.inf, *sorted(set(cuts)), math.inf]
         number = F.size(F.filter(F.lit(splits[1:-1]).cast("array<double>"), lambda cut: cut <= F.col(ZVALUE)))
         shaped = shaped.repartitionById(files, number)

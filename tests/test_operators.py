@@ -211,3 +211,9 @@ def test_an_extreme_value_leaves_the_clustering_of_both_columns_tight(spark, scr
     for column in "ab":
         hit = [p for p in parts if p[f"min_{column}"] <= 5000 <= p[f"max_{column}"]]
         assert len(hit) <= 8, (column, len(hit))
+
+
+def test_one_file_and_an_empty_table_can_be_clustered(spark):
+    df = spark.range(100).selectExpr("id AS a", "id % 7 AS b")
+    assert layout.zorder(df, ["a", "b"], files=1).select(F.spark_partition_id()).distinct().count() == 1
+    assert layout.zorder(df.limit(0), ["a", "b"], files=4).count() == 0
