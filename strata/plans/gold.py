@@ -149,33 +149,41 @@ def live_payments(run: Run, columns: list[str] | None = None) -> DataFrame:
     return L.live(run.table("gold.fact_payments"), "payment_id", columns)
 
 
-def daily_sales_summary(run: Run) -> DataFrame:
+def sales_by_day(orders: DataFrame) -> DataFrame:
+    """The daily sales summary of live ``orders``."""
     revenue = F.sum("total_amount").cast("decimal(20,2)")
-    out = (live_orders(run, ["order_date", "customer_id", "total_amount"])
-           .groupBy(casts.utc_day("order_date").alias("order_day"))
-           .agg(F.count("*").alias("orders"),
-                F.count_distinct("customer_id").alias("customers"),
-                F.coalesce(revenue, F.lit(0).cast("decimal(20,2)")).alias("revenue"))
-           .withColumn("avg_order_value",
-                       F.round(F.col("revenue") / F.col("orders"), 2).cast("decimal(20,2)")))
+    return (orders.groupBy(casts.utc_day("order_date").alias("order_day"))
+            .agg(F.count("*").alias("orders"),
+                 F.count_distinct("customer_id").alias("customers"),
+                 F.coalesce(revenue, F.lit(0).cast("decimal(20,2)")).alias("revenue"))
+            .withColumn("avg_order_value",
+                        F.round(F.col("revenue") / F.col("orders"), 2).cast("decimal(20,2)")))
+
+
+def daily_sales_summary(run: Run) -> DataFrame:
+    out = sales_by_day(live_orders(run, ["order_date", "customer_id", "total_amount"]))
     return run.lake.overwrite(out, "gold.daily_sales_summary")
 
 
-def payment_failure_summary(run: Run) -> DataFrame:
+def failures_by_day(payments: DataFrame) -> DataFrame:
+    """The payment failure summary of live ``payments``."""
     failed = F.col("payment_status") == "FAILED"
-    out = (live_payments(run, ["payment_date", "payment_method", "payment_status", "amount"])
-           .groupBy(casts.utc_day("payment_date").alias("payment_day"), "payment_method")
-           .agg(F.count("*").alias("payments"),
-                F.count_if(failed).alias("failed_payments"),
-                F.coalesce(F.sum(F.when(failed, F.col("amount"))), F.lit(0))
-                .cast("decimal(20,2)").alias("failed_amount"))
-           .withColumn("failure_rate", F.col("failed_payments") / F.col("payments")))
+    return (payments.groupBy(casts.utc_day("payment_date").alias("payment_day"), "payment_method")
+            .agg(F.count("*").alias("payments"),
+                 F.count_if(failed).alias("failed_payments"),
+                 F.coalesce(F.sum(F.when(failed, F.col("amount"))), F.lit(0))
+                 .cast("decimal(20,2)").alias("failed_amount"))
+            .withColumn("failure_rate", F.col("failed_payments") / F.col("payments")))
+
+
+def payment_failure_summary(run: Run) -> DataFrame:
+    out = failures_by_day(live_payments(run, ["payment_date", "payment_method", "payment_status", "amount"]))
     return run.lake.overwrite(out, "gold.payment_failure_summary")
 
 
-def product_performance_summary(run: Run) -> DataFrame:
-    items = live_items(run, ["product_id", "order_id", "quantity", "unit_price", "discount_amount"]) \
-        .where(F.col("product_id").isNotNull())
+def performance_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The performance summary of live ``items``, named from ``products``."""
+    items = items.where(F.col("product_id").isNotNull())
     line_gross = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
     # Two levels: (product, order) first, so the hot product's distinct
     # orders are spread by order id before they are counted per product.
@@ -188,26 +196,32 @@ def product_performance_summary(run: Run) -> DataFrame:
                         F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
                         F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(30,2)").alias("gross"),
                         F.coalesce(F.sum("discount"), F.lit(0)).cast("decimal(30,2)").alias("discount")))
-    names = run.table("gold.dim_product").select(
-        F.col("product_id").cast("bigint").alias("product_id"), "product_name", "category")
-    out = (per_product.join(names, "product_id", "left")
-           .select("product_id", "product_name", "category", "orders", "units", "gross", "discount",
-                   (F.col("gross") - F.col("discount")).cast("decimal(30,2)").alias("net")))
-    return run.lake.overwrite(out, "gold.product_performance_summary")
+    names = products.select(F.col("product_id").cast("bigint").alias("product_id"), "product_name", "category")
+    return (per_product.join(names, "product_id", "left")
+            .select("product_id", "product_name", "category", "orders", "units", "gross", "discount",
+                    (F.col("gross") - F.col("discount")).cast("decimal(30,2)").alias("net")))
+
+
+def product_performance_summary(run: Run) -> DataFrame:
+    items = live_items(run, ["product_id", "order_id", "quantity", "unit_price", "discount_amount"])
+    return run.lake.overwrite(performance_by_product(items, run.table("gold.dim_product")), "gold.product_performance_summary")
+
+
+def orders_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The summary of live ``orders`` per customer, with data of current ``customers``."""
+    per_customer = (orders.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.count("*").alias("order_count"),
+                         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_spend"),
+                         F.min("order_date").alias("first_order_at"),
+                         F.max("order_date").alias("last_order_at")))
+    return per_customer.join(customers.select("customer_id", "first_name", "last_name", "email", "city"), "customer_id", "left")
 
 
 def customer_360_summary(run: Run) -> DataFrame:
-    orders = (live_orders(run, ["customer_id", "total_amount", "order_date"])
-              .where(F.col("customer_id").isNotNull())
-              .groupBy("customer_id")
-              .agg(F.count("*").alias("order_count"),
-                   F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_spend"),
-                   F.min("order_date").alias("first_order_at"),
-                   F.max("order_date").alias("last_order_at")))
-    current = (run.table("gold.dim_customer").where(F.col("is_current"))
-               .select("customer_id", "first_name", "last_name", "email", "city"))
-    out = orders.join(current, "customer_id", "left")
-    return run.lake.overwrite(out, "gold.customer_360_summary")
+    orders = live_orders(run, ["customer_id", "total_amount", "order_date"])
+    current = run.table("gold.dim_customer").where(F.col("is_current"))
+    return run.lake.overwrite(orders_by_customer(orders, current), "gold.customer_360_summary")
 
 
 def inventory_alert_summary(run: Run) -> DataFrame:

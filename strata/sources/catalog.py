@@ -15,19 +15,20 @@ def publish(lake: Lake, name: str) -> None:
     """Point the view ``layer.table`` to the current version of ``name``; of a
     table partitioned by verdict it shows the valid rows."""
     layer, table = name.split(".", 1)
-    location = lake.current_location(name)
-    columns = lake.spark.read.parquet(location).columns
+    folders = lake.part_folders(name) or [lake.current_location(name)]
+    columns = lake.table(name).columns
     shown = ", ".join(f"`{c}`" for c in columns if c != quality.VALID)
     valid = f" WHERE CAST({quality.VALID} AS STRING) = 'true'" if quality.VALID in columns else ""
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    lake.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT {shown} FROM parquet.`{location}`{valid}")
+    rows = " UNION ALL ".join(f"SELECT {shown} FROM parquet.`{folder}`{valid}" for folder in folders)
+    lake.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {rows}")
 
 
 def publish_all(lake: Lake) -> list[str]:
     """Give every table that the lake holds its name in SQL."""
     names = [f"{layer}.{table}" for layer in _children(lake.spark, lake.root) if not layer.startswith("_")
              for table in _children(lake.spark, f"{lake.root}/{layer}")]
-    found = [name for name in names if lake.exists(name) and lake.spark.read.parquet(lake.current_location(name)).columns]
+    found = [name for name in names if lake.exists(name) and lake.table(name).columns]
     for name in found:
         publish(lake, name)
     return found

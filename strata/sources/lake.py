@@ -11,6 +11,8 @@ A table name is ``layer.table``. Three write shapes cover every job:
 * ``replace_slice`` overwrites one static partition folder of a
   partitioned table, e.g. one ``(table_name, pipeline_stage)`` slice of the
   quarantine. Writing an empty slice clears stale rows.
+* ``replace_parts`` writes a new version that holds only some numbered parts
+  anew and shares the files of all others with earlier versions.
 
 Old versions are left in place for readers still using them, until ``expire``
 deletes them. The statistics of a version are gathered while it is written
@@ -34,6 +36,8 @@ from pyspark.sql.types import StructType
 from strata import session
 
 _VERSION = re.compile(r"^v=(\d+)$")
+#: The column that numbers the parts of a table written by ``replace_parts``.
+PART = "_part"
 
 
 class TableMissing(Exception):
@@ -125,9 +129,7 @@ class Lake:
         pass); the row count is always recorded. ``before_commit`` gets the
         written rows; if it fails, the version stays invisible.
         """
-        versions = _children(self.spark, self.location(name))
-        taken = [int(m.group(1)) for m in map(_VERSION.match, versions) if m]
-        target = f"{self.location(name)}/v={max(taken, default=0) + 1:08d}"
+        target = self._next_version(name)
         observation = Observation(f"write-{uuid.uuid4().hex}")
         measures = {"rows": F.count(F.lit(1)), **(stats or {})}
         observed = df.observe(observation, *[c.alias(k) for k, c in measures.items()])
@@ -138,7 +140,15 @@ class Lake:
         values = {k: (int(v) if v is not None else None) for k, v in observation.get.items()}
         if before_commit is not None:
             before_commit(self.spark.read.parquet(target))
-        _write_text(self.spark, f"{target}/_STATS", json.dumps(values | {"written_at": int(self.clock.timestamp() * 1_000_000)}))
+        return self._commit(name, target, values)
+
+    def _next_version(self, name: str) -> str:
+        versions = _children(self.spark, self.location(name))
+        taken = [int(m.group(1)) for m in map(_VERSION.match, versions) if m]
+        return f"{self.location(name)}/v={max(taken, default=0) + 1:08d}"
+
+    def _commit(self, name: str, target: str, stats: dict) -> DataFrame:
+        _write_text(self.spark, f"{target}/_STATS", json.dumps(stats | {"written_at": int(self.clock.timestamp() * 1_000_000)}))
         self.own.add(target)
         if self.committed is not None:
             self.committed(name)
@@ -159,13 +169,15 @@ class Lake:
 
         Tells of each version whether it is ``current``, ``kept``, ``deleted`` or, if
         another run wrote it, ``expired``: its folder is left to whoever manages the
-        storage. A version shares no file with another one.
+        storage. A version that shares files with one that stays is kept as well.
         """
         versions = self.versions(name)
+        stay = [v.number for v, after in zip(versions, [*versions[1:], None]) if after is None or self.clock - after.written_at <= keep]
+        shared = {number for v in stay for number, _ in self.parts(name, v).values()}
         states = []
         for version, after in zip(versions, [*versions[1:], None]):
             folder = f"{self.location(name)}/v={version.number:08d}"
-            if after is None or self.clock - after.written_at <= keep:
+            if after is None or version.number in stay or version.number in shared:
                 state = "kept" if after else "current"
             elif folder not in self.own:
                 state = "expired"
@@ -207,11 +219,65 @@ class Lake:
         loc = self.current_location(name)
         if loc is None:
             raise TableMissing(f"table or view not found: {name}")
+        if self.parts(name):
+            return self.part_rows(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(loc)
 
+    # -- versioned tables in numbered parts ---------------------------------
+    def parts(self, name: str, version: int | None = None) -> dict[int, tuple[int, int]]:
+        """Each part of a version (by default the current one): the version that
+        wrote its files, and its rows. Empty for tables that are not in parts."""
+        if version is None:
+            stats = self.stats(name)
+        else:
+            fs, path = filesystem(self.spark, f"{self.location(name)}/v={version:08d}/_STATS")
+            stats = json.loads(_read_text(self.spark, fs, path))
+        return {int(part): tuple(held) for part, held in (stats or {}).get("parts", {}).items()}
+
+    def part_folders(self, name: str, only: set[int] | None = None) -> list[str]:
+        """The folders of the current version's parts, one pattern for each
+        version that wrote some of them."""
+        by_version: dict[int, list[str]] = {}
+        for part, (version, _) in sorted(self.parts(name).items()):
+            if only is None or part in only:
+                by_version.setdefault(version, []).append(str(part))
+        return [f"{self.location(name)}/v={version:08d}/{PART}={{{','.join(parts)}}}" for version, parts in by_version.items()]
+
+    def part_rows(self, name: str, only: set[int] | None = None) -> DataFrame:
+        """The rows of some parts, by default of all; no other file is opened."""
+        schema = StructType.fromJson(self.stats(name)["schema"])
+        folders = self.part_folders(name, only)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def replace_parts(self, df: DataFrame, name: str, replaced: set[int] | None = None, notes: dict | None = None,
+                      before_commit: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write the next version of ``name``: in the parts ``replaced`` (by default
+        all) it holds the rows of ``df``, elsewhere those of the current version,
+        whose files stay where they are.
+
+        ``df`` numbers its parts in the column :data:`PART`, which is not stored as
+        one. ``notes`` are kept with the version's statistics. ``before_commit`` is
+        as in ``overwrite``.
+        """
+        kept = {} if replaced is None else {part: held for part, held in self.parts(name).items() if part not in replaced}
+        target = self._next_version(name)
+        number = int(target.rsplit("=", 1)[-1])
+        # whole parts in few files, but a very large part in several
+        df.hint("rebalance", F.col(PART)).write.mode("errorifexists").partitionBy(PART).parquet(target)
+        written = self.spark.read.schema(df.schema).parquet(target)
+        held = {row[PART]: (number, row["count"]) for row in written.groupBy(PART).count().collect()}
+        if not kept and not held:  # files to read an empty table from
+            self.spark.createDataFrame([], df.drop(PART).schema).write.parquet(f"{target}/{PART}=0")
+            held = {0: (number, 0)}
+        if before_commit is not None:
+            before_commit(written)
+        parts = kept | held
+        return self._commit(name, target, {**(notes or {}), "rows": sum(rows for _, rows in parts.values()), "parts": parts,
+                                           "schema": df.drop(PART).schema.jsonValue()})
+
     # -- append-only tables -----------------------------------------------
     def create_if_absent(self, name: str, schema: StructType) -> None:
         data = f"{self.location(name)}/data"
