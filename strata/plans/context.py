@@ -79,6 +79,12 @@ class Run:
             return self.lake.table(RULES_TABLE)
         return quality.load_rules(self.feed("quality_rules"), self.clock)
 
+    def change_rules(self, rules: DataFrame) -> None:
+        """Store ``rules`` as the rules table; later jobs of this run follow them."""
+        self.lake.overwrite(rules, RULES_TABLE)
+        with self._lock:
+            self._rules.clear()
+
     def rule_sets(self) -> dict[str, list]:
         """Enabled rules of every table, collected once per run (metadata)."""
         from strata.functions import rules as R

@@ -7,6 +7,7 @@ switch to atomically when it commits; the rows never change.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def file_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(*aggs)
 
 
+def _ranged(name: str) -> list[str]:
+    """Columns of which each file's range is kept: those that facts are looked up by."""
+    return sorted({*FACT_CLUSTERING[name], "order_id"})
+
+
 def compact(run: Run, name: str, target_bytes: int = TARGET_FILE_BYTES) -> tuple[int, int]:
     """Rewrite ``gold.<name>`` into files of about ``target_bytes``, keeping
     its clustering; returns rows before and after."""
@@ -53,10 +59,39 @@ def cluster(run: Run, name: str) -> int:
     cols = list(FACT_CLUSTERING[name])
     current = run.table(table)
     written = run.lake.overwrite(layout.zorder(current, cols), table)
-    run.lake.overwrite(file_ranges(written, cols), f"gold.{name}_file_ranges")
+    run.lake.overwrite(file_ranges(written, _ranged(name)), f"gold.{name}_file_ranges")
     return written.count()
 
 
+def file_index(run: Run, name: str) -> DataFrame:
+    """The stored file ranges of ``gold.<name>``, made anew if they are those of an older version."""
+    table, index = f"gold.{name}", f"gold.{name}_file_ranges"
+    fact = run.table(table)
+    version = run.lake.current_location(table).rsplit("/", 1)[-1]
+    if run.lake.exists(index):
+        known = run.lake.table(index)
+        first = known.select("file").first()
+        if first is not None and f"/{name}/{version}/" in unquote(first.file):
+            return known
+    return run.lake.overwrite(file_ranges(fact, _ranged(name)), index)
+
+
+def matching_files(run: Run, name: str, column: str, keys: DataFrame) -> list[str]:
+    """Files of ``gold.<name>`` that can hold one of ``keys`` (one column) in
+    ``column``: ``order_id`` or one of those the fact is clustered on."""
+    wanted = keys.toDF("_wanted")
+    ranges = F.broadcast(file_index(run, name).select("file", f"min_{column}", f"max_{column}"))  # one row a file
+    held = wanted.join(ranges, F.col("_wanted").between(F.col(f"min_{column}"), F.col(f"max_{column}")))
+    return sorted(unquote(row.file) for row in held.select("file").distinct().collect())
+
+
+def rows_with(run: Run, name: str, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``gold.<name>`` whose ``column`` is among ``keys``; only matching files are opened."""
+    fact, files = run.table(f"gold.{name}"), matching_files(run, name, column, keys)
+    rows = run.spark.read.schema(fact.schema).parquet(*files) if files else run.spark.createDataFrame([], fact.schema)
+    return rows.join(keys.toDF("_wanted"), F.col(column) == F.col("_wanted"), "left_semi")
+
+
 def fact_zorder(spark, feed_dir: str) -> DataFrame:
     run = Run.start(spark, feed_dir, "zorder")
     rows = [(name, cluster(run, name), ",".join(FACT_CLUSTERING[name])) for name in FACT_CLUSTERING]

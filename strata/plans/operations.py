@@ -16,9 +16,6 @@ from strata.plans.build import build_tables
 from strata.plans.context import Run
 from strata.plans.silver import gate, table_rules, typed_rows, valid_rows
 
-ROW_KEY = {"product_catalog": "product_id", "inventory_snapshot": "inventory_id", "vendor_master": "vendor_id",
-           **{name: spec.key for name, spec in retail.CDC_SPECS.items()}}
-
 
 # -- rejected rows ------------------------------------------------------------
 
@@ -34,7 +31,7 @@ def rejected_rows(run: Run, table: str) -> DataFrame:
         failed.append(F.when(~passed, F.lit(text)))
     reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*failed)))) if failed else F.array().cast("array<string>")
     return (typed.select(F.lit(table).alias("table_name"), "source_file_name",
-                         F.col(ROW_KEY[table]).cast("string").alias("row_key"), reasons.alias("failed_rules"))
+                         F.col(retail.ROW_KEY[table]).cast("string").alias("row_key"), reasons.alias("failed_rules"))
             .where(F.size("failed_rules") > 0))
 
 

@@ -7,6 +7,7 @@ into one plan: one Spark job scans the seven inputs side by side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
@@ -17,6 +18,7 @@ from strata import retail
 from strata.functions import rules as R
 from strata.operators import quality
 from strata.plans import silver
+from strata.plans.build import build_tables, raise_first
 from strata.plans.context import RULES_TABLE, Run
 
 RAW_RULES_TABLE = "governance.data_quality_rules_text"
@@ -137,7 +139,6 @@ def dq_rule_failures(spark, feed_dir: str) -> DataFrame:
 
 
 def run_ruled_silver(run: Run) -> None:
-    from strata.plans.build import build_tables, raise_first
     raise_first(build_tables(run, [f"silver.{t}" for t in retail.RULED_TABLES]))
 
 
@@ -171,3 +172,19 @@ def quarantine_trend(spark, feed_dir: str) -> DataFrame:
     return out.select("table_name", "landed_day", "rows", "quarantined",
                       (F.col("quarantined") / F.col("rows")).alias("share"))
 
+
+
+def quarantine_release(spark, feed_dir: str, severity: str = "warning") -> DataFrame:
+    """Disable all rules of one ``severity`` and move the quarantined rows that then pass
+    into silver: one row each, with its table, file and key."""
+    run = Run.start(spark, feed_dir, "release")
+    raise_first(build_tables(run, [f"silver.{t}" for t in retail.RULED_TABLES]))
+    rules = run.rules()
+    relaxed = F.coalesce(F.lower(F.trim("severity")) == severity, F.lit(False))
+    run.change_rules(rules.withColumn("enabled", F.when(relaxed, F.lit(False)).otherwise(F.col("enabled"))))
+    run.rule_sets()
+    with ThreadPoolExecutor(max_workers=len(retail.RULED_TABLES)) as pool:
+        released = list(pool.map(lambda table: silver.release(run, table), retail.RULED_TABLES))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(table).alias("table_name"), "source_file_name", F.col(retail.ROW_KEY[table]).cast("string").alias("row_key"))
+        for table, rows in zip(retail.RULED_TABLES, released)])

@@ -9,6 +9,8 @@ leaves no stale rejects.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +65,9 @@ def valid_rows(run: Run, table: str) -> DataFrame:
     return tagged_rows(run, table).where(F.col(quality.VALID)).drop(quality.VALID)
 
 
-def build_silver(run: Run, table: str) -> DataFrame:
-    """Write ``silver.<table>`` and replace its quarantine slice; return the valid rows.
+def write_silver(run: Run, table: str, tagged: DataFrame, rejected_at: dt.datetime | None = None) -> DataFrame:
+    """Write ``tagged`` rows as ``silver.<table>`` and replace its quarantine slice;
+    return the valid rows. ``rejected_at`` is by default the run's clock.
 
     The slice is replaced before the table commits, so a job that fails in
     between leaves no table behind and a retry writes both again.
@@ -73,18 +76,45 @@ def build_silver(run: Run, table: str) -> DataFrame:
 
     def keep_rejected(written: DataFrame) -> None:
         rejected = written.where(~quality.written_valid()).drop(quality.VALID)
-        run.lake.replace_slice(quality.quarantine_rows(rejected, table, run.clock),
+        run.lake.replace_slice(quality.quarantine_rows(rejected, table, rejected_at or run.clock),
                                QUARANTINE_TABLE,
                                {"table_name": table, "pipeline_stage": quality.STAGE},
                                quality.QUARANTINE_SCHEMA)
 
-    run.lake.overwrite(tagged_rows(run, table), name, partition_by=[quality.VALID],
+    run.lake.overwrite(tagged, name, partition_by=[quality.VALID],
                        stats={"valid": F.count_if(F.col(quality.VALID)),
                               "invalid": F.count_if(~F.col(quality.VALID))},
                        before_commit=None if table in retail.LOG_SPECS else keep_rejected)
     return run.table(name)
 
 
+def build_silver(run: Run, table: str) -> DataFrame:
+    """Build ``silver.<table>`` and its quarantine slice from bronze; return the valid rows."""
+    return write_silver(run, table, tagged_rows(run, table))
+
+
+def release(run: Run, table: str) -> DataFrame:
+    """Judge the rejected rows of ``silver.<table>`` again by the rules that are enabled
+    now, and move those that pass from the quarantine into the table. Returns them.
+
+    The table keeps its rejected rows in their own types, next to the valid ones, so
+    nothing has to be restored from the quarantine's text. Both are written anew as
+    one version, which repeats safely after a failure. The other rejected rows keep
+    the time of their rejection. Valid rows are not judged again: rules that became
+    stricter need a rebuild.
+    """
+    stored = run.lake.table(f"silver.{table}").withColumn(quality.VALID, quality.written_valid())
+    key, deleted = gate(table)
+    rejected = stored.where(~F.col(quality.VALID)).drop(quality.VALID)
+    again = quality.tag(rejected, run.rule_sets().get(table, []), key, deleted)
+    released = again.where(F.col(quality.VALID)).drop(quality.VALID)
+    if not released.isEmpty():
+        since = run.quarantine().where(F.col("table_name") == table).agg(F.unix_micros(F.min("error_timestamp"))).first()[0]
+        at = None if since is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=since)
+        write_silver(run, table, stored.where(F.col(quality.VALID)).unionByName(again), at)
+    return released
+
+
 def _job(table: str):
     def job(spark, feed_dir: str) -> DataFrame:
         return build_silver(Run.start(spark, feed_dir, f"silver-{table}"), table)

@@ -206,6 +206,9 @@ def _colon(ddl: str) -> str:
 
 RULED_TABLES = CSV_SOURCES + CDC_SOURCES
 SILVER_TABLES = RULED_TABLES + LOG_SOURCES
+#: The column that names a row of each rule-checked table in reports.
+ROW_KEY = {"product_catalog": "product_id", "inventory_snapshot": "inventory_id", "vendor_master": "vendor_id",
+           **{name: spec.key for name, spec in CDC_SPECS.items()}}
 
 
 @dataclass(frozen=True)
