@@ -10,6 +10,7 @@ leaves no stale rejects.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,12 +110,23 @@ def release(run: Run, table: str) -> DataFrame:
     again = quality.tag(rejected, run.rule_sets().get(table, []), key, deleted)
     released = again.where(F.col(quality.VALID)).drop(quality.VALID)
     if not released.isEmpty():
-        since = run.quarantine().where(F.col("table_name") == table).agg(F.unix_micros(F.min("error_timestamp"))).first()[0]
-        at = None if since is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=since)
-        write_silver(run, table, stored.where(F.col(quality.VALID)).unionByName(again), at)
+        write_silver(run, table, stored.where(F.col(quality.VALID)).unionByName(again), _rejected_at(run, table))
     return released
 
 
+def _rejected_at(run: Run, table: str) -> dt.datetime | None:
+    """When the quarantined rows of ``table`` were rejected."""
+    since = run.quarantine().where(F.col("table_name") == table).agg(F.unix_micros(F.min("error_timestamp"))).first()[0]
+    return None if since is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=since)
+
+
+def rewrite(run: Run, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``silver.<table>`` and its quarantine slice anew with ``change`` made to
+    their rows. No row is judged again, and rejected ones keep the time of their rejection."""
+    stored = run.lake.table(f"silver.{table}").withColumn(quality.VALID, quality.written_valid())
+    write_silver(run, table, change(stored), _rejected_at(run, table))
+
+
 def _job(table: str):
     def job(spark, feed_dir: str) -> DataFrame:
         return build_silver(Run.start(spark, feed_dir, f"silver-{table}"), table)

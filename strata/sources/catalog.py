@@ -24,11 +24,16 @@ def publish(lake: Lake, name: str) -> None:
     lake.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS {rows}")
 
 
-def publish_all(lake: Lake) -> list[str]:
-    """Give every table that the lake holds its name in SQL."""
+def tables(lake: Lake) -> list[str]:
+    """The name of every table that the lake holds."""
     names = [f"{layer}.{table}" for layer in _children(lake.spark, lake.root) if not layer.startswith("_")
              for table in _children(lake.spark, f"{lake.root}/{layer}")]
-    found = [name for name in names if lake.exists(name) and lake.table(name).columns]
+    return [name for name in names if lake.exists(name)]
+
+
+def publish_all(lake: Lake) -> list[str]:
+    """Give every table that the lake holds its name in SQL."""
+    found = [name for name in tables(lake) if lake.table(name).columns]
     for name in found:
         publish(lake, name)
     return found

@@ -15,7 +15,7 @@ A table name is ``layer.table``. Three write shapes cover every job:
   anew and shares the files of all others with earlier versions.
 
 Old versions are left in place for readers still using them, until ``expire``
-deletes them. The statistics of a version are gathered while it is written
+or ``drop_replaced`` deletes them. The statistics of a version are gathered while it is written
 (``observe``); they hold its row count and the run's clock.
 """
 
@@ -97,7 +97,7 @@ class Lake:
     clock: dt.datetime = field(default_factory=session.run_clock)
     #: Called with the name of each table of which a version was committed.
     committed: Callable[[str], None] | None = None
-    #: Version folders that this run wrote; no others are ever removed.
+    #: Folders of tables that this run wrote; no others are ever removed.
     own: set[str] = field(default_factory=set)
 
     @classmethod
@@ -189,6 +189,20 @@ class Lake:
             states.append((version, state))
         return states
 
+    def drop_replaced(self, name: str) -> list[str]:
+        """Delete everything stored of a versioned table but its current version, also
+        what was replaced just now and the folder it was appended to before it had
+        versions. Returns the folders that remain because another run wrote them."""
+        self.expire(name, dt.timedelta(microseconds=-1))
+        location, current = self.location(name), self.current_location(name)
+        appended = f"{location}/data"
+        if appended in self.own and current != appended:
+            fs, path = filesystem(self.spark, appended)
+            fs.delete(path, True)
+        shared = {f"v={version:08d}" for version, _ in self.parts(name).values()}
+        stored = [c for c in _children(self.spark, location) if (c == "data" or _VERSION.match(c)) and c not in shared]
+        return [f"{location}/{child}" for child in stored if f"{location}/{child}" != current]
+
     def stats(self, name: str) -> dict[str, int] | None:
         """Statistics recorded when the current version was written."""
         loc = self.current_location(name)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from strata import retail
 from strata.plans.context import Run
 from strata.sources import discovery, feeds, raw
-from strata.sources.lake import Lake
+from strata.sources.lake import PART, Lake
 
 
 def checkpoint(lake: Lake, name: str) -> str:
@@ -26,16 +26,35 @@ def checkpoint(lake: Lake, name: str) -> str:
 
 
 def append_stream(rows: DataFrame, lake: Lake, source: str, system=None) -> None:
-    """Append a stream of landed rows to ``bronze.<source>`` with lineage."""
+    """Append a stream of landed rows to ``bronze.<source>`` with lineage.
+
+    A bronze table that was written anew since its first load (``rewrite``) is one
+    in numbered parts; each further batch becomes a part of its own.
+    """
     system = source if system is None else system
+    name = f"bronze.{source}"
     out = feeds.with_lineage(rows, system, lake.clock)
-    query = (out.writeStream.format("parquet")
-             .partitionBy("load_date")
-             .option("checkpointLocation", checkpoint(lake, f"bronze.{source}"))
-             .option("path", f"{lake.location('bronze.' + source)}/data")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (out.writeStream.option("checkpointLocation", checkpoint(lake, name))
+              .trigger(availableNow=True))
+    if lake.parts(name):
+        writer = writer.foreachBatch(lambda batch, number: _add_part(lake, name, batch, number + 1))
+    else:
+        folder = f"{lake.location(name)}/data"
+        if not lake.exists(name):
+            lake.own.add(folder)
+        writer = writer.format("parquet").partitionBy("load_date").option("path", folder)
+    writer.start().awaitTermination()
+
+
+def _add_part(lake: Lake, name: str, batch: DataFrame, part: int) -> None:
+    """Store a batch as ``part``; a batch that is repeated replaces its first try."""
+    lake.replace_parts(batch.withColumn(PART, F.lit(part)), name, {part})
+
+
+def rewrite(lake: Lake, source: str, rows: DataFrame) -> None:
+    """Store ``rows`` in place of all that was loaded into ``bronze.<source>``. The
+    last load must have ended; later ones add to ``rows`` what is new."""
+    lake.replace_parts(rows.withColumn(PART, F.lit(0)), f"bronze.{source}")
 
 
 def stored_schema(spark, lake: Lake, source: str, infer: Callable[[], StructType]) -> StructType:
