@@ -42,12 +42,15 @@ def deleted_customers(events: DataFrame) -> DataFrame:
             .where(F.col("customer_id").isNotNull() & F.col("last.gone")).select("customer_id"))
 
 
-def _without_images(payload: Column) -> Column:
+def _without_personal() -> Column:
     """A change message whose rows have no personal data."""
-    for image in ("before", "after"):
-        for name in PERSONAL:
-            payload = payload.withField(f"{image}.{name}", F.lit(None).cast("string"))
-    return payload
+    message = F.col("payload")
+    for name in ("before", "after"):
+        image = F.col(f"payload.{name}")
+        for field in PERSONAL:
+            image = image.withField(field, F.lit(None).cast("string"))
+        message = message.withField(name, image)  # a nested path per field would double the expression each time
+    return message
 
 
 def erased(rows: DataFrame, deleted: DataFrame, customer: Column | None = None) -> DataFrame:
@@ -56,7 +59,7 @@ def erased(rows: DataFrame, deleted: DataFrame, customer: Column | None = None)
     theirs = F.col("_deleted").isNotNull()
     blank = {name: F.when(~theirs, F.col(name)) for name in PERSONAL if name in rows.columns}
     if "payload" in rows.columns:
-        blank["payload"] = F.when(theirs, _without_images(F.col("payload"))).otherwise(F.col("payload"))
+        blank["payload"] = F.when(theirs, _without_personal()).otherwise(F.col("payload"))
     ids = deleted.select(F.col("customer_id").alias("_deleted"))
     met = rows.join(ids, (F.col("customer_id") if customer is None else customer) == F.col("_deleted"), "left")
     return met.select(*[blank.get(name, F.col(name)).alias(name) for name in rows.columns])
