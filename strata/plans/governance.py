@@ -10,6 +10,7 @@ and the error text.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -94,12 +95,18 @@ def table_counts(run: Run, names: list[str]) -> tuple[DataFrame, dict[str, str]]
     Rows are counted where they are stored; without columns to read, that
     takes only the files' footers.
     """
-    frames, errors = [], {}
-    for name in names:
+    def opened(name: str) -> DataFrame | Exception:
         try:
-            df = stored_table(run, name)
+            return stored_table(run, name)
         except (TableMissing, KeyError, AnalysisException) as exc:
-            errors[name] = run.errors.get(name, f"{type(exc).__name__}: {exc}")
+            return exc
+
+    frames, errors = [], {}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = list(pool.map(opened, names))
+    for name, df in zip(names, found):
+        if isinstance(df, Exception):
+            errors[name] = run.errors.get(name, f"{type(df).__name__}: {df}")
             continue
         frames.append(df.agg(F.count("*").alias("record_count"))
                       .select(F.lit(name).alias("table_name"), "record_count"))

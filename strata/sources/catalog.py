@@ -7,6 +7,8 @@ a query that has already been planned keeps reading the old ones.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from strata.operators import quality
 from strata.sources.lake import Lake, _children
 
@@ -33,7 +35,12 @@ def tables(lake: Lake) -> list[str]:
 
 def publish_all(lake: Lake) -> list[str]:
     """Give every table that the lake holds its name in SQL."""
-    found = [name for name in tables(lake) if lake.table(name).columns]
-    for name in found:
-        publish(lake, name)
-    return found
+    def publish_one(name: str) -> bool:
+        shown = bool(lake.table(name).columns)
+        if shown:
+            publish(lake, name)
+        return shown
+
+    names = tables(lake)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [name for name, shown in zip(names, pool.map(publish_one, names)) if shown]

@@ -53,7 +53,11 @@ def discover(files: DataFrame, cdc_names=retail.CDC_SOURCES, excluded=EXCLUDED)
     excluded folders and names starting with ``_`` are left out.
     """
     if "source_name" not in files.columns:
-        files = files.withColumn("source_name", source_of(F.col("source_file_name")))
+        # All files of a folder have the same source, so only its first one is parsed.
+        path = F.col("source_file_name")
+        folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
+        files = (files.groupBy(folder.alias("_folder")).agg(F.min(path).alias("source_file_name"))
+                 .withColumn("source_name", source_of(path)))
     per_source = (files.select("source_name", "source_file_name")
                   .where((F.col("source_name") != "") & ~F.col("source_name").startswith("_")
                          & ~F.col("source_name").isin(*excluded))

@@ -9,7 +9,8 @@ checkpoint, and the sink's commit log keeps half-written batches invisible.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,18 +125,22 @@ def bronze_log_ingest(spark, feed_dir: str) -> DataFrame:
     return _ingest(spark, feed_dir, retail.LOG_SOURCES, "bronze-logs")
 
 
+def load_feeds(run: Run, sources: Iterable[str], workers: int = 6) -> None:
+    """Load several sources side by side; each has its own table and checkpoint. If
+    one fails, the others are still loaded before its error is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        list(pool.map(lambda source: load_feed(run, source), sources))
+
+
 def load_all_feeds(run: Run) -> None:
-    for source in retail.BRONZE_SOURCES:
-        load_feed(run, source)
+    load_feeds(run, retail.BRONZE_SOURCES)
 
 
 def load_enabled_feeds(run: Run) -> None:
     """Load the new files of every source that the registry enables. Those of a
     disabled source wait until it is enabled again."""
     enabled = {row.source_name for row in run.lake.table(discovery.REGISTRY_TABLE).where("enabled").collect()}
-    for source in retail.BRONZE_SOURCES:
-        if source in enabled:
-            load_feed(run, source)
+    load_feeds(run, [source for source in retail.BRONZE_SOURCES if source in enabled])
 
 
 def raw_stream(spark, lake: Lake, folder: str, source: str, file_format: str) -> DataFrame | None:

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from strata import retail
+from strata.functions import logs
 from strata.operators import shape
 from strata.sources.feeds import with_lineage
 
@@ -57,3 +58,13 @@ def test_clickstream_guest_user(spark):
     rows = parse(spark, "clickstream_logs", [
         "2026-05-10 04:00:00 INFO user_id=guest session_id=S1 event=PAGE_VIEW product_id=5 page=/p device=web"])
     assert rows[0].user_id is None and rows[0].session_id == "S1" and rows[0].event_name == "PAGE_VIEW"
+
+
+def test_each_field_is_read_with_one_pattern(spark):
+    line = F.col("value")
+    lines = spark.createDataFrame([("order_id=7 x",)], "value string")  # made up for the test
+    for parse_field in (logs.id_field, logs.amount_field, logs.text_field):
+        parsed = lines.select(parse_field(line, "order_id").cast("string").alias("field"))
+        assert parsed.first()[0] in ("7", "7.00")
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract(") == 1 and "(?:^" not in plan
